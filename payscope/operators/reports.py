@@ -109,11 +109,13 @@ def scorer_agreement(predicted: DataFrame, threshold: float = 1000.0) -> DataFra
     f = F.col("is_anomaly") == F.lit(True)
     cells = finite.agg(F.count_if(~t & ~f).alias("ff"), F.count_if(~t & f).alias("ft"),
                        F.count_if(t & ~f).alias("tf"), F.count_if(t & f).alias("tt"))
+    def cell(threshold_flag: bool, forest_flag: bool, count: str):
+        return F.struct(F.lit(threshold_flag).alias("threshold_flag"),
+                        F.lit(forest_flag).alias("forest_flag"), F.col(count).alias("rows"))
+
     stacked = cells.select(F.explode(F.array(
-        F.struct(F.lit(False).alias("threshold_flag"), F.lit(False).alias("forest_flag"), F.col("ff").alias("rows")),
-        F.struct(F.lit(False), F.lit(True), F.col("ft")),
-        F.struct(F.lit(True), F.lit(False), F.col("tf")),
-        F.struct(F.lit(True), F.lit(True), F.col("tt")))).alias("c"))
+        cell(False, False, "ff"), cell(False, True, "ft"),
+        cell(True, False, "tf"), cell(True, True, "tt"))).alias("c"))
     return stacked.select("c.threshold_flag", "c.forest_flag", F.col("c.rows").cast("long").alias("rows"))
 
 
