@@ -34,6 +34,10 @@ def read_messages(spark: SparkSession, source: str | None, topic: str, format: s
         opts.setdefault("startingOffsets", starting)
         raw = reader.format("kafka").options(**opts).load()
         raw = raw.withColumnRenamed("timestampType", "timestamp_type")
+    elif streaming:
+        from payscope.sources.tables import stream_files
+
+        raw = stream_files(spark, source, MESSAGE_SCHEMA, format, opts)
     else:
         raw = reader.format(format).schema(MESSAGE_SCHEMA).options(**opts).load(source)
     return raw.where(F.col("topic") == F.lit(topic)).select(*_RECORD_COLUMNS)
