@@ -87,26 +87,32 @@ def model_from_tables(models: DataFrame, nodes: DataFrame, model_id: int) -> For
 # ---------------------------------------------------------------- step function
 
 def leaf_intervals(nodes: DataFrame) -> DataFrame:
-    """Per leaf: ``tree_id, lo, hi, h`` -- amounts in ``[lo, hi)`` end there, path length h.
+    """Per reachable leaf: ``tree_id, lo, hi, h`` -- amounts in ``[lo, hi)`` end there.
 
     A leaf's ancestors are ``node_id >> k``; the leaf lies right of an
     ancestor's split when bit ``k-1`` of its id is 1.  One join with the
-    internal nodes and a group-by give the tightest bounds.
+    internal nodes and a group-by give the tightest bounds.  ``h`` is the
+    leaf's path length, depth plus ``c(size)``.
     """
     leaves = nodes.where(F.col("split").isNull()).select("tree_id", "node_id", "depth", "size")
+    leaves = leaves.withColumn("_levels", F.length(F.bin(F.col("node_id"))) - 1)
     internal = nodes.where(F.col("split").isNotNull()).select(
         "tree_id", F.col("node_id").alias("anc"), "split")
-    steps = leaves.where(F.col("depth") > 0).select(
-        "tree_id", "node_id", F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("k"))
+    steps = leaves.where(F.col("_levels") > 0).select(
+        "tree_id", "node_id", F.explode(F.sequence(F.lit(1), F.col("_levels"))).alias("k"))
     steps = steps.select(
         "tree_id", "node_id", F.expr("shiftright(node_id, k)").alias("anc"),
         (F.expr("shiftright(node_id, k - 1) & 1") == 1).alias("went_right"))
     bounds = (steps.join(internal, ["tree_id", "anc"])
               .groupBy("tree_id", "node_id")
               .agg(F.max(F.when(F.col("went_right"), F.col("split"))).alias("lo"),
-                   F.min(F.when(~F.col("went_right"), F.col("split"))).alias("hi")))
+                   F.min(F.when(~F.col("went_right"), F.col("split"))).alias("hi"),
+                   F.count(F.lit(1)).alias("_splits")))
     joined = leaves.join(bounds, ["tree_id", "node_id"], "left")
-    return joined.select(
+    # A walk stops at the first node without a split, so a leaf is reached only
+    # when every ancestor (by node id) is present and has a split.
+    reachable = joined.where(F.coalesce(F.col("_splits"), F.lit(0)) == F.col("_levels"))
+    return reachable.select(
         "tree_id",
         F.coalesce(F.col("lo"), F.lit(float("-inf"))).alias("lo"),
         F.coalesce(F.col("hi"), F.lit(float("inf"))).alias("hi"),
@@ -252,7 +258,7 @@ def score_by_tree_walk(df: DataFrame, model: ForestModel, features: list[str],
     for r in rows:
         t, n = r["tree_id"], r["node_id"]
         if r["split"] is not None:
-            feat[t, n] = r["feature"]
+            feat[t, n] = r["feature"] if r["feature"] is not None else 0
             split[t, n] = r["split"]
         path[t, n] = r["depth"] + c_factor(r["size"])
     max_depth = max(r["depth"] for r in rows)

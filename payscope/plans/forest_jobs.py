@@ -129,3 +129,63 @@ def forest_flag_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Model 1's flags against the planted-outlier location label."""
     rows = _location(spark, tables).select("amount", "location")
     return flag_quality(fo.forest_predict(rows, saved_model(spark, tables)))
+
+
+# Reference SQL (DuckDB dialect): walks every tree of model 1 node by node with
+# a recursive query -- an independent check of the step-function scorer.
+
+_FOREST_WALK = """
+WITH RECURSIVE
+params AS (SELECT trees, sample_size, "offset" FROM forest_models WHERE model_id = 1),
+nodes AS (SELECT * FROM forest_nodes WHERE model_id = 1),
+rows AS (SELECT id, amount FROM scored_location WHERE amount IS NOT NULL AND NOT isnan(amount)),
+walk(id, tree_id, node_id, x) AS (
+  SELECT r.id, t.tree_id, 1, r.amount FROM rows r, (SELECT DISTINCT tree_id FROM nodes) t
+  UNION ALL
+  SELECT w.id, w.tree_id, CASE WHEN w.x < n.split THEN 2 * w.node_id ELSE 2 * w.node_id + 1 END, w.x
+  FROM walk w JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+  WHERE n.split IS NOT NULL),
+leaf AS (
+  SELECT w.id, n.depth + CASE WHEN n.size <= 1 THEN 0.0 WHEN n.size = 2 THEN 1.0
+         ELSE 2.0 * (ln(n.size - 1) + 0.5772156649) - 2.0 * (n.size - 1) / n.size END AS h
+  FROM walk w JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+  WHERE n.split IS NULL),
+cn AS (SELECT CASE WHEN sample_size <= 1 THEN 0.0 WHEN sample_size = 2 THEN 1.0
+              ELSE 2.0 * (ln(sample_size - 1) + 0.5772156649) - 2.0 * (sample_size - 1) / sample_size
+              END AS c, trees, "offset" FROM params),
+raw AS (SELECT id, -pow(2.0, -(sum(h) / max(trees)) / max(c)) AS raw, max("offset") AS "offset"
+        FROM leaf, cn GROUP BY id),
+scored AS (SELECT l.id, l.amount, l.location, raw.raw, raw.raw - raw."offset" AS anomaly_score
+           FROM scored_location l LEFT JOIN raw USING (id))
+"""
+
+FOREST_SCORE_SQL = _FOREST_WALK + "SELECT id, anomaly_score FROM scored"
+
+FOREST_PREDICT_SQL = _FOREST_WALK + """
+SELECT id, anomaly_score, coalesce(anomaly_score < 0, false) AS is_anomaly FROM scored"""
+
+FOREST_CALIBRATE_SQL = _FOREST_WALK + """
+SELECT 1 AS model_id, count(*)::BIGINT AS rows, quantile_cont(round(raw, 12), 0.01) AS "offset"
+FROM scored WHERE amount IS NOT NULL AND NOT isnan(amount)"""
+
+SCORER_AGREEMENT_SQL = _FOREST_WALK + """,
+flags AS (SELECT amount > 1000.0 AS threshold_flag, anomaly_score < 0 AS forest_flag FROM scored
+          WHERE amount IS NOT NULL AND NOT isnan(amount)),
+cells AS (SELECT * FROM (VALUES (false, false), (false, true), (true, false), (true, true))
+          v(threshold_flag, forest_flag))
+SELECT c.threshold_flag, c.forest_flag, count(f.threshold_flag)::BIGINT AS rows
+FROM cells c LEFT JOIN flags f
+  ON f.threshold_flag = c.threshold_flag AND f.forest_flag = c.forest_flag
+GROUP BY c.threshold_flag, c.forest_flag"""
+
+FOREST_FLAG_QUALITY_SQL = _FOREST_WALK + """,
+lab AS (SELECT upper(trim(location)) = 'UNVERIFIED/RISK' AS label, anomaly_score < 0 AS pred
+        FROM scored WHERE amount IS NOT NULL AND NOT isnan(amount) AND location IS NOT NULL),
+c AS (SELECT count(*) FILTER (WHERE label AND pred)::BIGINT AS true_pos,
+             count(*) FILTER (WHERE NOT label AND pred)::BIGINT AS false_pos,
+             count(*) FILTER (WHERE label AND NOT pred)::BIGINT AS false_neg,
+             count(*) FILTER (WHERE NOT label AND NOT pred)::BIGINT AS true_neg FROM lab)
+SELECT true_pos, false_pos, false_neg, true_neg,
+       CASE WHEN true_pos + false_pos > 0 THEN true_pos / (true_pos + false_pos) END AS precision,
+       CASE WHEN true_pos + false_neg > 0 THEN true_pos / (true_pos + false_neg) END AS recall
+FROM c"""

@@ -150,3 +150,22 @@ def event_lag_profile(spark: SparkSession, tables: str) -> DataFrame:
         d = with_event_time(decode_transactions(messages_of(spark, tables, topic), layout))
         parts.append(d.select("topic", "partition", "offset", "broker_time", "event_time"))
     return _lag_profile(parts[0].unionByName(parts[1]))
+
+
+# Reference SQL (DuckDB dialect) for the jobs that need no JSON decoding.
+
+READ_PAYMENT_MESSAGES_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestamp_type
+FROM payment_messages WHERE topic = 'pay.card.merchant.v2'
+"""
+
+DELIVERY_REPEATS_REPORT_SQL = """
+WITH r AS (SELECT topic, count(*)::BIGINT AS records FROM payment_messages GROUP BY topic),
+d AS (SELECT topic, count(*)::BIGINT AS distinct_records
+      FROM (SELECT DISTINCT topic, "partition", "offset" FROM payment_messages) GROUP BY topic),
+b AS (SELECT topic, count(*)::BIGINT AS distinct_bodies
+      FROM (SELECT DISTINCT topic, key, value FROM payment_messages) GROUP BY topic)
+SELECT topic, records, distinct_records, records - distinct_records AS redelivered,
+       distinct_bodies, distinct_records - distinct_bodies AS retried
+FROM r JOIN d USING (topic) JOIN b USING (topic)
+"""

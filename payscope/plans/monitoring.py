@@ -145,3 +145,147 @@ def transaction_envelopes(spark: SparkSession, tables: str) -> DataFrame:
 def anomaly_report(spark: SparkSession, tables: str) -> DataFrame:
     """The twenty newest flagged location rows formatted for the dashboard."""
     return reports.anomaly_report(recent_anomalies(spark, tables), "UTC")
+
+
+# Reference SQL (DuckDB dialect, tables as views of the same names) stating what
+# each monitoring job returns; the test suite compares the jobs against it.
+# Ratios are rounded half up with integer arithmetic, as the jobs do.
+
+FILTER_ANOMALIES_SQL = """
+SELECT * FROM scored_merchant WHERE is_anomaly
+"""
+
+TRAILING_WINDOW_ROWS_SQL = """
+SELECT * FROM scored_merchant
+WHERE "timestamp" > (SELECT max("timestamp") FROM scored_merchant) - INTERVAL 60 SECOND
+"""
+
+ANOMALY_STATS_SQL = """
+SELECT count(*)::BIGINT AS total_count,
+       count(*) FILTER (WHERE is_anomaly)::BIGINT AS anomaly_count
+FROM scored_location
+"""
+
+ANOMALY_RATE_SQL = """
+WITH s AS (SELECT count(*)::BIGINT AS total_count,
+                  count(*) FILTER (WHERE is_anomaly)::BIGINT AS anomaly_count
+           FROM scored_location)
+SELECT total_count, anomaly_count,
+       CASE WHEN total_count = 0 THEN 0.0
+            ELSE ((anomaly_count * 20000 + total_count) // (2 * total_count)) / 100.0
+       END::DOUBLE AS anomaly_rate_pct
+FROM s
+"""
+
+THROUGHPUT_SQL = """
+WITH w AS (SELECT count(*)::BIGINT AS row_count FROM scored_merchant
+           WHERE "timestamp" > (SELECT max("timestamp") FROM scored_merchant) - INTERVAL 60 SECOND)
+SELECT row_count, ((row_count * 200 + 60) // 120 / 100.0)::DOUBLE AS throughput FROM w
+"""
+
+MEAN_LATENCY_SQL = """
+WITH m AS (SELECT max("timestamp") AS as_of FROM scored_location)
+SELECT count(*)::BIGINT AS row_count, coalesce(round(avg(latency_ms), 3), 0.0)::DOUBLE AS latency_ms
+FROM scored_location, m
+WHERE "timestamp" >= as_of - INTERVAL 60 SECOND AND "timestamp" <= as_of
+"""
+
+METRICS_SNAPSHOT_SQL = """
+WITH m AS (SELECT max("timestamp") AS as_of FROM scored_location),
+w AS (SELECT count(*)::BIGINT AS n, avg(latency_ms) AS lat FROM scored_location, m
+      WHERE "timestamp" >= as_of - INTERVAL 60 SECOND AND "timestamp" <= as_of),
+t AS (SELECT count(*)::BIGINT AS total_processed,
+             count(*) FILTER (WHERE is_anomaly)::BIGINT AS total_anomalies FROM scored_location)
+SELECT ((n * 200 + 60) // 120 / 100.0)::DOUBLE AS throughput,
+       coalesce(round(lat, 3), 0.0)::DOUBLE AS latency_ms, total_processed, total_anomalies
+FROM w, t
+"""
+
+THROUGHPUT_SERIES_SQL = """
+WITH m AS (SELECT max("timestamp") AS as_of FROM scored_merchant),
+ticks AS (SELECT as_of - j * INTERVAL 2 SECOND AS tick FROM m, range(20) r(j)),
+c AS (SELECT tick, count(s."timestamp")::BIGINT AS row_count
+      FROM ticks LEFT JOIN scored_merchant s
+        ON s."timestamp" > tick - INTERVAL 60 SECOND AND s."timestamp" <= tick
+      GROUP BY tick)
+SELECT tick, row_count, ((row_count * 200 + 60) // 120 / 100.0)::DOUBLE AS throughput FROM c
+"""
+
+SLIDING_WINDOW_METRICS_SQL = """
+WITH b AS (SELECT (ceil(epoch_us("timestamp") / 2000000.0) * 2000000)::BIGINT AS e0, latency_ms
+           FROM scored_location WHERE "timestamp" IS NOT NULL),
+f AS (SELECT e0 + k * 2000000 AS e, latency_ms FROM b, range(30) r(k))
+SELECT make_timestamptz(e) AS window_end, count(*)::BIGINT AS row_count,
+       ((count(*) * 200 + 60) // 120 / 100.0)::DOUBLE AS throughput,
+       round(avg(latency_ms), 3)::DOUBLE AS latency_ms
+FROM f GROUP BY e
+"""
+
+THROUGHPUT_PER_MINUTE_SQL = """
+SELECT make_timestamptz(epoch_us("timestamp") // 60000000 * 60000000) AS minute_start,
+       count(*)::BIGINT AS row_count,
+       count(*) FILTER (WHERE is_anomaly)::BIGINT AS anomaly_count,
+       ((count(*) * 200 + 60) // 120 / 100.0)::DOUBLE AS throughput
+FROM scored_merchant GROUP BY 1
+"""
+
+DAILY_ANOMALY_RATES_SQL = """
+SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS event_date,
+       count(*)::BIGINT AS total_count,
+       count(*) FILTER (WHERE is_anomaly)::BIGINT AS anomaly_count,
+       ((count(*) FILTER (WHERE is_anomaly) * 20000 + count(*)) // (2 * count(*)) / 100.0)::DOUBLE
+           AS anomaly_rate_pct
+FROM scored_merchant GROUP BY 1
+"""
+
+USER_ANOMALY_COUNTS_SQL = """
+SELECT user_id, count(*)::BIGINT AS total_count,
+       count(*) FILTER (WHERE is_anomaly)::BIGINT AS anomaly_count, max("timestamp") AS last_seen
+FROM scored_merchant GROUP BY user_id
+"""
+
+MERCHANT_ANOMALY_COUNTS_SQL = """
+SELECT merchant_id, count(*)::BIGINT AS total_count,
+       count(*) FILTER (WHERE is_anomaly)::BIGINT AS anomaly_count,
+       coalesce(sum(amount) FILTER (WHERE is_anomaly), 0)::DECIMAL(25,2) AS anomaly_amount
+FROM scored_merchant GROUP BY merchant_id
+"""
+
+LOCATION_ANOMALY_COUNTS_SQL = """
+SELECT location, count(*)::BIGINT AS total_count,
+       count(*) FILTER (WHERE is_anomaly)::BIGINT AS anomaly_count, avg(anomaly_score) AS mean_score
+FROM scored_location GROUP BY location
+"""
+
+RECENT_ANOMALIES_SQL = """
+SELECT * FROM (
+  SELECT (row_number() OVER (ORDER BY "timestamp" DESC NULLS LAST, id DESC))::INTEGER AS rank, *
+  FROM scored_location WHERE is_anomaly) WHERE rank <= 20
+"""
+
+RECENT_TRANSACTIONS_SQL = """
+SELECT * FROM (
+  SELECT (row_number() OVER (ORDER BY "timestamp" DESC NULLS LAST, id DESC))::INTEGER AS rank, *
+  FROM scored_merchant) WHERE rank <= 100
+"""
+
+ALERTS_SINCE_SQL = """
+SELECT id, user_id, amount::DOUBLE AS amount, "timestamp" FROM scored_merchant
+WHERE is_anomaly AND "timestamp" > TIMESTAMPTZ '2026-03-29 00:00:00+00'
+ORDER BY "timestamp" DESC, id DESC LIMIT 10
+"""
+
+USER_HISTORY_SQL = """
+SELECT * FROM (
+  SELECT (row_number() OVER (PARTITION BY user_id ORDER BY "timestamp" DESC, id DESC))::INTEGER
+           AS rank, *
+  FROM scored_merchant) WHERE rank <= 10
+"""
+
+AMOUNT_PULSE_SQL = """
+WITH top AS (SELECT * FROM scored_merchant ORDER BY "timestamp" DESC, id DESC LIMIT 110)
+SELECT (row_number() OVER (ORDER BY "timestamp", id))::INTEGER AS position, id, "timestamp",
+       amount::DOUBLE AS amount,
+       amount::DOUBLE / greatest(max(amount::DOUBLE) OVER (), 550.0) AS relative, is_anomaly
+FROM top
+"""
