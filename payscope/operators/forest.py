@@ -375,7 +375,11 @@ def forest_fit(train: DataFrame, trees: int = 100, sample_size: int = 256, seed:
 
 
 def _quantile_from_counts(hist: DataFrame, value: str, q: float, n: int) -> float:
-    """Linear-interpolated ``q`` quantile from a small (value, count) histogram."""
+    """Linear-interpolated ``q`` quantile from a small histogram.
+
+    ``hist`` has the ordering key ``value``, the count ``_n`` and the value
+    to interpolate, ``_value``.
+    """
     pos = q * (n - 1)
     lo_rank = math.floor(pos)
     hi_rank = min(lo_rank + 1, n - 1)
@@ -384,7 +388,7 @@ def _quantile_from_counts(hist: DataFrame, value: str, q: float, n: int) -> floa
         Window.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)))
 
     def at(rank: int) -> float:
-        row = (running.where(F.col("_cum") > rank).orderBy(value).select(value).first())
+        row = running.where(F.col("_cum") > rank).orderBy(value).select("_value").first()
         return float(row[0])
 
     v_lo, v_hi = at(lo_rank), at(hi_rank)
@@ -397,15 +401,18 @@ def forest_calibrate(train: DataFrame, model: ForestModel, contamination: float
 
     Raw scores take one value per step, so rows are counted per step (a
     map-side combined aggregate), then the quantile is read off that
-    model-sized histogram.  Raw values are rounded to 12 decimals first, as
-    near-equal steps would otherwise order by their last bits.
+    model-sized histogram.  Raw values are rounded to 12 decimals to order
+    them, as near-equal steps would otherwise order by their last bits; the
+    interpolation uses each rounded group's smallest exact score, so a step
+    tied at the offset scores exactly zero rather than flipping on its last
+    bits.
     """
     steps = steps or scoring_steps(model)
     x = F.col(feature).cast("double")
     finite = train.where(x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     scored = raw_score(finite.select(x.alias(feature)), steps, feature, "_raw")
-    hist = (scored.groupBy(F.round("_raw", 12).alias("_r")).agg(F.count(F.lit(1)).alias("_n"))
-            .cache())
+    hist = (scored.groupBy(F.round("_raw", 12).alias("_r"))
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("_raw").alias("_value")).cache())
     n = hist.agg(F.sum("_n")).first()[0] or 0
     if n == 0:
         raise ValueError("no finite training rows to calibrate on")

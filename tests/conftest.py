@@ -8,11 +8,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 
 from payscope.session import build_session
 
+# Collected timestamps come back as naive local times; pin the local zone to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
