@@ -317,9 +317,10 @@ def forest_fit(train: DataFrame, trees: int = 100, sample_size: int = 256, seed:
                key: str = "id", feature: str = "amount") -> tuple[DataFrame, int, int]:
     """Grow an isolation forest; returns ``(node table, sample size psi, training rows n)``.
 
-    Each level is checkpointed to the shared checkpoint folder: the levels'
-    plans would otherwise nest and grow with depth, and a lost executor
-    would recompute every earlier level.
+    The rows' node assignment is checkpointed to the shared checkpoint
+    folder after each level: the levels' plans would otherwise nest and
+    double with depth, and a lost executor would recompute every earlier
+    level.  Each level's node rows (at most ``trees x psi``) are cached.
 
     Non-finite values are dropped; fewer than two remaining rows fail.  Each
     tree draws ``psi = min(sample_size, n)`` rows without replacement.  A node
@@ -356,18 +357,15 @@ def forest_fit(train: DataFrame, trees: int = 100, sample_size: int = 256, seed:
         level = stats.select(
             F.col("tree_id").cast("int"), F.col("node_id").cast("int"),
             F.when(~leaf, F.lit(0)).alias("feature"), F.when(~leaf, p).alias("split"),
-            F.col("size").cast("int"), F.lit(depth).alias("depth")).checkpoint(eager=True)
+            F.col("size").cast("int"), F.lit(depth).alias("depth")).cache()
         levels.append(level)
         if depth >= max_depth:
             break
         splits = level.where(F.col("split").isNotNull()).select("tree_id", "node_id", "split")
-        nxt = current.join(F.broadcast(splits), ["tree_id", "node_id"]).select(
+        current = current.join(F.broadcast(splits), ["tree_id", "node_id"]).select(
             "tree_id",
             (F.col("node_id") * 2 + (F.col("x") >= F.col("split")).cast("int")).alias("node_id"),
             "x").checkpoint(eager=True)
-        if nxt.isEmpty():
-            break
-        current = nxt
     nodes = levels[0]
     for level in levels[1:]:
         nodes = nodes.unionByName(level)

@@ -21,9 +21,22 @@ from payscope.sources.tables import read_table, table_path
 MESSAGES = "payment_messages"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when its scan yields fewer partitions.
+
+    Decoding is CPU-heavy per row; a few large files (or one Parquet row
+    group) would otherwise decode in a few tasks.  Large inputs already
+    split into many partitions and pass through untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def messages_of(spark: SparkSession, tables: str, topic: str, streaming: bool = False) -> DataFrame:
     """Retained records of one topic, from the earliest offset."""
-    return read_messages(spark, table_path(tables, MESSAGES), topic, streaming=streaming)
+    return spread(read_messages(spark, table_path(tables, MESSAGES), topic, streaming=streaming))
 
 
 def merchant_pipeline(messages: DataFrame, threshold: float = 1000.0, cutoff: float = 0.5) -> DataFrame:

@@ -13,8 +13,8 @@ from payscope.plans.messages import merchant_pipeline, messages_of
 from payscope.schemas import MERCHANT_COLUMNS, MERCHANT_TOPIC
 from payscope.session import ensure_checkpoint_dir, new_run_dir
 from payscope.sources.messages import to_messages
-from payscope.sources.store import (append_quarantine, read_store, store_exists, upsert_by_key,
-                                    write_anomaly_table, write_timeseries)
+from payscope.sources.store import (read_store, store_exists, upsert_by_key, write_anomaly_table,
+                                    write_quarantine, write_timeseries)
 from payscope.sources.tables import read_table
 
 QUARANTINE_COLUMNS = ("topic", "partition", "offset", "broker_time", "violations", "value")
@@ -58,33 +58,35 @@ def publish_scored_messages(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(path).select("key", "value")
 
 
-def ingest_merchant_batch(validated: DataFrame, existing: list[DataFrame], store_path: str,
-                          quarantine_path: str) -> DataFrame:
-    """Quarantine rejected records, append new accepted rows; return the appended rows.
-
-    The new rows are checkpointed before the append, so the returned
-    DataFrame is exactly what was written (re-evaluating the anti-join after
-    the append would find every row already stored).
-    """
+def new_merchant_rows(validated: DataFrame, existing: list[DataFrame], store_path: str) -> DataFrame:
+    """Accepted records conformed and de-duplicated against the stored keys."""
     spark = validated.sparkSession
-    append_quarantine(validated.where(~F.col("accepted")).select(*QUARANTINE_COLUMNS),
-                      quarantine_path)
     rows = conform_merchant(validated.where(F.col("accepted")))
     targets = list(existing)
     if store_exists(spark, store_path):
         targets.append(read_store(spark, store_path))
-    fresh = append_unique(rows, targets).select(*MERCHANT_COLUMNS)
-    ensure_checkpoint_dir(spark)
-    fresh = fresh.checkpoint(eager=True)
-    write_timeseries(fresh, store_path, mode="append")
-    return fresh
+    return append_unique(rows, targets).select(*MERCHANT_COLUMNS)
+
+
+def quarantine(validated: DataFrame, path: str, label: str) -> None:
+    """Keep the rejected records, with their violations, under ``path``."""
+    write_quarantine(validated.where(~F.col("accepted")).select(*QUARANTINE_COLUMNS), path, label)
 
 
 def threshold_backfill(spark: SparkSession, messages: DataFrame, existing: list[DataFrame],
                        store_path: str, quarantine_path: str) -> DataFrame:
-    """Batch rebuild: score and admit every retained merchant record at once."""
+    """Batch rebuild: score and admit every retained merchant record at once.
+
+    The new rows are checkpointed before the append, so the returned
+    DataFrame is exactly what was written (re-evaluating the anti-join after
+    the append would find every row already stored).
+    """
     validated = merchant_pipeline(messages)
-    return ingest_merchant_batch(validated, existing, store_path, quarantine_path)
+    quarantine(validated, quarantine_path, "backfill")
+    ensure_checkpoint_dir(spark)
+    fresh = new_merchant_rows(validated, existing, store_path).checkpoint(eager=True)
+    write_timeseries(fresh, store_path, mode="append")
+    return fresh
 
 
 def threshold_batch_backfill(spark: SparkSession, tables: str) -> DataFrame:

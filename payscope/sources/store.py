@@ -32,15 +32,19 @@ def with_event_date(df: DataFrame, ts: str = "timestamp") -> DataFrame:
 
 
 def write_timeseries(df: DataFrame, path: str, mode: str = "overwrite",
-                     sort_by: Sequence[str] = ("user_id", "timestamp")) -> None:
+                     sort_by: Sequence[str] = ("user_id", "timestamp"), balance: bool = True) -> None:
     """Write rows into ``path`` partitioned by ``event_date``, sorted by ``sort_by``.
 
     ``mode="overwrite"`` replaces only the dates present in ``df``;
-    ``mode="append"`` adds files.
+    ``mode="append"`` adds files.  ``balance`` range-partitions the rows
+    first (a sampling pass, worth it for bulk writes, and it splits a hot
+    date over several writers); small micro-batch appends instead group
+    each date into one task, so a batch adds one file per date it touches.
     """
     dated = df if DATE in df.columns else with_event_date(df)
     order = [DATE, *sort_by]
-    laid = dated.repartitionByRange(*order).sortWithinPartitions(*order)
+    laid = dated.repartitionByRange(*order) if balance else dated.repartition(DATE)
+    laid = laid.sortWithinPartitions(*order)
     (laid.write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(DATE).parquet(path))
 
@@ -89,14 +93,10 @@ def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame,
     write_timeseries(read_store(spark, stage).select(*columns), path)
 
 
-def append_quarantine(rejected: DataFrame, path: str) -> None:
-    """Append rejected records with their violations, once per (topic, partition, offset).
+def write_quarantine(rejected: DataFrame, path: str, label: str) -> None:
+    """Write one run's or micro-batch's rejected records to ``path/batch=<label>``.
 
-    Re-running an ingest (or replaying a micro-batch) adds nothing twice.
+    The folder is overwritten, so replaying a batch (or re-running a
+    backfill with the same label) leaves its rejected records once.
     """
-    spark = rejected.sparkSession
-    rows = rejected.dropDuplicates(["topic", "partition", "offset"])
-    if store_exists(spark, path):
-        seen = spark.read.parquet(path).select("topic", "partition", "offset")
-        rows = rows.join(seen, ["topic", "partition", "offset"], "left_anti")
-    rows.write.mode("append").parquet(path)
+    rejected.write.mode("overwrite").parquet(f"{path}/batch={label}")

@@ -22,9 +22,9 @@ from payscope.operators.ids import assign_ids
 from payscope.operators.reports import anomaly_envelopes
 from payscope.operators.topk import ranked_newest
 from payscope.plans.messages import location_pipeline, merchant_pipeline
-from payscope.plans.storage import QUARANTINE_COLUMNS, ingest_merchant_batch
+from payscope.plans.storage import new_merchant_rows, quarantine
 from payscope.schemas import LOCATION_COLUMNS
-from payscope.sources.store import append_quarantine, read_store, store_exists, write_timeseries
+from payscope.sources.store import read_store, store_exists, write_timeseries
 from payscope.streaming.sink import audited_sink, latest_batch_folder, read_audit
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -47,8 +47,13 @@ def stream_threshold_pipeline(messages: DataFrame, existing: list[DataFrame], st
     validated = merchant_pipeline(messages)
 
     def write(batch: DataFrame, batch_id: int) -> int:
-        fresh = ingest_merchant_batch(batch, existing, store_path, quarantine_path)
-        return fresh.count()
+        quarantine(batch, quarantine_path, f"stream-{batch_id}")
+        fresh = new_merchant_rows(batch, existing, store_path).persist()
+        written = fresh.count()
+        if written:
+            write_timeseries(fresh, store_path, mode="append", balance=False)
+        fresh.unpersist()
+        return written
 
     return audited_sink(validated, write, audit_path, checkpoint, trigger or AVAILABLE_NOW)
 
@@ -71,8 +76,7 @@ def stream_forest_pipeline(messages: DataFrame, model: fo.ForestModel, first_id:
 
     def write(batch: DataFrame, batch_id: int) -> int:
         spark = batch.sparkSession
-        append_quarantine(batch.where(~F.col("accepted")).select(*QUARANTINE_COLUMNS),
-                          quarantine_path)
+        quarantine(batch, quarantine_path, f"stream-{batch_id}")
         rows = batch.where(F.col("accepted")).dropDuplicates(["partition", "offset"])
         if store_exists(spark, ledger_path):
             seen = (spark.read.parquet(ledger_path).where(F.col("batch_id") != batch_id)
@@ -98,8 +102,11 @@ def stream_forest_pipeline(messages: DataFrame, model: fo.ForestModel, first_id:
             # (the range filter lets Parquet statistics skip older files).
             stored = read_store(spark, store_path).where(F.col("id") >= start).select("id")
             fresh = fresh.join(stored, "id", "left_anti").select(*LOCATION_COLUMNS)
+        fresh = fresh.persist()
         written = fresh.count()
-        write_timeseries(fresh, store_path, mode="append")
+        if written:
+            write_timeseries(fresh, store_path, mode="append", balance=False)
+        fresh.unpersist()
         table.unpersist()
         return written
 

@@ -58,6 +58,7 @@ def test_threshold_stream_equals_batch_across_restart(spark, tables_small, scrat
     assert len(audit) == 3 and {r["status"] for r in audit} == {"ok"}
     quarantined = spark.read.parquet(f"{scratch}/q")
     assert quarantined.count() == quarantined.dropDuplicates(["partition", "offset"]).count() > 0
+    assert quarantined.count() == spark.read.parquet(f"{scratch}/bq").count()
 
 
 def _scored_stream_source(spark, tables, scratch, cuts):
