@@ -11,14 +11,15 @@ Scoring one feature never walks trees per row.  Each leaf covers an
 interval of amounts, found from its ancestors' splits with one join; the
 forest's mean path length is constant between consecutive split values, so
 the whole model collapses to a step function with at most
-``trees * (sample_size - 1) + 1`` steps.  Rows are placed on a step with
+``trees * (sample_size - 1) + 1`` steps, built once from the model-sized
+node table.  Rows are placed on a step with
 ``Bucketizer`` (a JVM binary search) and read its raw score through a
 broadcast join of the step table, whose size the model bounds.  Nothing in
 the hot path runs Python, and it works unchanged on streams.
 
-Fitting samples ``trees x sample_size`` rows by hash (bounded top-k), then
-grows every tree at once, one depth level per step, with ordinary group-by
-aggregates.  Split points come from ``md5(seed, tree, node)``, so a seed
+Fitting samples ``trees x sample_size`` rows by hash (bounded top-k) and
+grows the trees in parallel, one ``applyInPandas`` group of ``sample_size``
+rows per tree.  Split points come from ``md5(seed:tree:node)``, so a seed
 gives the same forest whatever the partitioning.
 """
 
@@ -47,13 +48,6 @@ def c_factor(n: float) -> float:
     return 2.0 * (math.log(n - 1) + EULER_GAMMA) - 2.0 * (n - 1) / n
 
 
-def c_factor_col(n: Column) -> Column:
-    """:func:`c_factor` as a column expression."""
-    m = n.cast("double")
-    general = F.lit(2.0) * (F.log(m - 1) + F.lit(EULER_GAMMA)) - F.lit(2.0) * (m - 1) / m
-    return F.when(m <= 1, F.lit(0.0)).when(m == 2, F.lit(1.0)).otherwise(general)
-
-
 @dataclass
 class ForestModel:
     """A saved forest: its parameters and node table."""
@@ -86,83 +80,73 @@ def model_from_tables(models: DataFrame, nodes: DataFrame, model_id: int) -> For
 
 # ---------------------------------------------------------------- step function
 
-def leaf_intervals(nodes: DataFrame) -> DataFrame:
-    """Per reachable leaf: ``tree_id, lo, hi, h`` -- amounts in ``[lo, hi)`` end there.
+def leaf_intervals(node_rows) -> list[tuple[float, float, float]]:
+    """``(lo, hi, h)`` of every reachable leaf: amounts in ``[lo, hi)`` end there.
 
-    A leaf's ancestors are ``node_id >> k``; the leaf lies right of an
-    ancestor's split when bit ``k-1`` of its id is 1.  One join with the
-    internal nodes and a group-by give the tightest bounds.  ``h`` is the
-    leaf's path length, depth plus ``c(size)``.
-    """
-    leaves = nodes.where(F.col("split").isNull()).select("tree_id", "node_id", "depth", "size")
-    leaves = leaves.withColumn("_levels", F.length(F.bin(F.col("node_id"))) - 1)
-    internal = nodes.where(F.col("split").isNotNull()).select(
-        "tree_id", F.col("node_id").alias("anc"), "split")
-    steps = leaves.where(F.col("_levels") > 0).select(
-        "tree_id", "node_id", F.explode(F.sequence(F.lit(1), F.col("_levels"))).alias("k"))
-    steps = steps.select(
-        "tree_id", "node_id", F.expr("shiftright(node_id, k)").alias("anc"),
-        (F.expr("shiftright(node_id, k - 1) & 1") == 1).alias("went_right"))
-    bounds = (steps.join(internal, ["tree_id", "anc"])
-              .groupBy("tree_id", "node_id")
-              .agg(F.max(F.when(F.col("went_right"), F.col("split"))).alias("lo"),
-                   F.min(F.when(~F.col("went_right"), F.col("split"))).alias("hi"),
-                   F.count(F.lit(1)).alias("_splits")))
-    joined = leaves.join(bounds, ["tree_id", "node_id"], "left")
-    # A walk stops at the first node without a split, so a leaf is reached only
-    # when every ancestor (by node id) is present and has a split.
-    reachable = joined.where(F.coalesce(F.col("_splits"), F.lit(0)) == F.col("_levels"))
-    return reachable.select(
-        "tree_id",
-        F.coalesce(F.col("lo"), F.lit(float("-inf"))).alias("lo"),
-        F.coalesce(F.col("hi"), F.lit(float("inf"))).alias("hi"),
-        (F.col("depth").cast("double") + c_factor_col(F.col("size"))).alias("h"))
-
-
-def step_table(model: ForestModel) -> DataFrame:
-    """The forest as steps: ``step`` index, ``lower`` bound and ``raw`` score.
-
-    Step ``i`` covers ``[lower_i, lower_{i+1})``; step 0 starts at -inf.
-    Each leaf adds ``h`` at ``lo`` and removes it at ``hi``; a running sum
-    over the (model-sized) event list gives the total path length per step.
+    Walks each tree from node 1; a walk stops at the first node without a
+    split, so nodes below such a node (or below a missing node) are never
+    reached.  ``h`` is the leaf's depth plus ``c(size)``.
     """
-    leaves = leaf_intervals(model.nodes)
-    events = leaves.select(F.col("lo").alias("pos"), F.col("h").alias("delta")).unionByName(
-        leaves.where(F.col("hi") < F.lit(float("inf")))
-        .select(F.col("hi").alias("pos"), (-F.col("h")).alias("delta")))
-    per_pos = events.groupBy("pos").agg(F.sum("delta").alias("delta"))
-    ordered = Window.orderBy("pos")
-    running = per_pos.select(
-        (F.row_number().over(ordered) - 1).cast("int").alias("step"),
-        F.col("pos").alias("lower"),
-        F.sum("delta").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("total_h"))
-    mean_h = F.col("total_h") / F.lit(float(model.trees))
-    raw = -F.pow(F.lit(2.0), -mean_h / F.lit(c_factor(model.sample_size)))
-    return running.select("step", "lower", raw.alias("raw"))
+    trees: dict[int, dict[int, tuple]] = {}
+    for r in node_rows:
+        trees.setdefault(r["tree_id"], {})[r["node_id"]] = (r["split"], r["size"], r["depth"])
+    out = []
+    for nodes in trees.values():
+        pending = [(1, float("-inf"), float("inf"))]
+        while pending:
+            node, lo, hi = pending.pop()
+            if node not in nodes:
+                continue
+            split, size, depth = nodes[node]
+            if split is None:
+                out.append((lo, hi, float(depth) + c_factor(size)))
+            else:
+                pending.append((2 * node, lo, min(hi, split)))
+                pending.append((2 * node + 1, max(lo, split), hi))
+    return out
 
 
 @dataclass
 class ScoringSteps:
-    """A forest's step function, small enough for every executor."""
+    """A forest's step function, small enough for every executor.
+
+    Step ``i`` covers ``[lowers[i], lowers[i+1])`` with raw score ``raws[i]``;
+    ``lowers[0]`` is -inf.  ``table`` holds the same steps as a DataFrame.
+    """
 
     lowers: list[float]
+    raws: list[float]
     table: DataFrame
 
 
 def scoring_steps(model: ForestModel) -> ScoringSteps:
-    """Materialise the step function: bounds on the driver, the table as a DataFrame.
+    """Collapse the forest into its step function over the single feature.
 
-    The number of steps is at most ``trees * (sample_size - 1) + 1`` (one per
-    distinct split value), checked here before it is ever broadcast.
+    The node table is model-sized (at most ``trees x (2 x sample_size - 1)``
+    rows, checked here), so it is read to the driver once.  Each leaf adds
+    its path length on ``[lo, hi)``; a sweep over the sorted bounds gives the
+    total per step, at most ``trees x (sample_size - 1) + 1`` steps.
     """
-    steps = step_table(model).cache()
-    rows = steps.orderBy("step").select("lower").collect()
-    bound = model.trees * max(model.sample_size - 1, 1) + 1
+    bound = model.trees * (2 * max(model.sample_size, 1) - 1)
+    rows = model.nodes.select("tree_id", "node_id", "split", "size", "depth").limit(bound + 1).collect()
     if len(rows) > bound:
-        raise ValueError(f"step table has {len(rows)} rows, above the model bound {bound}")
-    if rows[0]["lower"] != float("-inf"):
-        raise ValueError("malformed forest: no step starts at -inf")
-    return ScoringSteps([r["lower"] for r in rows], steps)
+        raise ValueError(f"node table has more than {bound} rows for {model.trees} trees")
+    delta: dict[float, float] = {}
+    for lo, hi, h in leaf_intervals(rows):
+        delta[lo] = delta.get(lo, 0.0) + h
+        if hi != float("inf"):
+            delta[hi] = delta.get(hi, 0.0) - h
+    delta.setdefault(float("-inf"), 0.0)
+    lowers = sorted(delta)
+    norm = c_factor(model.sample_size)
+    total, raws = 0.0, []
+    for pos in lowers:
+        total += delta[pos]
+        raws.append(-(2.0 ** (-(total / model.trees) / norm)) if norm else -1.0)
+    spark = model.nodes.sparkSession
+    table = spark.createDataFrame([(i, lowers[i], raws[i]) for i in range(len(lowers))],
+                                  "step int, lower double, raw double")
+    return ScoringSteps(lowers, raws, table)
 
 
 def raw_score(df: DataFrame, steps: ScoringSteps, feature: str = "amount",
@@ -211,8 +195,7 @@ def timed_forest_score(df: DataFrame, model: ForestModel, steps: ScoringSteps |
 
     steps = steps or scoring_steps(model)
     lowers = np.asarray(steps.lowers[1:], dtype="float64")
-    raws = np.asarray([r["raw"] for r in steps.table.orderBy("step").select("raw").collect()],
-                      dtype="float64")
+    raws = np.asarray(steps.raws, dtype="float64")
     offset = float(model.offset)
     base = df.drop(*[c for c in ("anomaly_score", "is_anomaly", "latency_ms") if c in df.columns])
     schema = T.StructType(base.schema.fields + [
@@ -307,25 +290,20 @@ def training_set(df: DataFrame, n_normal: int = 10_000, n_anomalous: int = 100,
     return normal.select(key, amount).unionByName(anomalous.select(key, amount))
 
 
-def _uniform(seed: int, *parts: Column) -> Column:
-    """A reproducible uniform draw in [0, 1) from md5 of the seed and ``parts``."""
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), *[p.cast("string") for p in parts]))
-    return F.conv(F.substring(digest, 1, 13), 16, 10).cast("double") / F.lit(float(16 ** 13))
-
-
 def forest_fit(train: DataFrame, trees: int = 100, sample_size: int = 256, seed: int = 42,
                key: str = "id", feature: str = "amount") -> tuple[DataFrame, int, int]:
     """Grow an isolation forest; returns ``(node table, sample size psi, training rows n)``.
 
-    The rows' node assignment is checkpointed to the shared checkpoint
-    folder after each level: the levels' plans would otherwise nest and
-    double with depth, and a lost executor would recompute every earlier
-    level.  Each level's node rows (at most ``trees x psi``) are cached.
-
     Non-finite values are dropped; fewer than two remaining rows fail.  Each
-    tree draws ``psi = min(sample_size, n)`` rows without replacement.  A node
-    is a leaf with one row, with all rows equal, or at depth ceil(log2 psi);
-    otherwise it splits at ``p`` uniform with ``min < p <= max``.
+    tree draws ``psi = min(sample_size, n)`` rows without replacement by
+    seeded hash rank.  A node is a leaf with one row, with all rows equal, or
+    at depth ceil(log2 psi); otherwise it splits at ``p`` uniform with
+    ``min < p <= max``, drawn from ``md5(seed:tree:node)``.
+
+    Trees grow in parallel with ``groupBy("tree_id").applyInPandas``: every
+    group holds exactly ``psi`` rows, a bound set by ``sample_size``, never
+    by the data volume.  The draws depend only on the seed, tree and node,
+    so a seed gives the same forest whatever the partitioning.
     """
     x = F.col(feature).cast("double")
     rows = train.select(F.col(key).alias("_key"), x.alias("x")).where(
@@ -343,33 +321,37 @@ def forest_fit(train: DataFrame, trees: int = 100, sample_size: int = 256, seed:
     draw = Window.partitionBy("tree_id").orderBy(
         F.xxhash64(F.lit(seed), F.col("tree_id"), F.col("_key")), F.col("_key"))
     sample = (per_tree.withColumn("_r", F.row_number().over(draw)).where(F.col("_r") <= psi)
-              .select("tree_id", F.lit(1).alias("node_id"), "x"))
+              .select("tree_id", "x"))
+
+    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+        import hashlib
+
+        import numpy as np
+
+        tree = int(pdf["tree_id"].iloc[0])
+        out = []
+        pending = [(1, 0, pdf["x"].to_numpy(dtype="float64"))]
+        while pending:
+            node, depth, values = pending.pop()
+            lo, hi, size = float(values.min()), float(values.max()), len(values)
+            if depth >= max_depth or size == 1 or lo == hi:
+                out.append((tree, node, None, None, size, depth))
+                continue
+            digest = hashlib.md5(f"{seed}:{tree}:{node}".encode()).hexdigest()
+            u = int(digest[:13], 16) / float(16 ** 13)
+            p = lo + (hi - lo) * (1.0 - u)
+            p = hi if p <= lo else min(p, hi)
+            out.append((tree, node, 0, p, size, depth))
+            pending.append((2 * node, depth + 1, values[values < p]))
+            pending.append((2 * node + 1, depth + 1, values[values >= p]))
+        frame = pd.DataFrame(out, columns=["tree_id", "node_id", "feature", "split", "size", "depth"])
+        frame["feature"] = frame["feature"].astype("Int32")
+        return frame
+
+    nodes = sample.groupBy("tree_id").applyInPandas(
+        grow, "tree_id int, node_id int, feature int, split double, size int, depth int")
     ensure_checkpoint_dir(train.sparkSession)
-    current = sample.checkpoint(eager=True)
-    levels = []
-    for depth in range(max_depth + 1):
-        stats = current.groupBy("tree_id", "node_id").agg(
-            F.min("x").alias("mn"), F.max("x").alias("mx"), F.count(F.lit(1)).alias("size"))
-        leaf = (F.lit(depth >= max_depth) | (F.col("size") == 1) | (F.col("mn") == F.col("mx")))
-        u = _uniform(seed, F.col("tree_id"), F.col("node_id"))
-        p = F.col("mn") + (F.col("mx") - F.col("mn")) * (F.lit(1.0) - u)
-        p = F.when(p <= F.col("mn"), F.col("mx")).otherwise(F.least(p, F.col("mx")))
-        level = stats.select(
-            F.col("tree_id").cast("int"), F.col("node_id").cast("int"),
-            F.when(~leaf, F.lit(0)).alias("feature"), F.when(~leaf, p).alias("split"),
-            F.col("size").cast("int"), F.lit(depth).alias("depth")).cache()
-        levels.append(level)
-        if depth >= max_depth:
-            break
-        splits = level.where(F.col("split").isNotNull()).select("tree_id", "node_id", "split")
-        current = current.join(F.broadcast(splits), ["tree_id", "node_id"]).select(
-            "tree_id",
-            (F.col("node_id") * 2 + (F.col("x") >= F.col("split")).cast("int")).alias("node_id"),
-            "x").checkpoint(eager=True)
-    nodes = levels[0]
-    for level in levels[1:]:
-        nodes = nodes.unionByName(level)
-    return nodes, psi, n
+    return nodes.checkpoint(eager=True), psi, n
 
 
 def _quantile_from_counts(hist: DataFrame, value: str, q: float, n: int) -> float:

@@ -92,7 +92,7 @@ def train_forest_model(spark: SparkSession, rows: DataFrame, model_path: str, mo
     offset, _ = fo.forest_calibrate(train, model, contamination, steps)
     save_forest(spark, model.with_offset(offset), model_path)
     saved = load_forest(spark, model_path, model_id)
-    flagged = fo.forest_predict(train.select("amount"), saved).where("is_anomaly").count()
+    flagged = fo.forest_predict(train.select("amount"), saved, steps).where("is_anomaly").count()
     train.unpersist()
     return spark.createDataFrame(
         [(model_id, trees, psi, contamination, saved.offset, n, flagged)],
