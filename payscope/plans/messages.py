@@ -121,6 +121,18 @@ def append_unique_merchant(spark: SparkSession, tables: str) -> DataFrame:
     return append_unique(rows, existing).select(*MERCHANT_COLUMNS)
 
 
+def newest_flagged_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """The twenty newest accepted merchant records the threshold rule flags, ranked.
+
+    The whole ingest path in one read: decode, parse time, score, flag,
+    validate and conform, then the newest-first alert read.
+    """
+    from payscope.operators.topk import recent_anomalies
+
+    rows = accepted_merchant_rows(spark, tables).select(*MERCHANT_COLUMNS)
+    return recent_anomalies(rows, 20)
+
+
 def next_location_id(spark: SparkSession, tables: str) -> int:
     """One past the largest stored location id (1 for an empty table)."""
     top = read_table(spark, tables, "scored_location").agg(F.max("id")).first()[0]
