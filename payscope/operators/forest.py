@@ -30,10 +30,11 @@ from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from payscope.operators.sampling import draw_rows
 from payscope.session import ensure_checkpoint_dir
 
 EULER_GAMMA = 0.5772156649
@@ -276,17 +277,17 @@ def training_set(df: DataFrame, n_normal: int = 10_000, n_anomalous: int = 100,
                  outlier_label: str = "UNVERIFIED/RISK") -> DataFrame:
     """Up to ``n_normal`` city rows and ``n_anomalous`` outlier rows, drawn by seeded hash.
 
-    Each side keeps the rows with the smallest ``xxhash64(seed, key)`` --
-    a bounded top-k per partition, then one merge -- so a seed draws the
-    same rows whatever the partitioning.  Output keeps ``key`` and
-    ``amount``; the label is not carried.
+    Each side keeps the rows with the smallest ``xxhash64(seed, key)``
+    (:func:`draw_rows`: a hash cut, then a ranking of about 1.1 x the wanted
+    rows), so a seed draws the same rows whatever the partitioning.  Output
+    keeps ``key`` and ``amount``; the label is not carried.
     """
     a = F.col(amount)
     label = F.upper(F.trim(F.col(location))) == F.lit(outlier_label)
-    usable = df.where(F.col(location).isNotNull() & a.isNotNull() & ~F.isnan(a))
-    order = [F.xxhash64(F.lit(seed), F.col(key)), F.col(key)]
-    normal = usable.where(~label).orderBy(*order).limit(n_normal)
-    anomalous = usable.where(label).orderBy(*order).limit(n_anomalous)
+    usable = df.where(F.col(location).isNotNull() & a.isNotNull() & ~F.isnan(a)).select(
+        key, amount, label.alias("_label"))
+    normal = draw_rows(usable.where(~F.col("_label")), n_normal, seed, key)
+    anomalous = draw_rows(usable.where(F.col("_label")), n_anomalous, seed, key)
     return normal.select(key, amount).unionByName(anomalous.select(key, amount))
 
 
@@ -316,7 +317,7 @@ def forest_fit(train: DataFrame, trees: int = 100, sample_size: int = 256, seed:
     pool_size = min(n, trees * psi)
     pool = rows
     if pool_size < n:
-        pool = rows.orderBy(F.xxhash64(F.lit(seed), F.col("_key")), F.col("_key")).limit(pool_size)
+        pool = draw_rows(rows, pool_size, seed, "_key")
     per_tree = pool.select("_key", "x", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree_id"))
     draw = Window.partitionBy("tree_id").orderBy(
         F.xxhash64(F.lit(seed), F.col("tree_id"), F.col("_key")), F.col("_key"))
@@ -414,9 +415,3 @@ def forest_offset_approx(train: DataFrame, model: ForestModel, contamination: fl
     if not row["n"]:
         raise ValueError("no finite training rows to calibrate on")
     return float(row["v"]), int(row["n"])
-
-
-def new_model(spark: SparkSession, model_id: int, nodes: DataFrame, trees: int, sample_size: int,
-              contamination: float, offset: float = 0.0) -> ForestModel:
-    """Wrap a freshly fitted node table as a model."""
-    return ForestModel(model_id, trees, sample_size, offset, contamination, nodes)

@@ -10,7 +10,7 @@ shared work root; pointing a job at the same folders again resumes it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payscope.operators.sequence import load_weights
 from payscope.plans.forest_jobs import saved_model
@@ -81,8 +81,9 @@ def stream_recent_buffer(spark: SparkSession, tables: str) -> DataFrame:
     _drain(sp.stream_recent_buffer(scored, f"{run}/snapshots", f"{run}/checkpoint", 200))
     snap = sp.latest_snapshot(spark, f"{run}/snapshots")
     if snap is None:
-        return spark.createDataFrame([], "rank int").join(
-            read_table(spark, tables, "scored_location").limit(0), how="left")
+        schema = T.StructType([T.StructField("rank", T.IntegerType())]
+                              + list(read_table(spark, tables, "scored_location").schema.fields))
+        return spark.createDataFrame([], schema)
     return snap.select("rank", *LOCATION_COLUMNS).orderBy("rank")
 
 

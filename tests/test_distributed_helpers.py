@@ -36,3 +36,15 @@ def test_kth_smallest_matches_numpy(spark):
         vals = sorted(v for k, v in rows if k == g and v is not None)
         assert got[g] == vals[(len(vals) + 1) // 2 - 1]
         assert np.isfinite(got[g])
+
+
+def test_draw_rows_equals_full_ranking(spark):
+    from payscope.operators.sampling import draw_rows
+
+    df = spark.range(0, 20000).withColumnRenamed("id", "key")
+    ranked = [r["key"] for r in df.orderBy(F.xxhash64(F.lit(42), F.col("key")), "key").limit(700)
+              .collect()]
+    for parts in (1, 6):
+        got = [r["key"] for r in draw_rows(df.repartition(parts), 700, 42, "key").collect()]
+        assert sorted(got) == sorted(ranked)
+    assert draw_rows(df.limit(5), 700, 42, "key").count() == 5
