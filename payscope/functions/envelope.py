@@ -26,12 +26,13 @@ def envelope(kind: str, data: Column) -> Column:
 
 
 def time_of_day(ts: Column, zone: str = "UTC") -> Column:
-    """``HH:mm:ss`` of an instant in ``zone``, independent of the session zone."""
+    """``HH:mm:ss`` of an instant in ``zone``, independent of the session zone; null stays null."""
     local_seconds = F.unix_seconds(F.from_utc_timestamp(ts, zone))
     day_seconds = F.pmod(local_seconds, F.lit(86400))
-    return F.format_string("%02d:%02d:%02d", (day_seconds / 3600).cast("int"),
+    text = F.format_string("%02d:%02d:%02d", (day_seconds / 3600).cast("int"),
                            (F.pmod(day_seconds, F.lit(3600)) / 60).cast("int"),
                            F.pmod(day_seconds, F.lit(60)))
+    return F.when(ts.isNotNull(), text)
 
 
 def utc_date(ts: Column) -> Column:

@@ -50,9 +50,9 @@ def test_throughput_series_keeps_empty_ticks(spark):
     assert series[-1]["tick"] == dt.datetime(2024, 1, 1, 0, 1, 0)
     assert series[-1]["row_count"] == 5
     first = series[0]
-    # The oldest tick ends 38 s earlier and sees only rows in (-38 s - 60 s, +22 s].
+    # The oldest tick ends 38 s earlier: only the rows at 00:00:00 and 00:00:00.000001.
     assert first["tick"] == dt.datetime(2024, 1, 1, 0, 0, 22)
-    assert first["row_count"] == 4
+    assert first["row_count"] == 2
 
 
 def test_envelopes_and_report_format(spark):
