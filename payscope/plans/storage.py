@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payscope.functions.envelope import utc_date
 from payscope.operators.conform import conform_merchant
 from payscope.operators.dedup import append_unique
 from payscope.operators.forest import forest_predict
@@ -73,6 +74,62 @@ def quarantine(validated: DataFrame, path: str, label: str) -> None:
     write_quarantine(validated.where(~F.col("accepted")).select(*QUARANTINE_COLUMNS), path, label)
 
 
+LEDGER_COLUMNS = ("id", "timestamp", "user_id", "amount_raw", "merchant_id", "event_date")
+
+
+def admit_merchant_batch(validated: DataFrame, existing: list[DataFrame], store_path: str,
+                         ledger_path: str, label: str) -> int:
+    """Store one micro-batch so that the smallest record per key wins across batches.
+
+    The ledger keeps, per admitted key, the fields that order differing
+    records (``user_id``, the unrounded amount, ``merchant_id``), one folder
+    per batch.  A batch's best row per key is
+
+    * dropped when the key is in a pre-existing table, or the ledger already
+      holds a record that is not larger;
+    * appended when the key is new (and not already in the store from an
+      interrupted attempt of this same batch);
+    * upserted over the stored row when it is smaller than the ledger's.
+
+    Only the dates the batch touches are compared.  Returns the number of
+    rows appended or replaced; replaying a batch changes nothing.
+    """
+    spark = validated.sparkSession
+    rows = conform_merchant(validated.where(F.col("accepted")))
+    best = append_unique(rows, existing).withColumn("event_date", utc_date(F.col("timestamp")))
+    order = F.struct("user_id", "amount_raw", "merchant_id")
+    key = ["id", "timestamp"]
+    if store_exists(spark, ledger_path):
+        dates = best.select("event_date").distinct()
+        prior = (spark.read.parquet(ledger_path).where(F.col("batch") != label)
+                 .join(F.broadcast(dates), "event_date", "left_semi")
+                 .groupBy(*key).agg(F.min(F.struct("user_id", "amount_raw", "merchant_id"))
+                                    .alias("_prior")))
+        best = best.join(prior, key, "left")
+    else:
+        best = best.withColumn("_prior", F.lit(None).cast(
+            "struct<user_id:string,amount_raw:double,merchant_id:string>"))
+    decided = best.where(F.col("_prior").isNull() | (order < F.col("_prior"))).persist()
+    (decided.select(*LEDGER_COLUMNS).write.mode("overwrite")
+     .parquet(f"{ledger_path}/batch={label}"))
+    fresh = decided.where(F.col("_prior").isNull()).select(*MERCHANT_COLUMNS, "event_date")
+    if store_exists(spark, store_path):
+        stored = read_store(spark, store_path).join(
+            F.broadcast(fresh.select("event_date").distinct()), "event_date", "left_semi")
+        fresh = fresh.join(stored.select(*key), key, "left_anti")
+    fresh = fresh.persist()
+    appended = fresh.count()
+    if appended:
+        write_timeseries(fresh, store_path, mode="append", balance=False)
+    replaced = decided.where(F.col("_prior").isNotNull()).select(*MERCHANT_COLUMNS).persist()
+    changed = replaced.count()
+    if changed:
+        upsert_by_key(spark, store_path, replaced)
+    for df in (fresh, replaced, decided):
+        df.unpersist()
+    return appended + changed
+
+
 def threshold_backfill(spark: SparkSession, messages: DataFrame, existing: list[DataFrame],
                        store_path: str, quarantine_path: str) -> DataFrame:
     """Batch rebuild: score and admit every retained merchant record at once.

@@ -22,7 +22,7 @@ from payscope.operators.ids import assign_ids
 from payscope.operators.reports import anomaly_envelopes
 from payscope.operators.topk import ranked_newest
 from payscope.plans.messages import location_pipeline, merchant_pipeline
-from payscope.plans.storage import new_merchant_rows, quarantine
+from payscope.plans.storage import admit_merchant_batch, quarantine
 from payscope.schemas import LOCATION_COLUMNS
 from payscope.sources.store import read_store, store_exists, write_timeseries
 from payscope.streaming.sink import audited_sink, latest_batch_folder, read_audit
@@ -37,23 +37,21 @@ def _start(writer, checkpoint: str, trigger: dict | None):
 
 def stream_threshold_pipeline(messages: DataFrame, existing: list[DataFrame], store_path: str,
                               quarantine_path: str, audit_path: str, checkpoint: str,
-                              trigger: dict | None = None) -> StreamingQuery:
-    """Merchant topic -> decode, parse, score (amount > 1000), validate -> append.
-
-    Each batch quarantines rejected records and appends rows whose
-    (id, timestamp) is not yet in ``existing`` nor in the store itself, so a
-    replayed or resumed batch appends nothing twice.
+                              trigger: dict | None = None,
+                              ledger_path: str | None = None) -> StreamingQuery:
+    """Merchant topic -> decode, parse, score (amount > 1000), validate -> store.
+
+    Each batch quarantines rejected records and admits its best row per
+    (id, timestamp) through a key ledger (default: ``<store>_keys``), so
+    the stored rows equal a single batch run over the same records however
+    the stream is split, and a replayed or resumed batch changes nothing.
     """
     validated = merchant_pipeline(messages)
+    ledger = ledger_path or f"{store_path.rstrip('/')}_keys"
 
     def write(batch: DataFrame, batch_id: int) -> int:
         quarantine(batch, quarantine_path, f"stream-{batch_id}")
-        fresh = new_merchant_rows(batch, existing, store_path).persist()
-        written = fresh.count()
-        if written:
-            write_timeseries(fresh, store_path, mode="append", balance=False)
-        fresh.unpersist()
-        return written
+        return admit_merchant_batch(batch, existing, store_path, ledger, f"stream-{batch_id}")
 
     return audited_sink(validated, write, audit_path, checkpoint, trigger or AVAILABLE_NOW)
 

@@ -121,3 +121,30 @@ def test_audited_sink_skips_empty_and_raises(spark, scratch):
         q.awaitTermination()
     rows = {r["status"] for r in read_audit(spark, f"{scratch}/audit").collect()}
     assert "failed" in rows and calls
+
+
+def test_smallest_record_wins_across_batches(spark, scratch):
+    from tests.messages import message_frame, message_rows
+
+    def body(user, amount):
+        # Made-up payments sharing one key (id, timestamp) but differing in content.
+        return ('{"id":"x","user_id":"%s","amount":%s,"merchant_id":"M-1",'
+                '"timestamp":"2024-01-01T00:00:00+00:00"}' % (user, amount))
+
+    src = f"{scratch}/src"
+    files = [[body("U-2", 5.0), body("U-9", 1.0)], [body("U-1", 7.0)], [body("U-3", 1.0)],
+             [body("U-1", 6.5)]]
+    offset = 0
+    for bodies in files:
+        message_frame(spark, message_rows(bodies, MERCHANT_TOPIC, start_offset=offset)) \
+            .coalesce(1).write.mode("append").parquet(src)
+        offset += len(bodies)
+        stream = read_messages(spark, src, MERCHANT_TOPIC, streaming=True, options=ONE_FILE)
+        sp.stream_threshold_pipeline(stream, [], f"{scratch}/store", f"{scratch}/q",
+                                     f"{scratch}/audit", f"{scratch}/ckpt").awaitTermination()
+    stored = read_store(spark, f"{scratch}/store").collect()
+    assert len(stored) == 1
+    assert (stored[0]["user_id"], float(stored[0]["amount"])) == ("U-1", 6.5)
+    batch = threshold_backfill(spark, read_messages(spark, src, MERCHANT_TOPIC), [],
+                               f"{scratch}/bstore", f"{scratch}/bq").collect()
+    assert [(r["user_id"], float(r["amount"])) for r in batch] == [("U-1", 6.5)]
