@@ -180,19 +180,31 @@ def stream_window_metrics(scored: DataFrame, sink_path: str, checkpoint: str, se
                           trigger: dict | None = None) -> StreamingQuery:
     """Trailing-window throughput and mean latency, sliding by ``step``, with a watermark.
 
-    Spark windows are ``[start, end)`` while the metric counts
-    ``(end - seconds, end]``, so rows are windowed on ``timestamp - 1us``.
-    Rows later than the watermark are dropped here (and only here).
-    Append mode emits a window once the watermark passes its end.
+    Rows are first counted per ``step``-second bucket (a tumbling window),
+    and the sliding windows are then summed over those buckets in a second,
+    chained stateful aggregation, so each bucket -- not each row -- is
+    copied into ``seconds / step`` windows.  Spark windows are
+    ``[start, end)`` while the metric counts ``(end - seconds, end]``, so rows
+    are windowed on ``timestamp - 1us``.  Rows later than the watermark are
+    dropped here (and only here); append mode emits a window once the
+    watermark passes its end.
     """
+    if seconds % step:
+        raise ValueError("seconds must be a whole multiple of step")
     shifted = scored.where(F.col("timestamp").isNotNull()).withColumn(
         "_wts", F.col("timestamp") - F.expr("INTERVAL 1 MICROSECOND"))
-    windows = (shifted.withWatermark("_wts", watermark)
-               .groupBy(F.window("_wts", f"{seconds} seconds", f"{step} seconds"))
-               .agg(F.count(F.lit(1)).alias("row_count"), F.avg("latency_ms").alias("_lat")))
-    out = windows.select(F.col("window.end").alias("window_end"), "row_count",
+    buckets = (shifted.withWatermark("_wts", watermark)
+               .groupBy(F.window("_wts", f"{step} seconds").alias("_bucket"))
+               .agg(F.count(F.lit(1)).alias("_n"), F.sum("latency_ms").alias("_lat_sum"),
+                    F.count("latency_ms").alias("_lat_n"))
+               .select(F.window_time("_bucket").alias("_t"), "_n", "_lat_sum", "_lat_n"))
+    windows = (buckets.groupBy(F.window("_t", f"{seconds} seconds", f"{step} seconds"))
+               .agg(F.sum("_n").alias("row_count"), F.sum("_lat_sum").alias("_lat_sum"),
+                    F.sum("_lat_n").alias("_lat_n")))
+    out = windows.select(F.col("window.end").alias("window_end"),
+                         F.col("row_count").cast("long").alias("row_count"),
                          ratio_half_up(F.col("row_count"), seconds, 2).alias("throughput"),
-                         F.round("_lat", 3).alias("latency_ms"))
+                         F.round(F.col("_lat_sum") / F.col("_lat_n"), 3).alias("latency_ms"))
     w = out.writeStream.outputMode("append").format("parquet").option("path", sink_path)
     return _start(w, checkpoint, trigger)
 

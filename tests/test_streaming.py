@@ -148,3 +148,23 @@ def test_smallest_record_wins_across_batches(spark, scratch):
     batch = threshold_backfill(spark, read_messages(spark, src, MERCHANT_TOPIC), [],
                                f"{scratch}/bstore", f"{scratch}/bq").collect()
     assert [(r["user_id"], float(r["amount"])) for r in batch] == [("U-1", 6.5)]
+
+
+def test_window_metrics_stream_matches_batch(spark, tables_small, scratch):
+    from payscope.operators.monitor import sliding_window_metrics
+
+    df, stream = _scored_stream_source(spark, tables_small, scratch, [200])
+    sp.stream_window_metrics(stream, f"{scratch}/windows", f"{scratch}/c").awaitTermination()
+    got = {r["window_end"]: r for r in spark.read.parquet(f"{scratch}/windows").collect()}
+    want = {r["window_end"]: r for r in sliding_window_metrics(df, 60, 2).collect()}
+    latest = df.agg(F.max("timestamp")).first()[0]
+    import datetime as dt
+
+    closed = {k for k in want if k <= latest - dt.timedelta(minutes=2)}
+    assert set(got) <= set(want) and closed <= set(got)
+    for k, r in got.items():
+        w = want[k]
+        assert (r["row_count"], r["throughput"]) == (w["row_count"], w["throughput"])
+        assert (r["latency_ms"] is None) == (w["latency_ms"] is None)
+        if w["latency_ms"] is not None:
+            assert abs(r["latency_ms"] - w["latency_ms"]) <= 0.0011
