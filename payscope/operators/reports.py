@@ -77,6 +77,21 @@ def transaction_envelopes(scored: DataFrame) -> DataFrame:
     return scored.select("id", envelope("transaction", data).alias("envelope"))
 
 
+def event_envelope(df: DataFrame, kind: str) -> DataFrame:
+    """Rows as client events: ``anomaly`` carries the alert fields, ``transaction`` the row.
+
+    ``anomaly``: ``{id, user_id, amount, timestamp}`` of each row;
+    ``transaction``: every column of the row.  Output: ``id`` and ``envelope``
+    (plus ``timestamp`` for anomalies).
+    """
+    if kind == "anomaly":
+        return anomaly_envelopes(df)
+    if kind == "transaction":
+        data = F.struct(*[F.col(c) for c in df.columns])
+        return df.select("id", envelope("transaction", data).alias("envelope"))
+    raise ValueError("kind must be 'anomaly' or 'transaction'")
+
+
 def anomaly_report(ranked: DataFrame, zone: str = "UTC", amount_digits: int = 2,
                    score_digits: int = 4) -> DataFrame:
     """Ranked anomaly rows formatted for a dashboard table.

@@ -63,14 +63,26 @@ def user_history(df: DataFrame, limit: int = 10, user_id: str | None = None) ->
     return ranked.where(F.col("rank") <= limit).select("rank", *df.columns)
 
 
-def amount_pulse(df: DataFrame, points: int = 110, floor: float = 550.0) -> DataFrame:
-    """The newest ``points`` amounts, oldest first, scaled by ``max(largest, floor)``."""
+def amount_pulse(df: DataFrame, points: int = 110, floor: float = 550.0,
+                 by: str | None = None) -> DataFrame:
+    """The newest ``points`` amounts, oldest first, scaled by ``max(largest, floor)``.
+
+    With ``by`` (e.g. ``"user_id"``) the pulse is computed per group: each
+    group's newest ``points`` rows (a per-key top-k, limited map-side), with
+    positions and scale per group.
+    """
     _check_limit(points)
-    top = df.orderBy(*newest_first()).limit(points)
     amount = F.col("amount").cast("double")
-    oldest_first = Window.orderBy(F.col("timestamp").asc_nulls_first(), F.col("id").asc_nulls_first())
-    everything = Window.partitionBy()
-    scale = F.greatest(F.max(amount).over(everything), F.lit(floor))
-    return top.select(F.row_number().over(oldest_first).cast("int").alias("position"),
+    if by is None:
+        top = df.orderBy(*newest_first()).limit(points)
+        groups: list[str] = []
+    else:
+        newest = Window.partitionBy(by).orderBy(*newest_first())
+        top = df.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= points)
+        groups = [by]
+    oldest_first = Window.partitionBy(*groups).orderBy(F.col("timestamp").asc_nulls_first(),
+                                                        F.col("id").asc_nulls_first())
+    scale = F.greatest(F.max(amount).over(Window.partitionBy(*groups)), F.lit(floor))
+    return top.select(*groups, F.row_number().over(oldest_first).cast("int").alias("position"),
                       "id", "timestamp", amount.alias("amount"),
                       (amount / scale).alias("relative"), "is_anomaly")

@@ -1,7 +1,7 @@
 """Monitoring jobs over the scored merchant and location tables.
 
-The trailing-window jobs take the table's latest event time as the
-reference instant, the way a live dashboard reads "now" off the data.
+The trailing-window jobs take the table's latest event time as "now",
+the way a live dashboard reads the current moment off the data.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payscope.functions.envelope import utc_date
 from payscope.operators.conform import conform_merchant
-from payscope.operators.dedup import append_unique
+from payscope.operators.dedup import append_unique, one_per_key
 from payscope.operators.forest import forest_predict
 from payscope.plans.forest_jobs import saved_model
 from payscope.plans.messages import merchant_pipeline, messages_of
@@ -77,6 +77,15 @@ def quarantine(validated: DataFrame, path: str, label: str) -> None:
 LEDGER_COLUMNS = ("id", "timestamp", "user_id", "amount_raw", "merchant_id", "event_date")
 
 
+BROADCAST_BATCH_ROWS = 200_000
+
+
+def _keys_on_dates(table: DataFrame, dates: list, key: list[str]) -> DataFrame:
+    """Keys of ``table`` on the given UTC dates (a partition filter when date-partitioned)."""
+    day = F.col("event_date") if "event_date" in table.columns else utc_date(F.col("timestamp"))
+    return table.where(day.isin(dates))
+
+
 def admit_merchant_batch(validated: DataFrame, existing: list[DataFrame], store_path: str,
                          ledger_path: str, label: str) -> int:
     """Store one micro-batch so that the smallest record per key wins across batches.
@@ -91,43 +100,63 @@ def admit_merchant_batch(validated: DataFrame, existing: list[DataFrame], store_
       interrupted attempt of this same batch);
     * upserted over the stored row when it is smaller than the ledger's.
 
-    Only the dates the batch touches are compared.  Returns the number of
-    rows appended or replaced; replaying a batch changes nothing.
+    The batch's UTC dates (a handful) are read once, with the batch size,
+    and become literal partition filters on the store and the ledger.  When
+    the batch holds at most ``BROADCAST_BATCH_ROWS`` rows its keys are
+    broadcast and the stored tables are probed map-side, so no stored row
+    is shuffled; a larger batch falls back to shuffle joins.  Returns the
+    number of rows appended or replaced; replaying a batch changes nothing.
     """
     spark = validated.sparkSession
-    rows = conform_merchant(validated.where(F.col("accepted")))
-    best = append_unique(rows, existing).withColumn("event_date", utc_date(F.col("timestamp")))
-    order = F.struct("user_id", "amount_raw", "merchant_id")
+    rows = conform_merchant(validated.where(F.col("accepted"))).withColumn(
+        "event_date", utc_date(F.col("timestamp")))
+    per_date = rows.groupBy("event_date").agg(F.count(F.lit(1)).alias("n")).collect()
+    if not per_date:
+        return 0
+    dates = [r["event_date"] for r in per_date]
     key = ["id", "timestamp"]
+    best = one_per_key(rows, key, ("user_id", "amount_raw", "merchant_id")).persist()
+    batch_keys = best.select(*key)
+    if sum(r["n"] for r in per_date) <= BROADCAST_BATCH_ROWS:
+        batch_keys = F.broadcast(batch_keys)
+
+    def touching(table: DataFrame) -> DataFrame:
+        """Rows of a stored table whose key is in this batch."""
+        return _keys_on_dates(table, dates, key).join(batch_keys, key, "left_semi")
+
+    for table in existing:
+        best = best.join(touching(table).select(*key), key, "left_anti")
+    struct_type = "struct<user_id:string,amount_raw:double,merchant_id:string>"
     if store_exists(spark, ledger_path):
-        dates = best.select("event_date").distinct()
-        prior = (spark.read.parquet(ledger_path).where(F.col("batch") != label)
-                 .join(F.broadcast(dates), "event_date", "left_semi")
-                 .groupBy(*key).agg(F.min(F.struct("user_id", "amount_raw", "merchant_id"))
-                                    .alias("_prior")))
+        ledger = spark.read.parquet(ledger_path).where(F.col("batch") != label)
+        prior = touching(ledger).groupBy(*key).agg(
+            F.min(F.struct("user_id", "amount_raw", "merchant_id")).alias("_prior"))
         best = best.join(prior, key, "left")
     else:
-        best = best.withColumn("_prior", F.lit(None).cast(
-            "struct<user_id:string,amount_raw:double,merchant_id:string>"))
-    decided = best.where(F.col("_prior").isNull() | (order < F.col("_prior"))).persist()
+        best = best.withColumn("_prior", F.lit(None).cast(struct_type))
+    if store_exists(spark, store_path):
+        stored = touching(read_store(spark, store_path)).select(*key).withColumn(
+            "_stored", F.lit(True))
+        best = best.join(stored, key, "left")
+    else:
+        best = best.withColumn("_stored", F.lit(None).cast("boolean"))
+    order = F.struct("user_id", "amount_raw", "merchant_id")
+    kind = (F.when(F.col("_prior").isNotNull(), F.lit("replace"))
+            .when(F.col("_stored").isNull(), F.lit("new")).otherwise(F.lit("replayed")))
+    decided = (best.where(F.col("_prior").isNull() | (order < F.col("_prior")))
+               .withColumn("_kind", kind).persist())
     (decided.select(*LEDGER_COLUMNS).write.mode("overwrite")
      .parquet(f"{ledger_path}/batch={label}"))
-    fresh = decided.where(F.col("_prior").isNull()).select(*MERCHANT_COLUMNS, "event_date")
-    if store_exists(spark, store_path):
-        stored = read_store(spark, store_path).join(
-            F.broadcast(fresh.select("event_date").distinct()), "event_date", "left_semi")
-        fresh = fresh.join(stored.select(*key), key, "left_anti")
-    fresh = fresh.persist()
-    appended = fresh.count()
-    if appended:
-        write_timeseries(fresh, store_path, mode="append", balance=False)
-    replaced = decided.where(F.col("_prior").isNotNull()).select(*MERCHANT_COLUMNS).persist()
-    changed = replaced.count()
-    if changed:
-        upsert_by_key(spark, store_path, replaced)
-    for df in (fresh, replaced, decided):
-        df.unpersist()
-    return appended + changed
+    counts = {r["_kind"]: r["n"] for r in decided.groupBy("_kind").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    if counts.get("new"):
+        write_timeseries(decided.where(F.col("_kind") == "new").select(*MERCHANT_COLUMNS, "event_date"),
+                         store_path, mode="append", balance=False)
+    if counts.get("replace"):
+        upsert_by_key(spark, store_path,
+                      decided.where(F.col("_kind") == "replace").select(*MERCHANT_COLUMNS))
+    decided.unpersist()
+    return int(counts.get("new", 0) + counts.get("replace", 0))
 
 
 def threshold_backfill(spark: SparkSession, messages: DataFrame, existing: list[DataFrame],

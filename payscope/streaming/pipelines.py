@@ -19,7 +19,7 @@ from payscope.operators import forest as fo
 from payscope.operators import sequence as sq
 from payscope.operators.conform import conform_location
 from payscope.operators.ids import assign_ids
-from payscope.operators.reports import anomaly_envelopes
+from payscope.operators.reports import event_envelope
 from payscope.operators.topk import ranked_newest
 from payscope.plans.messages import location_pipeline, merchant_pipeline
 from payscope.plans.storage import admit_merchant_batch, quarantine
@@ -133,14 +133,16 @@ def latest_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame | None
 
 
 def stream_alerts(scored: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None,
-                  format: str = "parquet", options: dict[str, str] | None = None) -> StreamingQuery:
-    """One anomaly envelope per flagged row, appended once to a file (or Kafka) sink.
+                  format: str = "parquet", options: dict[str, str] | None = None,
+                  kind: str = "anomaly") -> StreamingQuery:
+    """One envelope per flagged row (``kind="anomaly"``) or per row (``"transaction"``).
 
-    The file sink commits each batch with the checkpoint, so every alert is
-    written exactly once across restarts; a Kafka sink is at-least-once.
+    Envelopes are appended once to a file (or Kafka) sink: the file sink
+    commits each batch with the checkpoint, so every alert is written
+    exactly once across restarts; a Kafka sink is at-least-once.
     """
-    flagged = scored.where(F.col("is_anomaly") == F.lit(True))
-    alerts = anomaly_envelopes(flagged)
+    rows = scored.where(F.col("is_anomaly") == F.lit(True)) if kind == "anomaly" else scored
+    alerts = event_envelope(rows, kind)
     if format == "kafka":
         alerts = alerts.select(F.col("id").cast("binary").alias("key"),
                                F.col("envelope").alias("value"))

@@ -92,3 +92,17 @@ def test_counts_handle_null_flags(spark):
     assert (stats["total_count"], stats["anomaly_count"]) == (3, 1)
     empty = monitor.anomaly_rate(df.limit(0)).first()
     assert (empty["total_count"], empty["anomaly_count"], empty["anomaly_rate_pct"]) == (0, 0, 0.0)
+
+
+def test_pulse_per_group_and_generic_envelope(spark):
+    stored = _stored(spark)
+    whole = topk.amount_pulse(stored, 3, 550.0).collect()
+    assert [r["position"] for r in whole] == [1, 2, 3]
+    assert [r["id"] for r in whole] == ["a", "e", "f"]
+    per_user = topk.amount_pulse(stored, 1, 550.0, by="user_id").collect()
+    assert len(per_user) == stored.select("user_id").distinct().count()
+    assert all(r["position"] == 1 for r in per_user)
+    kinds = reports.event_envelope(stored, "transaction").collect()
+    assert len(kinds) == 7 and all(json.loads(r["envelope"])["type"] == "transaction" for r in kinds)
+    with pytest.raises(ValueError):
+        reports.event_envelope(stored, "other")
