@@ -168,3 +168,43 @@ def test_window_metrics_stream_matches_batch(spark, tables_small, scratch):
         assert (r["latency_ms"] is None) == (w["latency_ms"] is None)
         if w["latency_ms"] is not None:
             assert abs(r["latency_ms"] - w["latency_ms"]) <= 0.0011
+
+
+def test_forest_stream_resumes_without_loss_or_repeats(spark, tables_small, scratch):
+    from payscope.operators.forest import forest_predict
+    from payscope.plans.forest_jobs import saved_model
+    from payscope.plans.messages import location_pipeline
+    from payscope.schemas import LOCATION_TOPIC
+
+    raw = spark.read.parquet(f"{tables_small}/payment_messages.parquet").where(
+        F.col("topic") == LOCATION_TOPIC)
+    src = f"{scratch}/src"
+    _split(raw.where(F.col("offset") < 120), src, "offset", [50])
+    model = saved_model(spark, tables_small)
+    first_id = spark.read.parquet(f"{tables_small}/scored_location.parquet").agg(F.max("id")).first()[0] + 1
+
+    def run():
+        stream = read_messages(spark, src, LOCATION_TOPIC, streaming=True, options=ONE_FILE)
+        sp.stream_forest_pipeline(stream, model, first_id, f"{scratch}/store", f"{scratch}/q",
+                                  f"{scratch}/ledger", f"{scratch}/audit",
+                                  f"{scratch}/ckpt").awaitTermination()
+
+    run()
+    raw.where(F.col("offset") >= 120).coalesce(1).write.mode("append").parquet(src)
+    run()
+    run()
+    stored = read_store(spark, f"{scratch}/store").collect()
+    accepted = (location_pipeline(raw).where("accepted")
+                .select("partition", "offset", "amount").distinct())
+    assert len(stored) == accepted.select("partition", "offset").distinct().count()
+    ids = [r["id"] for r in stored]
+    assert len(set(ids)) == len(ids) and min(ids) >= first_id
+    assert sorted(ids) == list(range(first_id, first_id + len(ids)))
+    want = {r["amount"]: r["anomaly_score"] for r in forest_predict(
+        accepted.select("amount").where(F.col("amount").isNotNull() & ~F.isnan("amount")), model)
+        .collect()}
+    for r in stored:
+        if r["amount"] is None or r["amount"] != r["amount"]:
+            assert r["anomaly_score"] is None and r["is_anomaly"] is False
+        else:
+            assert r["anomaly_score"] == pytest.approx(want[r["amount"]], abs=1e-12)
