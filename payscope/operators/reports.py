@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from payscope.functions.envelope import envelope, time_of_day, utc_date
 from payscope.functions.instants import MICROS
 from payscope.functions.numeric import fixed_decimals
-from payscope.operators.stats import kth_smallest
+from payscope.operators.stats import bucketed, kth_from_buckets
 from payscope.schemas import LOCATION_COLUMNS, OUTLIER_LOCATION
 
 
@@ -53,15 +53,23 @@ def event_lag_profile(timed: DataFrame, late_seconds: int = 120) -> DataFrame:
             .select("topic", utc_date(F.col("broker_time")).alias("broker_date"),
                     (F.unix_micros("broker_time") - F.unix_micros("event_time")).alias("lag_us")))
     keys = ["topic", "broker_date"]
-    summary = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("lag_us") > F.lit(late_seconds * MICROS)).alias("late_records"),
-        F.count_if(F.col("lag_us") < 0).alias("ahead_records"),
-        (F.max("lag_us") / F.lit(float(MICROS))).alias("max_lag_seconds"))
-    median = kth_smallest(rows, keys, "lag_us", F.ceil(F.col("_size") / F.lit(2)),
-                          bucket_width=MICROS, out="_median")
+    # One pass builds the per-second histogram that carries every figure; the
+    # exact median then reads only the rows of one second per group.
+    vals = bucketed(rows, keys, "lag_us", MICROS)
+    late = F.col("_v") > F.lit(late_seconds * MICROS)
+    per_bucket = vals.groupBy(*keys, "_b").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(late).alias("_late"),
+        F.count_if(F.col("_v") < 0).alias("_ahead"), F.max("_v").alias("_max"))
+    summary = per_bucket.groupBy(*keys).agg(
+        F.sum("_n").alias("records"), F.sum("_late").alias("late_records"),
+        F.sum("_ahead").alias("ahead_records"),
+        (F.max("_max") / F.lit(float(MICROS))).alias("max_lag_seconds"))
+    median = kth_from_buckets(vals, per_bucket, keys, F.ceil(F.col("_size") / F.lit(2)),
+                              out="_median")
     return summary.join(median, keys, "left").select(
-        *keys, "records", "late_records", "ahead_records", "max_lag_seconds",
+        *keys, F.col("records").cast("long").alias("records"),
+        F.col("late_records").cast("long").alias("late_records"),
+        F.col("ahead_records").cast("long").alias("ahead_records"), "max_lag_seconds",
         (F.col("_median") / F.lit(float(MICROS))).alias("median_lag_seconds"))
 
 
