@@ -208,3 +208,25 @@ def test_forest_stream_resumes_without_loss_or_repeats(spark, tables_small, scra
             assert r["anomaly_score"] is None and r["is_anomaly"] is False
         else:
             assert r["anomaly_score"] == pytest.approx(want[r["amount"]], abs=1e-12)
+
+
+def test_stream_sequence_scores_match_batch(spark, tables_small, scratch):
+    from payscope.operators import sequence as sq
+
+    df = spark.read.parquet(f"{tables_small}/scored_merchant.parquet")
+    cut = df.select(F.expr("percentile_approx(unix_micros(timestamp), 0.5)")).first()[0]
+    src = f"{scratch}/src"
+    df.where(F.unix_micros("timestamp") < cut).coalesce(1).write.parquet(src)
+    df.where(F.unix_micros("timestamp") >= cut).coalesce(1).write.mode("append").parquet(src)
+    weights = sq.load_weights(spark.read.parquet(f"{tables_small}/sequence_weights.parquet"), 1)
+    stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", "1").parquet(src)
+    sp.stream_sequence_scoring(stream, weights, f"{scratch}/out", f"{scratch}/c").awaitTermination()
+    got = {(r["id"], r["timestamp"]): r["predicted"] for r in
+           spark.read.schema(sp.SEQUENCE_OUTPUT).parquet(f"{scratch}/out").collect()}
+    want = {(r["id"], r["timestamp"]): r["predicted"] for r in
+            sq.sequence_predict(sq.amount_history(df), weights).collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert (got[k] is None) == (v is None)
+        if v is not None:
+            assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-9)
