@@ -44,3 +44,16 @@ def test_rescore_upsert_is_whole_and_idempotent(spark, tables_small, scratch):
     assert keys == {(r["id"], r["timestamp"]) for r in table.collect()}
     flags = {(r[0], r[4]): (r[5], r[6]) for r in once}
     assert all(flag == (score < 0) for score, flag in flags.values() if score is not None)
+
+
+def test_published_messages_round_trip(spark, tables_odd):
+    from payscope.plans.storage import publish_scored_messages
+    from payscope.schemas import MERCHANT_TABLE_SCHEMA
+
+    table = spark.read.parquet(f"{tables_odd}/scored_merchant.parquet")
+    published = publish_scored_messages(spark, tables_odd)
+    decoded = published.select(
+        F.col("key").cast("string").alias("key"),
+        F.from_json(F.col("value").cast("string"), MERCHANT_TABLE_SCHEMA).alias("row"))
+    assert decoded.where(F.col("key") != F.col("row.user_id")).count() == 0
+    assert _rows(decoded.select("row.*")) == _rows(table)
