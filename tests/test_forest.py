@@ -139,3 +139,20 @@ def test_model_store_round_trip_and_validation(spark, tables_mid, scratch):
     save_forest(spark, broken, scratch)
     with pytest.raises(ValueError):
         load_forest(spark, scratch, 2)
+
+
+def test_approximate_offset_within_rank_bracket(spark, tables_mid):
+    model = forest_jobs.saved_model(spark, tables_mid)
+    rows = spark.read.parquet(f"{tables_mid}/scored_location.parquet").select("amount")
+    approx, n = fo.forest_offset_approx(rows, model, 0.01)
+    exact, n_exact = fo.forest_calibrate(rows, model, 0.01)
+    assert n == n_exact
+    steps = fo.scoring_steps(model)
+    raws = sorted(round(r["raw"], 12) for r in fo.raw_score(
+        rows.where(F.col("amount").isNotNull() & ~F.isnan("amount")), steps, "amount", "raw")
+        .collect())
+    below = sum(v < approx for v in raws)
+    at_or_below = sum(v <= approx for v in raws)
+    pos = 0.01 * (n - 1)
+    assert below - 0.001 * n <= pos + 1 and at_or_below + 0.001 * n >= pos
+    assert raws[0] <= approx <= raws[-1] and raws[0] <= exact <= raws[-1]
