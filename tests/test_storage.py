@@ -57,3 +57,18 @@ def test_published_messages_round_trip(spark, tables_odd):
         F.from_json(F.col("value").cast("string"), MERCHANT_TABLE_SCHEMA).alias("row"))
     assert decoded.where(F.col("key") != F.col("row.user_id")).count() == 0
     assert _rows(decoded.select("row.*")) == _rows(table)
+
+
+def test_trailing_window_prunes_dates(spark, tables_small, scratch):
+    from payscope.functions.instants import latest_micros
+    from payscope.operators.scoring import trailing_window
+
+    table = spark.read.parquet(f"{tables_small}/scored_merchant.parquet")
+    write_timeseries(table, scratch)
+    store = read_store(spark, scratch)
+    as_of = latest_micros(table)
+    pruned = trailing_window(store, as_of, 3600, date_col="event_date")
+    plain = trailing_window(table, as_of, 3600)
+    assert _rows(pruned) == _rows(plain)
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
