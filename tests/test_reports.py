@@ -49,3 +49,19 @@ def test_quarantine_summary_counts(spark, tables_odd):
     for (topic, code), n in want.items():
         assert got[(topic, code)]["records"] == n
         assert got[(topic, code)]["topic_records"] == totals[topic]
+
+
+def test_assign_location_ids_matches_broker_order(spark, tables_odd):
+    from payscope.plans.messages import assign_location_ids, decode_location_messages
+
+    got = {(r["partition"], r["offset"]): r["id"] for r in
+           assign_location_ids(spark, tables_odd).collect()}
+    raw = spark.read.parquet(f"{tables_odd}/payment_messages.parquet").where(
+        f"topic = '{LOCATION_TOPIC}'").select("partition", "offset", "timestamp").toPandas()
+    ok = decode_location_messages(spark, tables_odd).where("not malformed") \
+        .select("partition", "offset").distinct().toPandas()
+    rows = raw.drop_duplicates(["partition", "offset"]).merge(ok, on=["partition", "offset"])
+    rows = rows.sort_values(["timestamp", "partition", "offset"])
+    start = spark.read.parquet(f"{tables_odd}/scored_location.parquet").agg({"id": "max"}).first()[0] + 1
+    want = {(p, o): start + i for i, (p, o) in enumerate(zip(rows["partition"], rows["offset"]))}
+    assert got == want
