@@ -126,3 +126,23 @@ def test_rounding_helpers(spark):
     assert [r["pct"] for r in got] == [3.13, 0.0, 66.67, 62.5]
     assert [r["c"] for r in got] == [Decimal("1000.00"), Decimal("12.35"), Decimal("-0.13"),
                                      Decimal("2.68")]
+
+
+def test_location_validation_rules(spark):
+    from payscope.plans.messages import location_pipeline
+
+    # Invented location bodies: over-long ids and cities, nulls, NaN, refunds, bad times.
+    bodies = [
+        '{"user_id":"cust_1","amount":10.0,"location":"Oslo","timestamp":"2026-03-01T00:00:00"}',
+        '{"user_id":"%s","amount":10.0,"location":"Oslo"}' % ("u" * 51),
+        '{"user_id":"%s","amount":10.0,"location":"%s"}' % (" " * 50, "Z" * 101),
+        '{"user_id":null,"amount":NaN,"location":null,"timestamp":"not a time"}',
+        '{"amount":-5.0,"location":"  lima ","timestamp":"2026-02-30T00:00:00"}',
+        '[1,2]',
+    ]
+    rows = location_pipeline(message_frame(spark, message_rows(bodies, LOCATION_TOPIC, key=None))) \
+        .orderBy("offset").collect()
+    assert [r["violations"] for r in rows] == [
+        [], ["user_id_too_long"], ["location_too_long"], [], [], ["malformed"]]
+    assert [r["accepted"] for r in rows] == [True, False, False, True, True, False]
+    assert rows[3]["event_time"] is None and rows[4]["event_time"] is None
