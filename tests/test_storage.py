@@ -72,3 +72,20 @@ def test_trailing_window_prunes_dates(spark, tables_small, scratch):
     assert _rows(pruned) == _rows(plain)
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
+
+
+def test_partial_upsert_replaces_inserts_and_keeps(spark, tables_small, scratch):
+    from payscope.sources.store import upsert_by_key
+
+    table = spark.read.parquet(f"{tables_small}/scored_merchant.parquet")
+    write_timeseries(table, scratch)
+    changed = table.orderBy("id").limit(3).withColumn("anomaly_score", F.lit(0.25))
+    extra = table.orderBy("id").limit(1).withColumn("id", F.lit("made-up-new-id"))
+    upsert_by_key(spark, scratch, changed.unionByName(extra))
+    after = {(r["id"], r["timestamp"]): r for r in read_store(spark, scratch).collect()}
+    assert len(after) == table.count() + 1
+    for r in changed.collect():
+        assert after[(r["id"], r["timestamp"])]["anomaly_score"] == 0.25
+    untouched = table.join(changed.select("id", "timestamp"), ["id", "timestamp"], "left_anti")
+    assert all(after[(r["id"], r["timestamp"])]["anomaly_score"] == r["anomaly_score"]
+               for r in untouched.collect())
