@@ -31,13 +31,13 @@ EDIT_RATE = 0.07
 BLOCK_BYTES = 1 << 24
 BAND = int(PIECE * EDIT_RATE) + 1
 
-_FOLD = np.array([c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256)], np.uint8)
+_FOLD = np.array([c if c > 127 or chr(c).isalnum() else 32 for c in range(256)], np.uint8)
 _HASH = np.uint64(0x9E3779B97F4A7C15)
 
 
 def folded(text: str | None) -> np.ndarray:
     """UTF-8 bytes in lower case, with single blanks for everything between words."""
-    data = _FOLD[np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)]
+    data = _FOLD[np.frombuffer((text or "").lower().encode("utf-8", "surrogatepass"), np.uint8)]
     blank = data == 32
     keep = ~blank
     keep[1:] |= ~blank[:-1]

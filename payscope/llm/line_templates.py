@@ -60,7 +60,8 @@ def line_keys(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def drop_recurring_lines(docs: DataFrame, recurs: int = RECURS) -> DataFrame:
-    """``docs`` with recurring lines taken out of ``text``, and ``dropped_lines``, their number."""
+    """Per document: ``row`` (its columns as they were), ``text`` without recurring lines, ``dropped_lines``."""
+
     @F.pandas_udf("array<struct<line: int, key: long, near: long>>")
     def template_entries(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"line": x, "key": y, "near": z} for x, y, z in zip(*(a.tolist() for a in line_keys(t)))]
@@ -74,16 +75,15 @@ def drop_recurring_lines(docs: DataFrame, recurs: int = RECURS) -> DataFrame:
                  .where(F.col("n") >= recurs).select("key"))
     drops = (flat.join(recurring, "key", "left_semi").groupBy("text_a", "text_b")
              .agg(F.collect_set("line").alias("lines")))
-    d, r = docs.alias("d"), drops.alias("r")
-    joined = d.join(r, (text_key("d.text")["a"] == F.col("r.text_a")) & (text_key("d.text")["b"] == F.col("r.text_b")),
-                    "left")
-    kept = F.array_join(F.filter(F.split("d.text", "\n", -1), lambda line, i: ~F.array_contains("r.lines", i)), "\n")
-    text = F.when(F.col("r.lines").isNull(), F.col("d.text")).otherwise(kept)
-    return joined.select(*[text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns],
-                         F.coalesce(F.size("r.lines"), F.lit(0)).alias("dropped_lines"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    key = text_key("row.text")
+    joined = rows.join(drops, (key["a"] == F.col("text_a")) & (key["b"] == F.col("text_b")), "left")
+    kept = F.array_join(F.filter(F.split("row.text", "\n", -1), lambda line, i: ~F.array_contains("lines", i)), "\n")
+    return joined.select("row", F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(kept).alias("text"),
+                         F.coalesce(F.size("lines"), F.lit(0)).alias("dropped_lines"))
 
 
 def documents_without_templates(spark: SparkSession, tables: str) -> DataFrame:
     """Every document of ``documents`` without its recurring lines."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
-    return drop_recurring_lines(docs.select("doc_id", "text"))
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    return drop_recurring_lines(docs).select("row.doc_id", "text", "dropped_lines")

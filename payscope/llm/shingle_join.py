@@ -164,9 +164,11 @@ def one_per_group(docs: DataFrame, words: int = 5, rule: Similarity = Similarity
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_a", "text_b"))
     kept = (near_groups(docs, words, rule).where("part is not null").groupBy("part").agg(first.alias("k"))
             .select(F.col("k.doc_id").alias("keep_id"), F.col("k.text_a").alias("keep_a"), F.col("k.text_b").alias("keep_b")))
-    key = text_key("text")
-    on = (key["a"] == F.col("keep_a")) & (key["b"] == F.col("keep_b")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    key = text_key("row.text")
+    on = ((key["a"] == F.col("keep_a")) & (key["b"] == F.col("keep_b"))
+          & F.col("row.doc_id").eqNullSafe(F.col("keep_id")))
     # Rows repeated as a whole match the same example; one of them stays.
-    chosen = docs.join(kept, on).dropDuplicates(["keep_a", "keep_b", "keep_id"]).select(docs["*"])
-    wordless = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    return chosen.union(docs.where(wordless))
+    chosen = rows.join(kept, on).dropDuplicates(["keep_a", "keep_b", "keep_id"])
+    wordless = ~F.coalesce(F.col("row.text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    return chosen.select("row.*").union(rows.where(wordless).select("row.*"))
