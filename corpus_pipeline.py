@@ -27,9 +27,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def drop_template_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Take recurring lines out of the texts; documents with nothing else in them go."""
     cleaned = drop_recurring_lines(docs).where((F.col("dropped_lines") == 0) | F.col("text").rlike(r"[^\s]"))
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*[F.col(f"`{c}`") for c in docs.columns])
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cleaned.select(*[(changed[c] if c in changed else F.col("row")[c]).cast(docs.schema[c].dataType).alias(c)
+                            for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
