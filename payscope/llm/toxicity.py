@@ -122,7 +122,7 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, epochs: int = 20, rate: fl
             gap[model.present(twin, slot)] -= 1
             if gap.any():
                 gaps.append(gap)
-    gaps = np.array(gaps, np.float32).reshape(-1, x.shape[1])
+    gaps = np.array(gaps, np.float32).reshape(len(gaps), x.shape[1])
     w, b = np.zeros(x.shape[1]), 0.0
     w_sum, b_sum = np.full(x.shape[1], 1e-2), 1e-2
     rng = np.random.default_rng(seed)

@@ -26,8 +26,8 @@ BLOCK, ALLOW = "block", "allow"
 #: (verdict, host, path): a host with all its subdomains, and how the path starts.
 HOST_RULES = ((BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/"))
 #: Pages without running text, blocked where no host rule applies.
-JUNK_PATTERNS = ("*/wp-admin/*", "*/cgi-bin/*", "*/login*", "*/cart/*", "*/checkout/*", "*.exe", "*.zip",
-                 ".ads.*", "*.doubleclick.*/*", "*.tracker.*/*")
+JUNK_PATTERNS = ("*/wp-admin/*", "*/cgi-bin/*", "*/login*", "*/cart/*", "*/checkout/*", "*/*.exe",
+                 "*/*.zip", "*.ads.*/*", "*.tracker.*/*")
 
 
 class WildcardAutomaton:
