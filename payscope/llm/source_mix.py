@@ -81,7 +81,7 @@ def fit_counts(sizes: np.ndarray, counts: np.ndarray, budget: int, window: int =
             take[i] += more
             open_words -= more * int(sizes[i])
     left = counts - take
-    limit = open_words + int(sizes[(left > 0) & (sizes > 0)].min(initial=0))
+    limit = open_words + int(sizes[left > 0].max(initial=0))
     reached = np.full(limit + 1, -1, np.int32)
     reached[0] = len(sizes)
     parts = []
