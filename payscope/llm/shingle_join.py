@@ -28,6 +28,8 @@ from payscope.llm.linking import Similarity, cell_counts, linked_groups
 from payscope.llm.staging import staged, text_key
 from payscope.llm.wordhash import U64, mix, shingle_set
 
+#: Hash slots that tell which texts a verification needs; bounds what is broadcast.
+SLOTS = 1 << 20
 #: Shingles in at least this share of all documents count as frequent.
 FREQUENT = 1 / 2000
 
@@ -135,7 +137,9 @@ def near_groups(docs: DataFrame, words: int = 5, rule: Similarity = Similarity(4
                                     "grams": [shingle_set(t, words).tobytes() for t in batch["text"]]})
 
         n = nodes.join(wanted, "nid", "left_semi").select("nid", "example_id", "text_a", "text_b").alias("n")
-        d = source.alias("d")
+        # At most SLOTS rows; texts outside the slots of the wanted ones are not shuffled.
+        slots = n.select(F.pmod("text_a", F.lit(SLOTS)).alias("slot")).distinct()
+        d = source.join(F.broadcast(slots), F.pmod("text_a", F.lit(SLOTS)) == F.col("slot"), "left_semi").alias("d")
         on = [F.col(f"d.{c}") == F.col(f"n.{c}") for c in ("text_a", "text_b")]
         return (d.join(n, [*on, F.col("doc_id").eqNullSafe(F.col("example_id"))]).select("nid", "text")
                 .mapInPandas(build, "nid long, grams binary").dropDuplicates(["nid"]))
