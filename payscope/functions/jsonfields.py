@@ -9,6 +9,9 @@ Bodies are parsed twice by Spark's JSON reader, both JVM-side:
 * once with ``amount`` as a double, which widens integers and reads the bare
   tokens ``NaN`` and ``Infinity``; a quoted number yields null.
 
+A body must be one object and nothing else, which the reader itself does not
+check, so text after the object is looked for besides.
+
 Combining both tells a bare ``NaN`` (kept) from a quoted ``"NaN"`` (null).
 """
 
@@ -33,20 +36,34 @@ def _text_schema(members: tuple[str, ...]) -> T.StructType:
     return T.StructType(fields)
 
 
+def is_single_object(text: Column) -> Column:
+    """Whether nothing follows the JSON object that ``text`` begins with.
+
+    Without its strings a flat object has one pair of braces.  Nested ones
+    are read as the only element of an array that another member follows.
+    """
+    bare = F.regexp_replace(text, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
+    framed = F.from_json(F.concat(F.lit('{"o":['), text, F.lit('],"end":1}')), "o array<map<string,string>>, end int",
+                         {"allowSingleQuotes": "false"})
+    alone = (F.size(framed["o"]) == 1) & (framed["end"] == 1)
+    return F.when(bare.rlike(r"^\s*\{[^{}]*\}\s*\z"), True).otherwise(F.coalesce(alone, F.lit(False)))
+
+
 def parsed_bodies(text: Column, members: tuple[str, ...], numeric: tuple[str, ...] = ("amount",)
                   ) -> Column:
-    """Generator column parsing each body once: struct ``_text`` and ``_num``.
+    """Generator column parsing each body once: ``_text``, ``_num`` and ``_single``.
 
     Used with ``select(..., parsed_bodies(...))``: the single-row ``inline``
     makes Spark plan the parse as a ``Generate``.  Filters on decoded fields
     (such as "accepted records only") then stay above the parse instead of
     being pushed below it with the parse copied into every predicate.
     """
-    opts = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+    opts = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
     as_text = F.from_json(text, _text_schema(members), opts)
     num_schema = T.StructType([T.StructField(m, T.DoubleType()) for m in numeric])
     as_num = F.from_json(text, num_schema, opts)
-    return F.inline(F.array(F.struct(as_text.alias("_text"), as_num.alias("_num"))))
+    return F.inline(F.array(F.struct(as_text.alias("_text"), as_num.alias("_num"),
+                                 is_single_object(text).alias("_single"))))
 
 
 def decoded_members(members: tuple[str, ...], numeric: tuple[str, ...] = ("amount",)
@@ -60,7 +77,7 @@ def decoded_members(members: tuple[str, ...], numeric: tuple[str, ...] = ("amoun
     Every member is null when the body is malformed.
     """
     as_text, as_num = F.col("_text"), F.col("_num")
-    malformed = as_text.isNull() | as_text[CORRUPT].isNotNull()
+    malformed = as_text.isNull() | as_text[CORRUPT].isNotNull() | ~F.col("_single")
     out: dict[str, Column] = {}
     for m in members:
         if m in numeric:

@@ -8,7 +8,7 @@ which rounds the number's shortest decimal form half away from zero.
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import Context, Decimal, ROUND_HALF_UP
 
 import pandas as pd
 from pyspark.sql import Column
@@ -51,13 +51,14 @@ def fixed_decimals(value: Column, digits: int) -> Column:
     but the standard library and pandas.
     """
     quantum = Decimal(1).scaleb(-digits)
+    wide = Context(prec=400)  # a double has at most 309 digits before the point
 
     def text(v: float) -> str:
         if v != v:
             return "NaN"
         if v in (float("inf"), float("-inf")):
             return "Infinity" if v > 0 else "-Infinity"
-        return str(Decimal(v).quantize(quantum, rounding=ROUND_HALF_UP))
+        return str(Decimal(v).quantize(quantum, rounding=ROUND_HALF_UP, context=wide))
 
     @F.pandas_udf("string")
     def _format(values: pd.Series) -> pd.Series:

@@ -149,7 +149,7 @@ def flag_quality(predicted: DataFrame) -> DataFrame:
     scoring input.
     """
     a = F.col("amount")
-    rows = predicted.where(a.isNotNull() & ~F.isnan(a) & F.col("location").isNotNull())
+    rows = predicted.where(a.isNotNull() & ~F.isnan(a) & (F.abs(a) < float("inf")) & F.col("location").isNotNull())
     label = outlier_label()
     pred = F.col("is_anomaly") == F.lit(True)
     cells = rows.agg(F.count_if(label & pred).alias("true_pos"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payscope.operators.conform import conform_merchant
 from payscope.operators.decode import decode_transactions, with_event_time
-from payscope.operators.dedup import append_unique
+from payscope.operators.dedup import append_unique, one_per_key
 from payscope.operators.ids import assign_ids
 from payscope.operators.reports import (delivery_repeats_report as _delivery_report,
                                         event_lag_profile as _lag_profile,
@@ -15,7 +15,9 @@ from payscope.operators.reports import (delivery_repeats_report as _delivery_rep
 from payscope.operators.scoring import flag_by_score as _flag, threshold_score as _threshold
 from payscope.operators.validate import validate_rows
 from payscope.schemas import LOCATION_TOPIC, MERCHANT_COLUMNS, MERCHANT_TOPIC
+from payscope.session import materialized, new_run_dir
 from payscope.sources.messages import read_messages
+from payscope.sources.store import write_quarantine
 from payscope.sources.tables import read_table, table_path
 
 MESSAGES = "payment_messages"
@@ -79,16 +81,23 @@ def parse_event_time(spark: SparkSession, tables: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def with_quarantine(validated: DataFrame, label: str) -> DataFrame:
+    """Validation outcomes; the rejected records are kept, with their reasons, in a quarantine table."""
+    body = F.when(~F.col("accepted"), F.col("value")).alias("value")
+    kept = materialized(validated.select("topic", "partition", "offset", "broker_time", "violations", "accepted", body), label)
+    write_quarantine(kept.where(~F.col("accepted")).drop("accepted"), new_run_dir(kept.sparkSession, f"{label}-quarantine"),
+                     "validation")
+    return kept.select("partition", "offset", "violations", "accepted")
+
+
 def validate_merchant_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Merchant records with their rule violations and accepted marker."""
-    v = merchant_pipeline(messages_of(spark, tables, MERCHANT_TOPIC))
-    return v.select("partition", "offset", "violations", "accepted")
+    return with_quarantine(merchant_pipeline(messages_of(spark, tables, MERCHANT_TOPIC)), "merchant")
 
 
 def validate_location_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Location records with their rule violations and accepted marker."""
-    v = location_pipeline(messages_of(spark, tables, LOCATION_TOPIC))
-    return v.select("partition", "offset", "violations", "accepted")
+    return with_quarantine(location_pipeline(messages_of(spark, tables, LOCATION_TOPIC)), "location")
 
 
 def threshold_score(spark: SparkSession, tables: str) -> DataFrame:
@@ -116,7 +125,7 @@ def conform_merchant_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def append_unique_merchant(spark: SparkSession, tables: str) -> DataFrame:
     """Conformed merchant rows to append: one per (id, timestamp), stored keys dropped."""
-    rows = accepted_merchant_rows(spark, tables).drop("partition", "offset")
+    rows = materialized(accepted_merchant_rows(spark, tables).drop("partition", "offset"), "accepted")
     existing = read_table(spark, tables, "scored_merchant")
     return append_unique(rows, existing).select(*MERCHANT_COLUMNS)
 
@@ -125,11 +134,13 @@ def newest_flagged_messages(spark: SparkSession, tables: str) -> DataFrame:
     """The twenty newest accepted merchant records the threshold rule flags, ranked.
 
     The whole ingest path in one read: decode, parse time, score, flag,
-    validate and conform, then the newest-first alert read.
+    validate, conform and keep one record per (id, timestamp), then the
+    newest-first alert read.
     """
     from payscope.operators.topk import recent_anomalies
 
-    rows = accepted_merchant_rows(spark, tables).select(*MERCHANT_COLUMNS)
+    rows = one_per_key(accepted_merchant_rows(spark, tables).drop("partition", "offset"), ("id", "timestamp"),
+                       ("user_id", "amount_raw", "merchant_id")).select(*MERCHANT_COLUMNS)
     return recent_anomalies(rows, 20)
 
 

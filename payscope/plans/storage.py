@@ -12,7 +12,7 @@ from payscope.operators.forest import forest_predict
 from payscope.plans.forest_jobs import saved_model
 from payscope.plans.messages import merchant_pipeline, messages_of
 from payscope.schemas import MERCHANT_COLUMNS, MERCHANT_TOPIC
-from payscope.session import ensure_checkpoint_dir, new_run_dir
+from payscope.session import materialized, new_run_dir
 from payscope.sources.messages import to_messages
 from payscope.sources.store import (read_store, store_exists, upsert_by_key, write_anomaly_table,
                                     write_quarantine, write_timeseries)
@@ -77,13 +77,10 @@ def quarantine(validated: DataFrame, path: str, label: str) -> None:
 LEDGER_COLUMNS = ("id", "timestamp", "user_id", "amount_raw", "merchant_id", "event_date")
 
 
-BROADCAST_BATCH_ROWS = 200_000
-
-
-def _keys_on_dates(table: DataFrame, dates: list, key: list[str]) -> DataFrame:
-    """Keys of ``table`` on the given UTC dates (a partition filter when date-partitioned)."""
+def _rows_on_days(table: DataFrame, days: list[int]) -> DataFrame:
+    """Rows of ``table`` on the given UTC days since 1970 (a partition filter when date-partitioned)."""
     day = F.col("event_date") if "event_date" in table.columns else utc_date(F.col("timestamp"))
-    return table.where(day.isin(dates))
+    return table.where(F.unix_date(day).isin(days))
 
 
 def admit_merchant_batch(validated: DataFrame, existing: list[DataFrame], store_path: str,
@@ -100,35 +97,30 @@ def admit_merchant_batch(validated: DataFrame, existing: list[DataFrame], store_
       interrupted attempt of this same batch);
     * upserted over the stored row when it is smaller than the ledger's.
 
-    The batch's UTC dates (a handful) are read once, with the batch size,
-    and become literal partition filters on the store and the ledger.  When
-    the batch holds at most ``BROADCAST_BATCH_ROWS`` rows its keys are
-    broadcast and the stored tables are probed map-side, so no stored row
-    is shuffled; a larger batch falls back to shuffle joins.  Returns the
+    The batch's UTC dates (a handful) are read once, as day numbers because
+    Python has no dates outside the years 1 to 9999, and become literal
+    partition filters on the store and the ledger.  Returns the
     number of rows appended or replaced; replaying a batch changes nothing.
     """
     spark = validated.sparkSession
     rows = conform_merchant(validated.where(F.col("accepted"))).withColumn(
         "event_date", utc_date(F.col("timestamp")))
-    per_date = rows.groupBy("event_date").agg(F.count(F.lit(1)).alias("n")).collect()
-    if not per_date:
+    days = [r[0] for r in rows.select(F.unix_date("event_date")).distinct().collect()]
+    if not days:
         return 0
-    dates = [r["event_date"] for r in per_date]
     key = ["id", "timestamp"]
     best = one_per_key(rows, key, ("user_id", "amount_raw", "merchant_id")).persist()
     batch_keys = best.select(*key)
-    if sum(r["n"] for r in per_date) <= BROADCAST_BATCH_ROWS:
-        batch_keys = F.broadcast(batch_keys)
 
     def touching(table: DataFrame) -> DataFrame:
         """Rows of a stored table whose key is in this batch."""
-        return _keys_on_dates(table, dates, key).join(batch_keys, key, "left_semi")
+        return _rows_on_days(table, days).join(batch_keys, key, "left_semi")
 
     for table in existing:
         best = best.join(touching(table).select(*key), key, "left_anti")
     struct_type = "struct<user_id:string,amount_raw:double,merchant_id:string>"
     if store_exists(spark, ledger_path):
-        ledger = spark.read.parquet(ledger_path).where(F.col("batch") != label)
+        ledger = read_store(spark, ledger_path).where(F.col("batch") != label)
         prior = touching(ledger).groupBy(*key).agg(
             F.min(F.struct("user_id", "amount_raw", "merchant_id")).alias("_prior"))
         best = best.join(prior, key, "left")
@@ -145,8 +137,8 @@ def admit_merchant_batch(validated: DataFrame, existing: list[DataFrame], store_
             .when(F.col("_stored").isNull(), F.lit("new")).otherwise(F.lit("replayed")))
     decided = (best.where(F.col("_prior").isNull() | (order < F.col("_prior")))
                .withColumn("_kind", kind).persist())
-    (decided.select(*LEDGER_COLUMNS).write.mode("overwrite")
-     .parquet(f"{ledger_path}/batch={label}"))
+    (decided.select(*LEDGER_COLUMNS).hint("rebalance", "event_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("event_date").parquet(f"{ledger_path}/batch={label}"))
     counts = {r["_kind"]: r["n"] for r in decided.groupBy("_kind").agg(
         F.count(F.lit(1)).alias("n")).collect()}
     if counts.get("new"):
@@ -163,14 +155,13 @@ def threshold_backfill(spark: SparkSession, messages: DataFrame, existing: list[
                        store_path: str, quarantine_path: str) -> DataFrame:
     """Batch rebuild: score and admit every retained merchant record at once.
 
-    The new rows are checkpointed before the append, so the returned
+    Records are decoded once; the new rows are written aside before the append, so the returned
     DataFrame is exactly what was written (re-evaluating the anti-join after
     the append would find every row already stored).
     """
-    validated = merchant_pipeline(messages)
+    validated = materialized(merchant_pipeline(messages), "validated")
     quarantine(validated, quarantine_path, "backfill")
-    ensure_checkpoint_dir(spark)
-    fresh = new_merchant_rows(validated, existing, store_path).checkpoint(eager=True)
+    fresh = materialized(new_merchant_rows(validated, existing, store_path), "new-rows")
     write_timeseries(fresh, store_path, mode="append")
     return fresh
 

@@ -9,11 +9,10 @@ the setting (tests, a laptop) gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -74,11 +73,28 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under :func:`work_root` for one job run."""
     path = f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    fs, folder = file_system(spark, path)
+    fs.mkdirs(folder)
     return path
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that Spark uses for ``path``, and the path as that system names it.
+
+    A path without a scheme lies on the default file system, which on a
+    cluster is not the driver's disk.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def materialized(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and return a reader of it."""
+    path = f"{new_run_dir(df.sparkSession, label)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
     root = work_root(spark)

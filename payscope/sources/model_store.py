@@ -47,12 +47,13 @@ def validate_forest(nodes: DataFrame, trees: int) -> None:
     if roots != trees or tree_count != trees:
         raise ValueError(f"expected {trees} trees with root 1, found {tree_count} trees, {roots} roots")
     children = (n.where(F.col("node_id") > 1)
-                .select("tree_id", F.shiftright("node_id", 1).alias("node_id"))
-                .groupBy("tree_id", "node_id").agg(F.count(F.lit(1)).alias("kids")))
+                .select("tree_id", F.shiftright("node_id", 1).alias("node_id"), F.col("node_id").alias("child"))
+                .groupBy("tree_id", "node_id").agg(F.count_distinct("child").alias("kids"), F.count("child").alias("rows")))
     joined = n.join(children, ["tree_id", "node_id"], "full")
     broken = joined.where(
         F.col("inner").isNull()
         | (F.col("inner") & (F.coalesce(F.col("kids"), F.lit(0)) != 2))
+        | (F.col("kids") != F.col("rows"))
         | (~F.col("inner") & F.col("kids").isNotNull())).limit(1).count()
     if broken:
         raise ValueError("forest has nodes with missing children, children of leaves or orphans")

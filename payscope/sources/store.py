@@ -7,13 +7,12 @@ partitioning on ``(event_date, user_id, timestamp)`` also splits a hot date
 or a hot user across several writer tasks instead of one.
 
 Rewrites use dynamic partition overwrite: only the dates present in the
-written data are replaced, each by a directory swap, so readers see a date
-either entirely old or entirely new.
+written data are replaced.  Spark stages the new files first and then moves
+them in date by date, so a reader may briefly miss a date that is being moved.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from payscope.functions.envelope import utc_date
 from payscope.operators.scoring import filter_anomalies
-from payscope.session import new_run_dir
+from payscope.session import file_system, new_run_dir
 
 DATE = "event_date"
 
@@ -38,35 +37,45 @@ def write_timeseries(df: DataFrame, path: str, mode: str = "overwrite",
     ``mode="overwrite"`` replaces only the dates present in ``df``;
     ``mode="append"`` adds files.  ``balance`` range-partitions the rows
     first (a sampling pass, worth it for bulk writes, and it splits a hot
-    date over several writers); small micro-batch appends instead group
-    each date into one task, so a batch adds one file per date it touches.
+    date over several writers); micro-batch appends rebalance by date
+    instead: one file per date of a small batch, several tasks for a large one.
     """
     dated = df if DATE in df.columns else with_event_date(df)
     order = [DATE, *sort_by]
-    laid = dated.repartitionByRange(*order) if balance else dated.repartition(DATE)
+    laid = dated.repartitionByRange(*order) if balance else dated.hint("rebalance", DATE)
     laid = laid.sortWithinPartitions(*order)
     (laid.write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(DATE).parquet(path))
 
 
-def write_anomaly_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the flagged rows only, in the same layout, beside the main table."""
-    write_timeseries(filter_anomalies(df), path, mode)
+def write_anomaly_table(df: DataFrame, path: str) -> None:
+    """Replace the side table at ``path`` by the flagged rows of ``df``, in the same layout.
+
+    The table is replaced as a whole, so a date without flags left goes too.
+    """
+    dated = with_event_date(filter_anomalies(df))
+    order = [DATE, "user_id", "timestamp"]
+    (dated.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy(DATE).parquet(path))
 
 
 def store_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable table."""
-    if "://" not in path:
-        return os.path.isdir(path) and any(not n.startswith((".", "_")) for n in os.listdir(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    fs, folder = file_system(spark, path)
+    return fs.exists(folder) and any(
+        not entry.getPath().getName().startswith((".", "_")) for entry in fs.listStatus(folder))
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """Read a store; ``event_date`` comes back as a date partition column."""
-    return spark.read.option("basePath", path).parquet(path)
+    """Read a store; ``event_date`` comes back as a date partition column.
+
+    Spark infers text for the folder names when a year has more than four
+    digits, hence the cast.
+    """
+    rows = spark.read.option("basePath", path).parquet(path)
+    if dict(rows.dtypes).get(DATE, "date") == "date":
+        return rows
+    return rows.withColumn(DATE, F.col(DATE).cast("date"))
 
 
 def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame,

@@ -25,7 +25,7 @@ from payscope.plans.messages import location_pipeline, merchant_pipeline
 from payscope.plans.storage import admit_merchant_batch, quarantine
 from payscope.schemas import LOCATION_COLUMNS
 from payscope.sources.store import read_store, store_exists, write_timeseries
-from payscope.streaming.sink import audited_sink, latest_batch_folder, read_audit
+from payscope.streaming.sink import audited_sink, latest_batch_folder
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -65,9 +65,9 @@ def stream_forest_pipeline(messages: DataFrame, model: fo.ForestModel, first_id:
     The model's step function is built once per run.  A record delivered
     twice (same partition and offset) is stored once: within a batch by
     de-duplication, across batches through a ledger of stored offsets.
-    Ids continue from ``first_id`` plus the rows written by earlier batches
-    (read from the audit table), so a replayed batch gets the same ids and
-    its rows, if already written, are recognised by id.
+    Ids continue after the largest id in the ledger of the last earlier
+    batch that numbered rows, so a replayed batch gets the same ids and its
+    rows, if already written, are recognised by id.
     """
     steps = fo.scoring_steps(model)
     validated = location_pipeline(messages)
@@ -77,23 +77,26 @@ def stream_forest_pipeline(messages: DataFrame, model: fo.ForestModel, first_id:
         quarantine(batch, quarantine_path, f"stream-{batch_id}")
         rows = batch.where(F.col("accepted")).dropDuplicates(["partition", "offset"])
         if store_exists(spark, ledger_path):
-            seen = (spark.read.parquet(ledger_path).where(F.col("batch_id") != batch_id)
+            # Redelivered offsets lie inside the batch's own range; file statistics skip the rest.
+            low, high = rows.agg(F.min("offset"), F.max("offset")).first()
+            seen = (spark.read.parquet(ledger_path)
+                    .where((F.col("batch_id") != batch_id) & F.col("offset").between(low, high))
                     .select("partition", "offset"))
             rows = rows.join(seen, ["partition", "offset"], "left_anti")
         start = first_id
-        if store_exists(spark, audit_path):
-            done = (read_audit(spark, audit_path)
-                    .where((F.col("batch_id") < batch_id) & (F.col("status") == "ok"))
-                    .agg(F.sum("written_count")).first()[0])
-            start += int(done or 0)
+        earlier = latest_batch_folder(spark, ledger_path, before=batch_id)
+        if earlier is not None:
+            start = spark.read.parquet(f"{ledger_path}/batch_id={earlier}").agg(F.max("id")).first()[0] + 1
         numbered = assign_ids(rows.select("broker_time", "partition", "offset", "user_id", "amount",
                                           "location", "event_time"),
                               ["broker_time", "partition", "offset"], start)
         scored = fo.forest_predict(numbered, model, steps)
         table = conform_location(scored, keep=("id", "partition", "offset")).withColumn(
             "latency_ms", F.lit(None).cast("double")).cache()
-        (table.select("partition", "offset", "id").coalesce(1).write.mode("overwrite")
-         .parquet(f"{ledger_path}/batch_id={batch_id}"))
+        if table.isEmpty():
+            table.unpersist()
+            return 0
+        table.select("partition", "offset", "id").write.mode("overwrite").parquet(f"{ledger_path}/batch_id={batch_id}")
         fresh = table.select(*LOCATION_COLUMNS)
         if store_exists(spark, store_path):
             # A replayed batch reuses its ids; rows it already wrote are found by id
@@ -144,7 +147,7 @@ def stream_alerts(scored: DataFrame, sink_path: str, checkpoint: str, trigger: d
     rows = scored.where(F.col("is_anomaly") == F.lit(True)) if kind == "anomaly" else scored
     alerts = event_envelope(rows, kind)
     if format == "kafka":
-        alerts = alerts.select(F.col("id").cast("binary").alias("key"),
+        alerts = alerts.select(F.col("id").cast("string").cast("binary").alias("key"),
                                F.col("envelope").alias("value"))
     w = alerts.writeStream.outputMode("append").format(format).options(**(options or {}))
     if format != "kafka":

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from payscope.session import file_system
+
 AUDIT_SCHEMA = ("record_count bigint, written_count bigint, status string, error string, "
                 "recorded_at timestamp")
 
@@ -57,7 +59,7 @@ def audited_batch(writer: Writer, audit_path: str, on_error: str = "raise"):
             write_audit_row(spark, audit_path, batch_id, records, written, "ok", None)
         except Exception as exc:
             write_audit_row(spark, audit_path, batch_id, records, None, "failed",
-                            f"{type(exc).__name__}: {exc}"[:2000])
+                            f"{type(exc).__name__}: {exc}")
             if on_error == "raise":
                 raise
         finally:
@@ -81,18 +83,12 @@ def audited_sink(stream: DataFrame, writer: Writer, audit_path: str, checkpoint:
 
 def latest_batch_folder(spark: SparkSession, path: str, before: int | None = None) -> int | None:
     """Largest ``batch_id=N`` folder under ``path`` (below ``before``), from the listing only."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    fs, folder = file_system(spark, path)
+    if not fs.exists(folder):
         return None
-    best = None
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                continue
-            n = int(name.split("=", 1)[1])
-            if (before is None or n < before) and (best is None or n > best):
-                best = n
-    return best
+    names = (status.getPath().getName() for status in fs.listStatus(folder))
+    numbers = (int(name.split("=", 1)[1]) for name in names if name.startswith("batch_id="))
+    for n in sorted((n for n in numbers if before is None or n < before), reverse=True):
+        if fs.exists(file_system(spark, f"{path}/batch_id={n}/_SUCCESS")[1]):
+            return n
+    return None
