@@ -144,7 +144,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(4, 5)) -> Dat
     described = staged(docs.select("doc_id", describe("text").alias("d")).select("doc_id", "d.*"), "signatures")
     nodes = staged(described.groupBy("grams").agg(
         F.min("doc_id").alias("nid"), F.first("size").alias("size"), F.first("cells").alias("cells"),
-        F.first("bands").alias("bands")), "signature-nodes")
+        F.first("bands").alias("bands"), F.lit(None).cast("binary").alias("head")), "signature-nodes")
     parts, _ = linked_groups(nodes, nodes.select(F.explode("bands").alias("key"), "nid"),
                              lambda wanted: nodes.join(wanted, "nid", "left_semi").select("nid", "grams"), rule)
     placed = nodes.join(parts, "nid", "left").select("grams", F.coalesce("part", "nid").alias("part"), "size")

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from payscope.llm.staging import staged
 
 CELLS = 64
+#: Hash slots that stand for a set of wanted rows; bounds what is broadcast.
+SLOTS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,27 @@ def possible(cells: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray,
     return out
 
 
+def narrowed(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Rows whose ``column`` may be among the ``wanted`` values, told by at most ``SLOTS`` broadcast hash slots.
+
+    Goes before a join that shuffles wide rows of which few are wanted.
+    """
+    slots = wanted.select(F.pmod(F.xxhash64(column), F.lit(SLOTS)).alias("slot")).distinct()
+    return rows.join(F.broadcast(slots), F.pmod(F.xxhash64(column), F.lit(SLOTS)) == F.col("slot"), "left_semi")
+
+
+def heads_allow(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int, rule: Similarity) -> bool:
+    """Whether two sets may be similar, judged by their first members in a common order.
+
+    Up to the smaller of the two last members both sets are fully known;
+    beyond it they share at most what is left of the smaller one.
+    """
+    last = min(a[-1], b[-1])
+    a, b = a[a <= last], b[b <= last]
+    rest = min(size_a - len(a), size_b - len(b))
+    return bool(rule.enough(len(np.intersect1d(a, b, assume_unique=True)) + rest, size_a, size_b))
+
+
 def by_whole_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Regroup key-sorted batches so that no key's rows are split."""
     held: list[pd.DataFrame] = []
@@ -128,7 +151,8 @@ def linked_groups(nodes: DataFrame, keys: DataFrame, sets: Callable[[DataFrame],
                   rule: Similarity) -> tuple[DataFrame, DataFrame]:
     """Components of similar sets, as ``(nid, part)`` for linked nodes, and the verified ``(a, b)`` links.
 
-    ``nodes`` has ``nid``, ``size`` and ``cells``; ``keys`` has ``key`` and
+    ``nodes`` has ``nid``, ``size``, ``cells`` and ``head`` (the first members
+    in ascending order as bytes, or null); ``keys`` has ``key`` and
     ``nid``; ``sets`` turns a table of ``nid`` into ``(nid, grams)`` with the
     sorted 64-bit members as bytes.
     """
@@ -144,10 +168,22 @@ def linked_groups(nodes: DataFrame, keys: DataFrame, sets: Callable[[DataFrame],
             out.append(bool(rule.enough(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y))))
         return pd.Series(out, dtype=bool)
 
+    @F.pandas_udf("boolean")
+    def likely(head_a: pd.Series, head_b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
+        return pd.Series([not x or not y or heads_allow(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), m, n, rule)
+                          for x, y, m, n in zip(head_a, head_b, size_a, size_b)], dtype=bool)
+
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.col("a").alias("nid")).union(pairs.select("b")).distinct()
+
     def verified(rows: DataFrame, reach: int | None) -> DataFrame:
         pairs = staged(rows.repartition("key").sortWithinPartitions("key", "size", "nid").mapInPandas(
             _candidates(rule, reach), "a long, b long").distinct(), "pairs")
-        grams = staged(sets(pairs.select(F.col("a").alias("nid")).union(pairs.select("b")).distinct()), "sets")
+        heads = narrowed(nodes.select("nid", "size", "head"), "nid", ends(pairs))
+        left, right = (heads.toDF(n, f"size_{n}", f"head_{n}") for n in "ab")
+        pairs = staged(pairs.join(left, "a").join(right, "b").where(likely("head_a", "head_b", "size_a", "size_b"))
+                       .select("a", "b"), "likely-pairs")
+        grams = staged(sets(ends(pairs)), "sets")
         left, right = (grams.select(F.col("nid").alias(n), F.col("grams").alias(f"set_{n}")) for n in "ab")
         return staged(pairs.join(left, "a").join(right, "b").where(similar("set_a", "set_b")).select("a", "b"),
                       "verified")

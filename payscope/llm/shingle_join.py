@@ -24,12 +24,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.llm.linking import Similarity, cell_counts, linked_groups
+from payscope.llm.linking import Similarity, cell_counts, linked_groups, narrowed
 from payscope.llm.staging import staged, text_key
 from payscope.llm.wordhash import U64, mix, shingle_set
 
-#: Hash slots that tell which texts a verification needs; bounds what is broadcast.
-SLOTS = 1 << 20
 #: Shingles in at least this share of all documents count as frequent.
 FREQUENT = 1 / 2000
 
@@ -66,18 +64,21 @@ def frequent_shingles(docs: DataFrame, words: int, share: float = FREQUENT) -> n
     return np.sort(found["gram"].to_numpy(np.int64).view(np.uint64))
 
 
-def index_keys(grams: np.ndarray, frequent: np.ndarray, rule: Similarity) -> np.ndarray:
-    """Index entries of one sorted shingle set, such that similar but different sets share one."""
+def index_keys(grams: np.ndarray, frequent: np.ndarray, rule: Similarity) -> tuple[np.ndarray, bool]:
+    """Index entries of one sorted shingle set, such that similar but different sets share one.
+
+    Also tells whether the entries are simply the first rare shingles.
+    """
     n = len(grams)
     if rule.num * (n + 1) > rule.den * n:  # only an equal set could be similar enough
-        return np.zeros(0, U64)
+        return np.zeros(0, U64), False
     often = np.zeros(n, bool)
     if len(frequent):
         often = frequent[np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)] == grams
     rare, common = grams[~often], grams[often]
     loose = n - -(-rule.num * n // rule.den)
     if len(rare) > loose:
-        return rare[:loose + 1]
+        return rare[:loose + 1], True
     keys = [rare]
     # Similar sets differ in size by at most one band, so they meet in the larger band of the two.
     ratio = rule.den / rule.num
@@ -92,7 +93,7 @@ def index_keys(grams: np.ndarray, frequent: np.ndarray, rule: Similarity) -> np.
         while step < len(prefix) and (same := kind[step:] == kind[:-step]).any():
             keys.append(mix(mix(prefix[:-step][same] + U64(level + 1)) + prefix[step:][same]))
             step += 1
-    return np.unique(np.concatenate(keys))
+    return np.unique(np.concatenate(keys)), False
 
 
 def near_groups(docs: DataFrame, words: int = 5, rule: Similarity = Similarity(4, 5)) -> DataFrame:
@@ -103,15 +104,16 @@ def near_groups(docs: DataFrame, words: int = 5, rule: Similarity = Similarity(4
     """
     frequent = frequent_shingles(docs, words)
 
-    @F.pandas_udf("size long, sum_a long, sum_b long, cells binary, keys binary")
+    @F.pandas_udf("size long, sum_a long, sum_b long, cells binary, keys binary, plain boolean")
     def describe(texts: pd.Series) -> pd.DataFrame:
         sets = [shingle_set(t, words) for t in texts]
+        keys = [index_keys(s, frequent, rule) for s in sets]
         return pd.DataFrame({
             "size": [len(s) for s in sets],
             "sum_a": np.array([s.sum(dtype=U64) for s in sets], U64).view(np.int64),
             "sum_b": np.array([mix(s).sum(dtype=U64) for s in sets], U64).view(np.int64),
             "cells": [cell_counts(s) for s in sets],
-            "keys": [index_keys(s, frequent, rule).tobytes() for s in sets]})
+            "keys": [k.tobytes() for k, _ in keys], "plain": [p for _, p in keys]})
 
     key = text_key("text")
     source = docs.select("doc_id", key["a"].alias("text_a"), key["b"].alias("text_b"), "text")
@@ -119,7 +121,7 @@ def near_groups(docs: DataFrame, words: int = 5, rule: Similarity = Similarity(4
                        "described")
     # One node per distinct set (its size and two 64-bit sums identify it), with one document that has it.
     example = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("example_id"),
-                       "text_a", "text_b", "cells", "keys")
+                       "text_a", "text_b", "cells", "keys", "plain")
     nodes = staged(described.where("size > 0").groupBy("sum_a", "sum_b", "size").agg(
         F.min("doc_id").alias("doc_id"), F.min(example).alias("one"))
         .select("sum_a", "sum_b", "size", "doc_id", "one.*", F.monotonically_increasing_id().alias("nid")), "nodes")
@@ -137,14 +139,13 @@ def near_groups(docs: DataFrame, words: int = 5, rule: Similarity = Similarity(4
                                     "grams": [shingle_set(t, words).tobytes() for t in batch["text"]]})
 
         n = nodes.join(wanted, "nid", "left_semi").select("nid", "example_id", "text_a", "text_b").alias("n")
-        # At most SLOTS rows; texts outside the slots of the wanted ones are not shuffled.
-        slots = n.select(F.pmod("text_a", F.lit(SLOTS)).alias("slot")).distinct()
-        d = source.join(F.broadcast(slots), F.pmod("text_a", F.lit(SLOTS)) == F.col("slot"), "left_semi").alias("d")
+        d = narrowed(source, "text_a", n).alias("d")
         on = [F.col(f"d.{c}") == F.col(f"n.{c}") for c in ("text_a", "text_b")]
         return (d.join(n, [*on, F.col("doc_id").eqNullSafe(F.col("example_id"))]).select("nid", "text")
                 .mapInPandas(build, "nid long, grams binary").dropDuplicates(["nid"]))
 
-    parts, _ = linked_groups(nodes, nodes.select("nid", "keys").mapInPandas(spread, "key long, nid long"), sets, rule)
+    described_nodes = nodes.withColumn("head", F.when(F.col("plain"), F.col("keys")))
+    parts, _ = linked_groups(described_nodes, nodes.select("nid", "keys").mapInPandas(spread, "key long, nid long"), sets, rule)
     placed = nodes.join(parts, "nid", "left").withColumn("part", F.coalesce("part", "nid"))
     roots = placed.groupBy("part").agg(F.min("doc_id").alias("component_id"))
     named = placed.join(roots, "part").select("sum_a", "sum_b", "size", "component_id", "part")

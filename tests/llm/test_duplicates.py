@@ -11,7 +11,7 @@ import pytest
 
 from payscope.llm import fingerprints, shingle_join
 from payscope.llm.line_templates import drop_recurring_lines
-from payscope.llm.linking import Similarity, components
+from payscope.llm.linking import Similarity, components, heads_allow
 from payscope.llm.wordhash import shingle_set
 from tests.llm.conftest import prose
 
@@ -72,7 +72,9 @@ def test_similar_sets_share_an_index_key_whatever_is_frequent(share):
                 frequent = both[rng.random(len(both)) < share]
                 if rule.enough(len(np.intersect1d(a, b)), len(a), len(b)) and not np.array_equal(a, b):
                     keys = [shingle_join.index_keys(s, frequent, rule) for s in (a, b)]
-                    assert len(np.intersect1d(*keys))
+                    assert len(np.intersect1d(keys[0][0], keys[1][0]))
+                    if keys[0][1] and keys[1][1]:
+                        assert heads_allow(keys[0][0], keys[1][0], len(a), len(b), rule)
 
 
 def test_shingle_hashes_tell_shingles_apart():
