@@ -176,9 +176,11 @@ def linked_groups(nodes: DataFrame, keys: DataFrame, sets: Callable[[DataFrame],
     def ends(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.col("a").alias("nid")).union(pairs.select("b")).distinct()
 
-    def verified(rows: DataFrame, reach: int | None) -> DataFrame:
-        pairs = staged(rows.repartition("key").sortWithinPartitions("key", "size", "nid").mapInPandas(
+    def candidates(rows: DataFrame, reach: int | None) -> DataFrame:
+        return staged(rows.repartition("key").sortWithinPartitions("key", "size", "nid").mapInPandas(
             _candidates(rule, reach), "a long, b long").distinct(), "pairs")
+
+    def verified(pairs: DataFrame) -> DataFrame:
         heads = narrowed(nodes.select("nid", "size", "head"), "nid", ends(pairs))
         left, right = (heads.toDF(n, f"size_{n}", f"head_{n}") for n in "ab")
         pairs = staged(pairs.join(left, "a").join(right, "b").where(likely("head_a", "head_b", "size_a", "size_b"))
@@ -188,10 +190,12 @@ def linked_groups(nodes: DataFrame, keys: DataFrame, sets: Callable[[DataFrame],
         return staged(pairs.join(left, "a").join(right, "b").where(similar("set_a", "set_b")).select("a", "b"),
                       "verified")
 
-    near = verified(sized.withColumn("part", F.col("nid")), 2)
+    first = candidates(sized.withColumn("part", F.col("nid")), 2)
+    near = verified(first)
     parts = components(near)
     split = sized.join(parts, "nid", "left").withColumn("part", F.coalesce("part", "nid"))
     open_keys = split.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q")
-    rest = verified(split.join(open_keys.select("key"), "key", "left_semi"), None)
+    later = candidates(split.join(open_keys.select("key"), "key", "left_semi"), None)
+    rest = verified(later.join(first, ["a", "b"], "left_anti"))
     links = near.union(rest)
     return components(links), links
