@@ -9,9 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from payscope.functions.eventtime import parse_event_time
-from payscope.functions.numeric import format_half_up
+from payscope.functions.numeric import fixed_decimals
 from payscope.operators.decode import decode_transactions
-from payscope.operators.forest import ForestModel
 from payscope.operators.reports import flag_quality
 from payscope.plans import messages as message_jobs
 from payscope.plans.forest_jobs import saved_model
@@ -123,7 +122,7 @@ def test_trailing_newline_is_no_event_time(spark):
 
 
 def test_amounts_of_any_size_are_written_out(spark):
-    found = spark.createDataFrame([(1e30,), (1.7e308,), (-2.345,)], "v double").select(format_half_up(F.col("v")).alias("t"))
+    found = spark.createDataFrame([(1e30,), (1.7e308,), (-2.345,)], "v double").select(fixed_decimals(F.col("v"), 2).alias("t"))
     texts = [r.t for r in found.collect()]
     assert texts[0] == f"{int(1e30)}.00" and texts[1] == f"{int(1.7e308)}.00" and texts[2] in ("-2.35", "-2.34")
 
@@ -132,7 +131,6 @@ def test_repeated_child_does_not_replace_a_missing_one(spark):
     nodes = [(0, 1, 5.0), (0, 2, None), (0, 2, None)]
     with pytest.raises(ValueError):
         validate_forest(spark.createDataFrame(nodes, "tree_id int, node_id int, split double"), 1)
-    assert ForestModel
 
 
 def test_flag_quality_counts_finite_amounts_only(spark):
