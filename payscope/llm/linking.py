@@ -34,12 +34,17 @@ class Similarity:
         return self.den * shared >= self.num * (size_a + size_b - shared)
 
 
-def cell_counts(grams: np.ndarray) -> bytes:
+def cell_counts(grams: np.ndarray, cells: int = CELLS) -> bytes:
     """Members of a set per hash cell, one byte each (255: or more); bounds any overlap from above."""
-    return np.minimum(np.bincount((grams >> np.uint64(20)).astype(np.int64) % CELLS, minlength=CELLS), 255) \
+    return np.minimum(np.bincount((grams >> np.uint64(20)).astype(np.int64) % cells, minlength=cells), 255) \
         .astype(np.uint8).tobytes()
 
 
+def outline(grams: np.ndarray, per_cell: int) -> bytes:
+    """Cell counts with at most ``per_cell`` members a cell on average; the number of cells is a power of two."""
+    return cell_counts(grams, max(CELLS, 1 << (-(-len(grams) // per_cell) - 1).bit_length()))
+
+
 def possible(cells: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray, rule: Similarity) -> np.ndarray:
     """Which pairs of rows may reach the similarity, judged by their cell counts."""
     out = np.zeros(len(a), bool)
@@ -60,16 +65,14 @@ def narrowed(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(slots), F.pmod(F.xxhash64(column), F.lit(SLOTS)) == F.col("slot"), "left_semi")
 
 
-def heads_allow(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int, rule: Similarity) -> bool:
-    """Whether two sets may be similar, judged by their first members in a common order.
-
-    Up to the smaller of the two last members both sets are fully known;
-    beyond it they share at most what is left of the smaller one.
-    """
-    last = min(a[-1], b[-1])
-    a, b = a[a <= last], b[b <= last]
-    rest = min(size_a - len(a), size_b - len(b))
-    return bool(rule.enough(len(np.intersect1d(a, b, assume_unique=True)) + rest, size_a, size_b))
+def outlines_allow(a: bytes, b: bytes, size_a: int, size_b: int, rule: Similarity) -> bool:
+    """Whether two sets may be similar, judged by their outlines; the finer one is folded to the other's cells."""
+    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    if x.max() == 255 or y.max() == 255:
+        return True
+    cells = min(len(x), len(y))
+    x, y = (counts.reshape(-1, cells).sum(axis=0, dtype=np.int64) for counts in (x, y))
+    return bool(rule.enough(int(np.minimum(x, y).sum()), size_a, size_b))
 
 
 def by_whole_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,10 +154,9 @@ def linked_groups(nodes: DataFrame, keys: DataFrame, sets: Callable[[DataFrame],
                   rule: Similarity) -> tuple[DataFrame, DataFrame]:
     """Components of similar sets, as ``(nid, part)`` for linked nodes, and the verified ``(a, b)`` links.
 
-    ``nodes`` has ``nid``, ``size``, ``cells`` and ``head`` (the first members
-    in ascending order as bytes, or null); ``keys`` has ``key`` and
-    ``nid``; ``sets`` turns a table of ``nid`` into ``(nid, grams)`` with the
-    sorted 64-bit members as bytes.
+    ``nodes`` has ``nid``, ``size``, ``cells`` and ``outline``; ``keys`` has
+    ``key`` and ``nid``; ``sets`` turns a table of ``nid`` into ``(nid,
+    grams)`` with the sorted 64-bit members as bytes.
     """
     shared = staged(keys.repartition("key").sortWithinPartitions("key").mapInPandas(
         _shared_only, "key long, nid long"), "shared-keys")
@@ -169,9 +171,9 @@ def linked_groups(nodes: DataFrame, keys: DataFrame, sets: Callable[[DataFrame],
         return pd.Series(out, dtype=bool)
 
     @F.pandas_udf("boolean")
-    def likely(head_a: pd.Series, head_b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
-        return pd.Series([not x or not y or heads_allow(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), m, n, rule)
-                          for x, y, m, n in zip(head_a, head_b, size_a, size_b)], dtype=bool)
+    def likely(outline_a: pd.Series, outline_b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
+        return pd.Series([outlines_allow(x, y, m, n, rule) for x, y, m, n in zip(outline_a, outline_b, size_a, size_b)],
+                         dtype=bool)
 
     def ends(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.col("a").alias("nid")).union(pairs.select("b")).distinct()
@@ -181,10 +183,10 @@ def linked_groups(nodes: DataFrame, keys: DataFrame, sets: Callable[[DataFrame],
             _candidates(rule, reach), "a long, b long").distinct(), "pairs")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        heads = narrowed(nodes.select("nid", "size", "head"), "nid", ends(pairs))
-        left, right = (heads.toDF(n, f"size_{n}", f"head_{n}") for n in "ab")
-        pairs = staged(pairs.join(left, "a").join(right, "b").where(likely("head_a", "head_b", "size_a", "size_b"))
-                       .select("a", "b"), "likely-pairs")
+        outlines = narrowed(nodes.select("nid", "size", "outline"), "nid", ends(pairs))
+        left, right = (outlines.toDF(n, f"size_{n}", f"outline_{n}") for n in "ab")
+        pairs = staged(pairs.join(left, "a").join(right, "b")
+                       .where(likely("outline_a", "outline_b", "size_a", "size_b")).select("a", "b"), "likely-pairs")
         grams = staged(sets(ends(pairs)), "sets")
         left, right = (grams.select(F.col("nid").alias(n), F.col("grams").alias(f"set_{n}")) for n in "ab")
         return staged(pairs.join(left, "a").join(right, "b").where(similar("set_a", "set_b")).select("a", "b"),

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.llm.linking import Similarity, cell_counts, linked_groups, narrowed
+from payscope.llm.linking import Similarity, cell_counts, linked_groups, narrowed, outline
 from payscope.llm.staging import staged, text_key
 from payscope.llm.wordhash import U64, mix, shingle_set
 
@@ -67,7 +67,7 @@ def frequent_shingles(docs: DataFrame, words: int, share: float = FREQUENT) -> n
 def index_keys(grams: np.ndarray, frequent: np.ndarray, rule: Similarity) -> tuple[np.ndarray, bool]:
     """Index entries of one sorted shingle set, such that similar but different sets share one.
 
-    Also tells whether the entries are simply the first rare shingles.
+    Also tells whether rare shingles alone were enough.
     """
     n = len(grams)
     if rule.num * (n + 1) > rule.den * n:  # only an equal set could be similar enough
@@ -104,7 +104,7 @@ def near_groups(docs: DataFrame, words: int = 5, rule: Similarity = Similarity(4
     """
     frequent = frequent_shingles(docs, words)
 
-    @F.pandas_udf("size long, sum_a long, sum_b long, cells binary, keys binary, plain boolean")
+    @F.pandas_udf("size long, sum_a long, sum_b long, cells binary, outline binary, keys binary")
     def describe(texts: pd.Series) -> pd.DataFrame:
         sets = [shingle_set(t, words) for t in texts]
         keys = [index_keys(s, frequent, rule) for s in sets]
@@ -113,7 +113,9 @@ def near_groups(docs: DataFrame, words: int = 5, rule: Similarity = Similarity(4
             "sum_a": np.array([s.sum(dtype=U64) for s in sets], U64).view(np.int64),
             "sum_b": np.array([mix(s).sum(dtype=U64) for s in sets], U64).view(np.int64),
             "cells": [cell_counts(s) for s in sets],
-            "keys": [k.tobytes() for k, _ in keys], "plain": [p for _, p in keys]})
+            # Sets of frequent shingles meet many half-similar ones, which only fine outlines tell apart.
+            "outline": [outline(s, 8 if rare else 1) for s, (_, rare) in zip(sets, keys)],
+            "keys": [k.tobytes() for k, _ in keys]})
 
     key = text_key("text")
     source = docs.select("doc_id", key["a"].alias("text_a"), key["b"].alias("text_b"), "text")
@@ -121,7 +123,7 @@ def near_groups(docs: DataFrame, words: int = 5, rule: Similarity = Similarity(4
                        "described")
     # One node per distinct set (its size and two 64-bit sums identify it), with one document that has it.
     example = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("example_id"),
-                       "text_a", "text_b", "cells", "keys", "plain")
+                       "text_a", "text_b", "cells", "outline", "keys")
     nodes = staged(described.where("size > 0").groupBy("sum_a", "sum_b", "size").agg(
         F.min("doc_id").alias("doc_id"), F.min(example).alias("one"))
         .select("sum_a", "sum_b", "size", "doc_id", "one.*", F.monotonically_increasing_id().alias("nid")), "nodes")
@@ -144,8 +146,7 @@ def near_groups(docs: DataFrame, words: int = 5, rule: Similarity = Similarity(4
         return (d.join(n, [*on, F.col("doc_id").eqNullSafe(F.col("example_id"))]).select("nid", "text")
                 .mapInPandas(build, "nid long, grams binary").dropDuplicates(["nid"]))
 
-    described_nodes = nodes.withColumn("head", F.when(F.col("plain"), F.col("keys")))
-    parts, _ = linked_groups(described_nodes, nodes.select("nid", "keys").mapInPandas(spread, "key long, nid long"), sets, rule)
+    parts, _ = linked_groups(nodes, nodes.select("nid", "keys").mapInPandas(spread, "key long, nid long"), sets, rule)
     placed = nodes.join(parts, "nid", "left").withColumn("part", F.coalesce("part", "nid"))
     roots = placed.groupBy("part").agg(F.min("doc_id").alias("component_id"))
     named = placed.join(roots, "part").select("sum_a", "sum_b", "size", "component_id", "part")

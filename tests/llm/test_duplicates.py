@@ -11,7 +11,7 @@ import pytest
 
 from payscope.llm import fingerprints, shingle_join
 from payscope.llm.line_templates import drop_recurring_lines
-from payscope.llm.linking import Similarity, components, heads_allow
+from payscope.llm.linking import Similarity, components, outline, outlines_allow
 from payscope.llm.wordhash import shingle_set
 from tests.llm.conftest import prose
 
@@ -73,8 +73,17 @@ def test_similar_sets_share_an_index_key_whatever_is_frequent(share):
                 if rule.enough(len(np.intersect1d(a, b)), len(a), len(b)) and not np.array_equal(a, b):
                     keys = [shingle_join.index_keys(s, frequent, rule) for s in (a, b)]
                     assert len(np.intersect1d(keys[0][0], keys[1][0]))
-                    if keys[0][1] and keys[1][1]:
-                        assert heads_allow(keys[0][0], keys[1][0], len(a), len(b), rule)
+                    for fine_a, fine_b in ((1, 1), (8, 8), (1, 8), (8, 1)):
+                        assert outlines_allow(outline(a, fine_a), outline(b, fine_b), len(a), len(b), rule)
+
+
+def test_outlines_rule_out_half_similar_sets():
+    a = np.arange(1, 501, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    far, near, rule = a[150:], a[40:], Similarity(85, 100)
+    assert not outlines_allow(outline(a, 1), outline(far, 1), len(a), len(far), rule)
+    assert outlines_allow(outline(a, 1), outline(near, 1), len(a), len(near), rule)
+    same = np.zeros(400, np.uint64)  # more members in one cell than a byte can count
+    assert outlines_allow(outline(same, 8), outline(a, 8), len(same), len(a), rule)
 
 
 def test_shingle_hashes_tell_shingles_apart():
