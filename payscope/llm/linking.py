@@ -160,7 +160,6 @@ def linked_groups(nodes: DataFrame, keys: DataFrame, sets: Callable[[DataFrame],
     """
     shared = staged(keys.repartition("key").sortWithinPartitions("key").mapInPandas(
         _shared_only, "key long, nid long"), "shared-keys")
-    sized = shared.join(nodes.select("nid", "size", "cells"), "nid")
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -179,7 +178,8 @@ def linked_groups(nodes: DataFrame, keys: DataFrame, sets: Callable[[DataFrame],
         return pairs.select(F.col("a").alias("nid")).union(pairs.select("b")).distinct()
 
     def candidates(rows: DataFrame, reach: int | None) -> DataFrame:
-        return staged(rows.repartition("key").sortWithinPartitions("key", "size", "nid").mapInPandas(
+        sized = rows.join(nodes.select("nid", "size", "cells"), "nid")
+        return staged(sized.repartition("key").sortWithinPartitions("key", "size", "nid").mapInPandas(
             _candidates(rule, reach), "a long, b long").distinct(), "pairs")
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -192,10 +192,10 @@ def linked_groups(nodes: DataFrame, keys: DataFrame, sets: Callable[[DataFrame],
         return staged(pairs.join(left, "a").join(right, "b").where(similar("set_a", "set_b")).select("a", "b"),
                       "verified")
 
-    first = candidates(sized.withColumn("part", F.col("nid")), 2)
+    first = candidates(shared.withColumn("part", F.col("nid")), 2)
     near = verified(first)
     parts = components(near)
-    split = sized.join(parts, "nid", "left").withColumn("part", F.coalesce("part", "nid"))
+    split = shared.join(parts, "nid", "left").withColumn("part", F.coalesce("part", "nid"))
     open_keys = split.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q")
     later = candidates(split.join(open_keys.select("key"), "key", "left_semi"), None)
     rest = verified(later.join(first, ["a", "b"], "left_anti"))
