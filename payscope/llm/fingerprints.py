@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.llm.linking import Similarity, cell_counts, linked_groups, outline
+from payscope.llm.linking import Similarity, linked_groups, outline, profile
 from payscope.llm.staging import staged
 from payscope.llm.wordhash import U64, mix, shingle_set
 
@@ -127,7 +127,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(4, 5)) -> Dat
     Signatures are cut into bands; documents that agree in a whole band are
     candidates.  Needs unique, non-null ids.
     """
-    @F.pandas_udf("size long, cells binary, outline binary, bands array<long>, grams binary")
+    @F.pandas_udf("size long, profile binary, outline binary, bands array<long>, grams binary")
     def describe(texts: pd.Series) -> pd.DataFrame:
         sets = [shingle_set(t, WORDS) for t in texts]
         rows = HASHES // BANDS
@@ -138,12 +138,12 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(4, 5)) -> Dat
             for j in range(rows):
                 h = mix(h + cut[:, j])
             bands.append(h.view(np.int64) if len(grams) else np.zeros(0, np.int64))
-        return pd.DataFrame({"size": [len(s) for s in sets], "cells": [cell_counts(s) for s in sets],
+        return pd.DataFrame({"size": [len(s) for s in sets], "profile": [profile(s) for s in sets],
                              "outline": [outline(s, 8) for s in sets], "bands": bands, "grams": [s.tobytes() for s in sets]})
 
     described = staged(docs.select("doc_id", describe("text").alias("d")).select("doc_id", "d.*"), "signatures")
     nodes = staged(described.groupBy("grams").agg(
-        F.min("doc_id").alias("nid"), F.first("size").alias("size"), F.first("cells").alias("cells"),
+        F.min("doc_id").alias("nid"), F.first("size").alias("size"), F.first("profile").alias("profile"),
         F.first("outline").alias("outline"), F.first("bands").alias("bands")), "signature-nodes")
     parts, _ = linked_groups(nodes, nodes.select(F.explode("bands").alias("key"), "nid"),
                              lambda wanted: nodes.join(wanted, "nid", "left_semi").select("nid", "grams"), rule)

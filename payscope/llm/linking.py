@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from payscope.llm.staging import staged
 
 CELLS = 64
+#: Finer cells of which only the parity is kept, one bit each.
+PARITIES = 512
 #: Hash slots that stand for a set of wanted rows; bounds what is broadcast.
 SLOTS = 1 << 20
 
@@ -45,13 +47,21 @@ def outline(grams: np.ndarray, per_cell: int) -> bytes:
     return cell_counts(grams, max(CELLS, 1 << (-(-len(grams) // per_cell) - 1).bit_length()))
 
 
-def possible(cells: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray, rule: Similarity) -> np.ndarray:
-    """Which pairs of rows may reach the similarity, judged by their cell counts."""
+def profile(grams: np.ndarray) -> bytes:
+    """Cell counts of a set, then its parities; two sets differ in at least as many members as parities."""
+    odd = np.bincount((grams >> np.uint64(32)).astype(np.int64) % PARITIES, minlength=PARITIES) & 1
+    return cell_counts(grams) + np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def possible(profiles: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray, rule: Similarity) -> np.ndarray:
+    """Which pairs of rows may reach the similarity, judged by their profiles."""
     out = np.zeros(len(a), bool)
     for at in range(0, len(a), 1 << 16):
         i, j = a[at:at + (1 << 16)], b[at:at + (1 << 16)]
-        least = np.minimum(cells[i], cells[j])
+        least = np.minimum(profiles[i, :CELLS], profiles[j, :CELLS])
         shared = np.where((least == 255).any(axis=1), size[i], least.sum(axis=1, dtype=np.int64))
+        differ = np.bitwise_count(profiles[i, CELLS:] ^ profiles[j, CELLS:]).sum(axis=1, dtype=np.int64)
+        shared = np.minimum(shared, (size[i] + size[j] - differ) // 2)
         out[at:at + (1 << 16)] = rule.enough(np.minimum(shared, size[i]), size[i], size[j])
     return out
 
@@ -110,13 +120,13 @@ def _candidates(rule: Similarity, reach: int | None) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in by_whole_keys(batches):
             key, nid, size, part = (rows[c].to_numpy() for c in ("key", "nid", "size", "part"))
-            cells = np.frombuffer(b"".join(rows["cells"]), np.uint8).reshape(-1, CELLS)
+            profiles = np.frombuffer(b"".join(rows["profile"]), np.uint8).reshape(len(rows), -1)
             at, step, found = np.arange(len(key)), 1, [np.zeros((0, 2), np.int64)]
             while len(at) and (reach is None or step <= reach):
                 at = at[at + step < len(key)]
                 at = at[(key[at] == key[at + step]) & (rule.den * size[at] >= rule.num * size[at + step])]
                 a = at[part[at] != part[at + step]]
-                a = a[possible(cells, size, a, a + step, rule)]
+                a = a[possible(profiles, size, a, a + step, rule)]
                 found.append(np.stack([nid[a], nid[a + step]], axis=1))
                 step += 1
             pairs = np.concatenate(found)
@@ -154,7 +164,7 @@ def linked_groups(nodes: DataFrame, keys: DataFrame, sets: Callable[[DataFrame],
                   rule: Similarity) -> tuple[DataFrame, DataFrame]:
     """Components of similar sets, as ``(nid, part)`` for linked nodes, and the verified ``(a, b)`` links.
 
-    ``nodes`` has ``nid``, ``size``, ``cells`` and ``outline``; ``keys`` has
+    ``nodes`` has ``nid``, ``size``, ``profile`` and ``outline``; ``keys`` has
     ``key`` and ``nid``; ``sets`` turns a table of ``nid`` into ``(nid,
     grams)`` with the sorted 64-bit members as bytes.
     """
@@ -178,7 +188,7 @@ def linked_groups(nodes: DataFrame, keys: DataFrame, sets: Callable[[DataFrame],
         return pairs.select(F.col("a").alias("nid")).union(pairs.select("b")).distinct()
 
     def candidates(rows: DataFrame, reach: int | None) -> DataFrame:
-        sized = rows.join(nodes.select("nid", "size", "cells"), "nid")
+        sized = rows.join(nodes.select("nid", "size", "profile"), "nid")
         return staged(sized.repartition("key").sortWithinPartitions("key", "size", "nid").mapInPandas(
             _candidates(rule, reach), "a long, b long").distinct(), "pairs")
 

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.llm.linking import Similarity, cell_counts, linked_groups, narrowed, outline
+from payscope.llm.linking import Similarity, linked_groups, narrowed, outline, profile
 from payscope.llm.staging import staged, text_key
 from payscope.llm.wordhash import U64, mix, shingle_set
 
@@ -104,7 +104,7 @@ def near_groups(docs: DataFrame, words: int = 5, rule: Similarity = Similarity(4
     """
     frequent = frequent_shingles(docs, words)
 
-    @F.pandas_udf("size long, sum_a long, sum_b long, cells binary, outline binary, keys binary")
+    @F.pandas_udf("size long, sum_a long, sum_b long, profile binary, outline binary, keys binary")
     def describe(texts: pd.Series) -> pd.DataFrame:
         sets = [shingle_set(t, words) for t in texts]
         keys = [index_keys(s, frequent, rule) for s in sets]
@@ -112,7 +112,7 @@ def near_groups(docs: DataFrame, words: int = 5, rule: Similarity = Similarity(4
             "size": [len(s) for s in sets],
             "sum_a": np.array([s.sum(dtype=U64) for s in sets], U64).view(np.int64),
             "sum_b": np.array([mix(s).sum(dtype=U64) for s in sets], U64).view(np.int64),
-            "cells": [cell_counts(s) for s in sets],
+            "profile": [profile(s) for s in sets],
             # Sets of frequent shingles meet many half-similar ones, which only fine outlines tell apart.
             "outline": [outline(s, 8 if rare else 1) for s, (_, rare) in zip(sets, keys)],
             "keys": [k.tobytes() for k, _ in keys]})
@@ -123,7 +123,7 @@ def near_groups(docs: DataFrame, words: int = 5, rule: Similarity = Similarity(4
                        "described")
     # One node per distinct set (its size and two 64-bit sums identify it), with one document that has it.
     example = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("example_id"),
-                       "text_a", "text_b", "cells", "outline", "keys")
+                       "text_a", "text_b", "profile", "outline", "keys")
     nodes = staged(described.where("size > 0").groupBy("sum_a", "sum_b", "size").agg(
         F.min("doc_id").alias("doc_id"), F.min(example).alias("one"))
         .select("sum_a", "sum_b", "size", "doc_id", "one.*", F.monotonically_increasing_id().alias("nid")), "nodes")

@@ -11,7 +11,7 @@ import pytest
 
 from payscope.llm import fingerprints, shingle_join
 from payscope.llm.line_templates import drop_recurring_lines
-from payscope.llm.linking import Similarity, components, outline, outlines_allow
+from payscope.llm.linking import Similarity, components, outline, outlines_allow, possible, profile
 from payscope.llm.wordhash import shingle_set
 from tests.llm.conftest import prose
 
@@ -73,6 +73,9 @@ def test_similar_sets_share_an_index_key_whatever_is_frequent(share):
                 if rule.enough(len(np.intersect1d(a, b)), len(a), len(b)) and not np.array_equal(a, b):
                     keys = [shingle_join.index_keys(s, frequent, rule) for s in (a, b)]
                     assert len(np.intersect1d(keys[0][0], keys[1][0]))
+                    profiles = np.frombuffer(profile(a) + profile(b), np.uint8).reshape(2, -1)
+                    small, large = sorted((0, 1), key=lambda i: len((a, b)[i]))
+                    assert possible(profiles, np.array([len(a), len(b)]), np.array([small]), np.array([large]), rule).all()
                     for fine_a, fine_b in ((1, 1), (8, 8), (1, 8), (8, 1)):
                         assert outlines_allow(outline(a, fine_a), outline(b, fine_b), len(a), len(b), rule)
 
