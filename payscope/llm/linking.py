@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.llm.staging import staged
@@ -23,6 +23,8 @@ CELLS = 64
 PARITIES = 512
 #: Hash slots that stand for a set of wanted rows; bounds what is broadcast.
 SLOTS = 1 << 20
+#: Earlier keys of a row that are looked at to see whether a pair has met before.
+EARLIER = 8
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,18 @@ def possible(profiles: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarra
     return out
 
 
+def met_before(earlier: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pairs of rows have one of their ``earlier`` keys in common (0: no key).
+
+    Only the last few keys are known, so a pair may come up again, but at its first common key it never counts as met.
+    """
+    out = np.zeros(len(a), bool)
+    for at in range(0, len(a), 1 << 16):
+        x, y = earlier[a[at:at + (1 << 16)], :, None], earlier[b[at:at + (1 << 16)], None, :]
+        out[at:at + (1 << 16)] = ((x == y) & (x != 0)).any(axis=(1, 2))
+    return out
+
+
 def narrowed(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """Rows whose ``column`` may be among the ``wanted`` values, told by at most ``SLOTS`` broadcast hash slots.
 
@@ -114,19 +128,22 @@ def _candidates(rule: Similarity, reach: int | None) -> Callable:
     """Pairs of one key that may be similar and are not yet in one component.
 
     Rows of a key are in size order; ``reach`` limits the distance in that
-    order (None: until the sizes rule a pair out).
+    order (None: until the sizes rule a pair out).  Rows may come with their
+    node's ``earlier_`` keys, so that pairs are not repeated for every key.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in by_whole_keys(batches):
             key, nid, size, part = (rows[c].to_numpy() for c in ("key", "nid", "size", "part"))
             profiles = np.frombuffer(b"".join(rows["profile"]), np.uint8).reshape(len(rows), -1)
+            earlier = rows.filter(like="earlier_").to_numpy()
             at, step, found = np.arange(len(key)), 1, [np.zeros((0, 2), np.int64)]
             while len(at) and (reach is None or step <= reach):
                 at = at[at + step < len(key)]
                 at = at[(key[at] == key[at + step]) & (rule.den * size[at] >= rule.num * size[at + step])]
                 a = at[part[at] != part[at + step]]
                 a = a[possible(profiles, size, a, a + step, rule)]
+                a = a[~met_before(earlier, a, a + step)]
                 found.append(np.stack([nid[a], nid[a + step]], axis=1))
                 step += 1
             pairs = np.concatenate(found)
@@ -140,19 +157,21 @@ def components(edges: DataFrame) -> DataFrame:
     """``(nid, part)`` for every node of ``(a, b)`` edges: the smallest node reachable.
 
     Alternates two star contractions until the edges are stars around the
-    smallest nodes; each round is written out, none reaches the driver.
+    smallest nodes, so that no node has two edges down, or edges both ways;
+    each round is written out, none reaches the driver.
     """
     def ordered(links: DataFrame) -> DataFrame:
         return staged(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                       .where("a <> b").distinct(), "links")
 
-    edges, before = ordered(edges), None
+    edges = ordered(edges)
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
+        ends = edges.select(F.col("a").alias("n"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(
+            edges.select("b", F.lit(0), F.lit(1)))
+        if ends.groupBy("n").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where(
+                "down > 0 and down + up > 1").isEmpty():
             return edges.select(F.col("a").alias("nid"), F.col("b").alias("part")).union(
-                edges.select("b", "b")).distinct()
-        before = state
+                edges.select("b", "b").distinct())
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
         down = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
@@ -207,7 +226,16 @@ def linked_groups(nodes: DataFrame, keys: DataFrame, sets: Callable[[DataFrame],
     parts = components(near)
     split = shared.join(parts, "nid", "left").withColumn("part", F.coalesce("part", "nid"))
     open_keys = split.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q")
-    later = candidates(split.join(open_keys.select("key"), "key", "left_semi"), None)
+    keys_of_node = Window.partitionBy("nid").orderBy("key")
+    earlier = [F.coalesce(F.lag("key", i).over(keys_of_node), F.lit(0)).alias(f"earlier_{i}")
+               for i in range(1, EARLIER + 1)]
+    later = candidates(split.join(open_keys.select("key"), "key", "left_semi").select("*", *earlier), None)
     rest = verified(later.join(first, ["a", "b"], "left_anti"))
-    links = near.union(rest)
-    return components(links), links
+    # The later links join whole components, so only those are contracted again.
+    alone = ends(rest).join(parts, "nid", "left_anti").select("nid", F.col("nid").alias("part"))
+    placed = parts.union(alone)
+    across = (rest.join(placed.toDF("a", "part_a"), "a").join(placed.toDF("b", "part_b"), "b")
+              .select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
+    roots = components(across).toDF("part", "root")
+    return (placed.join(roots, "part", "left").select("nid", F.coalesce("root", "part").alias("part")),
+            near.union(rest))

@@ -11,7 +11,7 @@ import pytest
 
 from payscope.llm import fingerprints, shingle_join
 from payscope.llm.line_templates import drop_recurring_lines
-from payscope.llm.linking import Similarity, components, outline, outlines_allow, possible, profile
+from payscope.llm.linking import Similarity, components, met_before, outline, outlines_allow, possible, profile
 from payscope.llm.wordhash import shingle_set
 from tests.llm.conftest import prose
 
@@ -89,6 +89,13 @@ def test_outlines_rule_out_half_similar_sets():
     assert outlines_allow(outline(same, 8), outline(a, 8), len(same), len(a), rule)
 
 
+def test_pairs_count_as_met_only_with_an_earlier_key_in_common():
+    earlier = np.array([[0, 0], [5, 0], [7, 5], [8, 7]])
+    a, b = np.array([0, 0, 1, 1, 2]), np.array([0, 1, 2, 3, 3])
+    assert met_before(earlier, a, b).tolist() == [False, False, True, False, True]
+    assert not met_before(earlier[:, :0], a, b).any()
+
+
 def test_shingle_hashes_tell_shingles_apart():
     texts = ["a b c d e", "A\tb  c\nd e", "ab c d e", "é b c d", "x" * 3000 + " b c d", "", " ", None, "one two"]
     for a in texts:
