@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payscope.operators.sampling import draw_rows
+from payscope.operators.sampling import draw_per_group, draw_rows
 from payscope.session import ensure_checkpoint_dir
 
 EULER_GAMMA = 0.5772156649
@@ -278,17 +278,15 @@ def training_set(df: DataFrame, n_normal: int = 10_000, n_anomalous: int = 100,
     """Up to ``n_normal`` city rows and ``n_anomalous`` outlier rows, drawn by seeded hash.
 
     Each side keeps the rows with the smallest ``xxhash64(seed, key)``
-    (:func:`draw_rows`: a hash cut, then a ranking of about 1.1 x the wanted
-    rows), so a seed draws the same rows whatever the partitioning.  Output
-    keeps ``key`` and ``amount``; the label is not carried.
+    (:func:`draw_per_group`: a hash cut, then a ranking of about 1.1 x the
+    wanted rows), so a seed draws the same rows whatever the partitioning.
+    Output keeps ``key`` and ``amount``; the label is not carried.
     """
     a = F.col(amount)
     label = F.upper(F.trim(F.col(location))) == F.lit(outlier_label)
     usable = df.where(F.col(location).isNotNull() & a.isNotNull() & ~F.isnan(a)).select(
         key, amount, label.alias("_label"))
-    normal = draw_rows(usable.where(~F.col("_label")), n_normal, seed, key)
-    anomalous = draw_rows(usable.where(F.col("_label")), n_anomalous, seed, key)
-    return normal.select(key, amount).unionByName(anomalous.select(key, amount))
+    return draw_per_group(usable, {False: n_normal, True: n_anomalous}, seed, key, "_label").select(key, amount)
 
 
 def forest_fit(train: DataFrame, trees: int = 100, sample_size: int = 256, seed: int = 42,

@@ -41,11 +41,6 @@ def throughput(df: DataFrame, as_of: int, seconds: int = 60, inclusive: bool = F
     return counted.withColumn("throughput", ratio_half_up(F.col("row_count"), seconds, 2))
 
 
-def _window_mask(as_of: int, seconds: int):
-    t = F.col("timestamp")
-    return (t >= ts_lit(as_of - seconds * MICROS)) & (t <= ts_lit(as_of))
-
-
 def mean_latency(df: DataFrame, as_of: int, seconds: int = 60) -> DataFrame:
     """One row: rows in ``[as_of - seconds, as_of]`` and their mean ``latency_ms``."""
     rows = trailing_window(df, as_of, seconds, inclusive=True, include_future=False)
@@ -53,16 +48,22 @@ def mean_latency(df: DataFrame, as_of: int, seconds: int = 60) -> DataFrame:
                     F.coalesce(F.round(F.avg("latency_ms"), 3), F.lit(0.0)).alias("latency_ms"))
 
 
-def metrics_snapshot(df: DataFrame, as_of: int, seconds: int = 60) -> DataFrame:
-    """Windowed throughput and latency beside lifetime totals, in one scan."""
-    inside = _window_mask(as_of, seconds)
-    agg = df.agg(F.count_if(inside).alias("_window_rows"),
-                 F.avg(F.when(inside, F.col("latency_ms"))).alias("_latency"),
-                 F.count(F.lit(1)).alias("total_processed"),
-                 F.count_if(_flagged()).alias("total_anomalies"))
-    return agg.select(ratio_half_up(F.col("_window_rows"), seconds, 2).alias("throughput"),
-                      F.coalesce(F.round("_latency", 3), F.lit(0.0)).alias("latency_ms"),
-                      "total_processed", "total_anomalies")
+def metrics_snapshot(df: DataFrame, as_of: int | None = None, seconds: int = 60) -> DataFrame:
+    """Windowed throughput and latency beside lifetime totals.
+
+    One pass over the table counts the totals and finds the latest event
+    time, which is "now" unless ``as_of`` is given; after it only the
+    window's rows are read.
+    """
+    total, flagged, latest = df.agg(F.count(F.lit(1)), F.count_if(_flagged()),
+                                    F.max(F.unix_micros("timestamp"))).first()
+    now = (latest or 0) if as_of is None else as_of
+    recent = trailing_window(df, now, seconds, inclusive=True, include_future=False).agg(
+        F.count(F.lit(1)).alias("_window_rows"), F.avg("latency_ms").alias("_latency"))
+    return recent.select(ratio_half_up(F.col("_window_rows"), seconds, 2).alias("throughput"),
+                         F.coalesce(F.round("_latency", 3), F.lit(0.0)).alias("latency_ms"),
+                         F.lit(total).cast("long").alias("total_processed"),
+                         F.lit(flagged).cast("long").alias("total_anomalies"))
 
 
 def throughput_series(df: DataFrame, as_of: int, seconds: int = 60, step: int = 2,

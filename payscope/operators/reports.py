@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.functions.envelope import envelope, time_of_day, utc_date
@@ -16,24 +16,27 @@ def quarantine_summary(validated: DataFrame) -> DataFrame:
     """Rejected records per topic and violation code, beside the topic's record count.
 
     ``validated`` holds ``topic`` and ``violations`` for every record; a
-    record with several codes counts under each.
+    record with several codes counts under each.  Records are counted per
+    list of codes first; the few counts then carry both figures.
     """
-    totals = validated.groupBy("topic").agg(F.count(F.lit(1)).alias("topic_records"))
-    codes = (validated.select("topic", F.explode("violations").alias("violation"))
-             .groupBy("topic", "violation").agg(F.count(F.lit(1)).alias("records")))
-    return codes.join(totals, "topic").select("topic", "violation", "records", "topic_records")
+    lists = validated.groupBy("topic", "violations").agg(F.count(F.lit(1)).alias("n"))
+    lists = lists.withColumn("topic_records", F.sum("n").over(Window.partitionBy("topic")))
+    return (lists.select("topic", F.explode("violations").alias("violation"), "n", "topic_records")
+            .groupBy("topic", "violation").agg(F.sum("n").alias("records"), F.max("topic_records").alias("topic_records")))
 
 
 def delivery_repeats_report(messages: DataFrame) -> DataFrame:
     """Per topic: records, distinct (partition, offset), redeliveries, distinct bodies, retries.
 
-    Bodies compare as exact ``(key, value)`` bytes; a struct keeps a null key
-    distinct from every non-null key while counting it once.
+    Bodies compare by the SHA-256 of key and of value, so whole bodies are not
+    shuffled; a struct keeps a null key distinct from every non-null key while
+    counting it once.
     """
+    body = F.struct(*[F.unhex(F.sha2(c, 256)).alias(c) for c in ("key", "value")])
     agg = messages.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct(F.struct("partition", "offset")).alias("distinct_records"),
-        F.count_distinct(F.struct("key", "value")).alias("distinct_bodies"))
+        F.count_distinct(body).alias("distinct_bodies"))
     return agg.select("topic", "records", "distinct_records",
                       (F.col("records") - F.col("distinct_records")).alias("redelivered"),
                       "distinct_bodies",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SPAN = 2.0 ** 64
@@ -32,3 +32,31 @@ def draw_rows(df: DataFrame, k: int, seed: int, key: str, hash_col: Column | Non
             break
         share *= 2
     return candidates.orderBy("_draw", key).limit(k).drop("_draw")
+
+
+def draw_per_group(df: DataFrame, sizes: dict, seed: int, key: str, group: str) -> DataFrame:
+    """What :func:`draw_rows` draws from each group named in ``sizes`` (group value: rows), in common passes."""
+    hashed = df.withColumn("_draw", F.xxhash64(F.lit(seed), F.col(key)))
+
+    def counted(rows: DataFrame) -> dict:
+        found = {r[0]: r[1] for r in rows.groupBy(group).agg(F.count(F.lit(1))).collect()}
+        return {g: found.get(g, 0) for g in sizes}
+
+    there = counted(hashed)
+    share = {g: (1.1 * k + 100) / max(there[g], 1) for g, k in sizes.items()}
+    while True:
+        below = F.lit(False)
+        for g, s in share.items():
+            cut = F.lit(True) if s >= 1.0 else F.col("_draw") < F.lit(_LOW + int(s * _SPAN))
+            below = below | ((F.col(group) == F.lit(g)) & cut)
+        candidates = hashed.where(below)
+        got = counted(candidates)
+        short = [g for g, k in sizes.items() if got[g] < min(k, there[g])]
+        if not short:
+            break
+        share |= {g: 2 * share[g] for g in short}
+    wanted = F.lit(0)
+    for g, k in sizes.items():
+        wanted = F.when(F.col(group) == F.lit(g), k).otherwise(wanted)
+    rank = F.row_number().over(Window.partitionBy(group).orderBy("_draw", key))
+    return candidates.withColumn("_rank", rank).where(F.col("_rank") <= wanted).drop("_draw", "_rank")

@@ -36,9 +36,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def messages_of(spark: SparkSession, tables: str, topic: str, streaming: bool = False) -> DataFrame:
+def messages_of(spark: SparkSession, tables: str, topic: str, streaming: bool = False,
+                options: dict[str, str] | None = None) -> DataFrame:
     """Retained records of one topic, from the earliest offset."""
-    return spread(read_messages(spark, table_path(tables, MESSAGES), topic, streaming=streaming))
+    return spread(read_messages(spark, table_path(tables, MESSAGES), topic, streaming=streaming, options=options))
 
 
 def merchant_pipeline(messages: DataFrame, threshold: float = 1000.0, cutoff: float = 0.5) -> DataFrame:

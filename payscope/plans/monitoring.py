@@ -67,8 +67,7 @@ def mean_latency(spark: SparkSession, tables: str) -> DataFrame:
 
 def metrics_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     """Trailing-minute throughput and latency beside lifetime totals (location rows)."""
-    df = _location(spark, tables)
-    return monitor.metrics_snapshot(df, _as_of(df), 60)
+    return monitor.metrics_snapshot(_location(spark, tables), seconds=60)
 
 
 def throughput_series(spark: SparkSession, tables: str) -> DataFrame:

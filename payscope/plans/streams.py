@@ -29,10 +29,14 @@ def _drain(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def threshold_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
-    """Stream the merchant topic into a threshold-scored store; return the appended rows."""
+def threshold_stream_ingest(spark: SparkSession, tables: str, options: dict[str, str] | None = None) -> DataFrame:
+    """Stream the merchant topic into a threshold-scored store; return the appended rows.
+
+    ``options`` go to the source; ``maxFilesPerTrigger``, say, bounds a
+    batch, and the stream still runs until the topic is drained.
+    """
     run = new_run_dir(spark, "threshold-stream")
-    messages = messages_of(spark, tables, MERCHANT_TOPIC, streaming=True)
+    messages = messages_of(spark, tables, MERCHANT_TOPIC, streaming=True, options=options)
     existing = [read_table(spark, tables, "scored_merchant")]
     _drain(sp.stream_threshold_pipeline(messages, existing, f"{run}/scored", f"{run}/quarantine",
                                         f"{run}/audit", f"{run}/checkpoint"))
@@ -41,10 +45,10 @@ def threshold_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return read_store(spark, f"{run}/scored").select(*MERCHANT_COLUMNS)
 
 
-def forest_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
-    """Stream the location topic, score with forest model 1, number and store rows."""
+def forest_stream_ingest(spark: SparkSession, tables: str, options: dict[str, str] | None = None) -> DataFrame:
+    """Stream the location topic, score with forest model 1, number and store rows (``options``: of the source)."""
     run = new_run_dir(spark, "forest-stream")
-    messages = messages_of(spark, tables, LOCATION_TOPIC, streaming=True)
+    messages = messages_of(spark, tables, LOCATION_TOPIC, streaming=True, options=options)
     _drain(sp.stream_forest_pipeline(messages, saved_model(spark, tables),
                                      next_location_id(spark, tables), f"{run}/scored",
                                      f"{run}/quarantine", f"{run}/ledger", f"{run}/audit",
@@ -113,7 +117,7 @@ def audited_batch_sink(spark: SparkSession, tables: str) -> DataFrame:
     stream = stream_files(spark, source, read_table(spark, tables, MESSAGES).schema)
 
     def write(batch: DataFrame, batch_id: int) -> int:
-        batch.write.mode("append").parquet(f"{run}/records")
+        batch.write.mode("overwrite").parquet(f"{run}/records/batch_id={batch_id}")
         return batch.count()
 
     _drain(audited_sink(stream, write, f"{run}/audit", f"{run}/checkpoint",

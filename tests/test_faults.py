@@ -12,6 +12,7 @@ from payscope.functions.eventtime import parse_event_time
 from payscope.functions.numeric import fixed_decimals
 from payscope.operators.decode import decode_transactions
 from payscope.operators.reports import flag_quality
+from payscope.operators.sampling import draw_per_group, draw_rows
 from payscope.plans import messages as message_jobs
 from payscope.plans.forest_jobs import saved_model
 from payscope.schemas import LOCATION_TOPIC, MERCHANT_TOPIC
@@ -139,6 +140,21 @@ def test_flag_quality_counts_finite_amounts_only(spark):
     assert flag_quality(rows).first().false_pos == 1
 
 
+def test_quarantine_summary_reads_each_topic_once(spark, tables_small):
+    plan = message_jobs.quarantine_summary(spark, tables_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation ") == 2
+
+
+def test_draws_per_group_equal_separate_draws(spark):
+    rows = spark.range(5000).select("id", (F.col("id") % 50 == 0).alias("rare"))
+    drawn = draw_per_group(rows, {False: 300, True: 20}, 42, "id", "rare").collect()
+    for rare, k in ((False, 300), (True, 20)):
+        alone = draw_rows(rows.where(F.col("rare") == rare), k, 42, "id").collect()
+        assert {r.id for r in drawn if r.rare == rare} == {r.id for r in alone} and len(alone) == k
+    assert draw_per_group(rows, {False: 9000, True: 9000}, 42, "id", "rare").count() == 5000
+    assert draw_per_group(rows.limit(0), {False: 5, True: 5}, 42, "id", "rare").count() == 0
+
+
 def test_validation_keeps_rejected_records_and_newest_flags_are_distinct(spark, tables_small):
     from payscope.session import work_root
 
