@@ -4,8 +4,8 @@ Lines are parsed down a tree of fixed depth: number of words, leading words,
 then the rest in four blocks.  Words with digits count as variable fields.
 Lines of eight words or more share a template when they agree in all but one
 block, which generalises one variable stretch per line; shorter lines must
-agree in every word.  A template recurs when it stands between different
-neighbouring lines in at least ``RECURS`` documents, so copies of one
+agree in every word.  A template recurs when documents of at least
+``RECURS`` groups of near duplicates hold it, so edited copies of one
 document do not turn its text into templates.
 
 Nulls and ties: null and empty texts stay as they are; blank lines are never
@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payscope.llm.linking import Similarity
+from payscope.llm.shingle_join import near_groups
 from payscope.llm.staging import staged, text_key
 from payscope.llm.wordhash import U64, mix, utf8, word_bounds, word_hashes
 
@@ -27,14 +29,17 @@ LEAD = 2
 BLOCKS = 4
 LONG_LINE = 8
 RECURS = 3
+#: Copies are told by short shingles, of which each changed word spoils few.
+COPY_WORDS = 3
+COPY_RULE = Similarity(4, 5)
 
 
-def line_keys(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template keys of a text: line number, key and surroundings, one entry per line and template."""
+def line_keys(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Template keys of a text: line number and key, one entry per line and template."""
     data = np.frombuffer(utf8(text), np.uint8)
     starts, ends = word_bounds(data)
     if not len(starts):
-        return np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int32), np.zeros(0, np.int64)
     words = word_hashes(data, starts, ends)
     digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
     words[digits[ends] > digits[starts]] = U64(1)
@@ -50,28 +55,28 @@ def line_keys(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     whole = mix(sums.sum(axis=1, dtype=U64) + count.astype(U64))
     free = mix(mix(sums.sum(axis=1, dtype=U64)[:, None] - sums[:, 1:] + np.arange(1, BLOCKS + 1, dtype=U64))
                + count.astype(U64)[:, None])
-    around = mix(np.append(U64(0), whole[:-1]) + mix(np.append(whole[1:], U64(0))))
     long = count >= LONG_LINE
     line = np.concatenate([number[~long], np.repeat(number[long], BLOCKS)])
     key = np.concatenate([whole[~long], free[long].ravel()])
-    near = np.concatenate([around[~long], np.repeat(around[long], BLOCKS)])
-    _, one, same = np.unique(key, return_index=True, return_inverse=True)
-    return line.astype(np.int32), key.view(np.int64), near[one[same]].view(np.int64)
+    return line.astype(np.int32), key.view(np.int64)
 
 
 def drop_recurring_lines(docs: DataFrame, recurs: int = RECURS) -> DataFrame:
     """Per document: ``row`` (its columns as they were), ``text`` without recurring lines, ``dropped_lines``."""
 
-    @F.pandas_udf("array<struct<line: int, key: long, near: long>>")
+    @F.pandas_udf("array<struct<line: int, key: long>>")
     def template_entries(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"line": x, "key": y, "near": z} for x, y, z in zip(*(a.tolist() for a in line_keys(t)))]
+        return pd.Series([[{"line": x, "key": y} for x, y in zip(*(a.tolist() for a in line_keys(t)))]
                           for t in texts], dtype=object)
 
     key = text_key("text")
     entries = staged(docs.where("text <> ''").select(
         key["a"].alias("text_a"), key["b"].alias("text_b"), template_entries("text").alias("e")), "lines")
     flat = entries.select("text_a", "text_b", F.inline("e"))
-    recurring = (flat.select("key", "near").distinct().groupBy("key").agg(F.count("*").alias("n"))
+    groups = (near_groups(docs, COPY_WORDS, COPY_RULE).where("part is not null")
+              .select("text_a", "text_b", "part").distinct())
+    held = entries.join(groups, ["text_a", "text_b"]).select("part", F.explode("e.key").alias("key"))
+    recurring = (held.distinct().groupBy("key").agg(F.count("*").alias("n"))
                  .where(F.col("n") >= recurs).select("key"))
     drops = (flat.join(recurring, "key", "left_semi").groupBy("text_a", "text_b")
              .agg(F.collect_set("line").alias("lines")))

@@ -166,3 +166,16 @@ def test_recurring_lines_go_and_copies_stay(corpus, odd_documents, no_documents)
     assert [rows[i].text for i in range(4, 12)] == texts[4:]
     assert drop_recurring_lines(odd_documents).count() == odd_documents.count()
     assert drop_recurring_lines(no_documents).count() == 0
+
+
+def test_edited_copies_keep_their_own_lines(corpus):
+    rng = random.Random(12)
+    texts = []
+    for _ in range(100):
+        lines = [line.split(" ") for line in prose(70, 120).split("\n")]
+        for _ in range(2):
+            line = rng.choice(lines)
+            line[rng.randrange(len(line))] = prose(rng.randrange(10_000), 1)
+        texts.append("\n".join(" ".join(line) for line in lines))
+    rows = drop_recurring_lines(corpus(texts)).collect()
+    assert {r["row"].doc_id: r.text for r in rows} == dict(enumerate(texts))
