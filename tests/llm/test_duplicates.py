@@ -179,3 +179,13 @@ def test_edited_copies_keep_their_own_lines(corpus):
         texts.append("\n".join(" ".join(line) for line in lines))
     rows = drop_recurring_lines(corpus(texts)).collect()
     assert {r["row"].doc_id: r.text for r in rows} == dict(enumerate(texts))
+
+
+def test_shared_blocks_of_lines_go_wherever_they_stand(corpus):
+    block = prose(71, 50)
+    own = [prose(200 + i, 80) for i in range(9)]
+    texts = [[f"{block}\n{t}", f"{t[:200]}\n{block}\n{t[200:]}", f"{t}\n{block}"][i % 3] for i, t in enumerate(own)]
+    rows = {r["row"].doc_id: r for r in drop_recurring_lines(corpus(texts)).collect()}
+    for i, t in enumerate(own):
+        assert rows[i].dropped_lines == 5
+        assert rows[i].text == (f"{t[:200]}\n{t[200:]}" if i % 3 == 1 else t)
