@@ -2,9 +2,11 @@
 
 One automaton accepts every run of words that occurs in any notice.  A
 document's words are streamed through it, which gives the longest notice run
-ending at each word.  Long matches of one notice, in order, are chained; a
-notice is reported when the chain covers most of its words.  Fixed phrases
-are counted besides.
+ending at each word.  Where a long run occurs, each notice is matched by
+itself, and its long matches are chained in order across other words, such as
+an inserted product name, within a span relative to the notice's length.  A
+notice is reported when a chain covers most of its words.  Fixed phrases are
+counted besides.
 
 Nulls and ties: null and empty texts have no words, no labels and score 0;
 overlapping phrases all count; repeated rows are scanned alike; an empty
@@ -39,6 +41,8 @@ NOTICES = (
 )
 SHORTEST_MATCH = 3
 COVERED = 0.8
+#: Words from the start to the end of a chain, per word of the notice.
+SPAN = 2
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -120,6 +124,7 @@ class LicenseScanner:
         self.labels = [label for label, _ in notices]
         self.notices = [words_of(text) for _, text in notices]
         self.automaton = NoticeAutomaton(self.notices)
+        self.single = [NoticeAutomaton([words]) for words in self.notices]
         self.known = frozenset(w for words in self.notices for w in words) | {w for p, _ in self.phrases for w in p}
 
     def scan(self, text: str | None) -> tuple:
@@ -131,31 +136,40 @@ class LicenseScanner:
             base += starts
             if starts:
                 found.add(label)
-        best, run = (1.0 if base else 0.0), 0
+        best, run, stretches = (1.0 if base else 0.0), 0, []
         labels = set(found)
         for n in range(1, len(places) + 1):
             if n == len(places) or places[n] != places[n - 1] + 1:
                 if n - run >= SHORTEST_MATCH:
-                    for label, share in self.chained(words[places[run]:places[n - 1] + 1]):
-                        best = max(best, share)
-                        if share >= COVERED:
-                            labels.add(label)
+                    stretch = words[places[run]:places[n - 1] + 1]
+                    if any(self.automaton.matches(stretch)):
+                        stretches.append((places[run], stretch))
                 run = n
+        for label, share in self.chained(stretches):
+            best = max(best, share)
+            if share >= COVERED:
+                labels.add(label)
         return (len(words), len(base), min(base, default=None), max(base, default=None),
                 ",".join(sorted(found)), ",".join(sorted(labels)), best)
 
-    def chained(self, words: list[bytes]) -> Iterator[tuple[str, float]]:
-        """Notices matched in a stretch of licence words, with the share of their words covered in order."""
-        reached: dict[int, tuple[int, int]] = {}
-        for _, size, state in self.automaton.matches(words):
-            for number, end in self.automaton.ends[state].items():
-                upto, covered = reached.get(number, (0, 0))
-                if end - size < upto:  # not in order: a new occurrence of the notice begins
-                    upto, covered = (upto, covered) if covered >= size else (0, 0)
-                if end > upto:
-                    reached[number] = (end, covered + min(size, end - upto))
-        for number, (_, covered) in reached.items():
-            yield self.labels[number], min(1.0, covered / len(self.notices[number]))
+    def chained(self, stretches: list[tuple[int, list[bytes]]]) -> Iterator[tuple[str, float]]:
+        """Notices matched in stretches of licence words (place and words), with the largest share covered in order."""
+        for label, notice, automaton in zip(self.labels, self.notices, self.single) if stretches else ():
+            matches = [(at + i, size, automaton.ends[state][0])
+                       for at, words in stretches for i, size, state in automaton.matches(words)]
+            most = 0
+            for first, (stop, size, _) in enumerate(matches):
+                limit = stop - size + SPAN * len(notice)
+                covered = {first: size}
+                for j in range(first + 1, len(matches)):
+                    stop, size, end = matches[j]
+                    if stop > limit:
+                        break
+                    covered[j] = max((c + min(size, end - matches[i][2], stop - matches[i][0])
+                                      for i, c in covered.items() if matches[i][2] < end), default=0)
+                most = max(most, *covered.values())
+            if most:
+                yield label, most / len(notice)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

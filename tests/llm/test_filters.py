@@ -133,6 +133,17 @@ def test_license_phrases_and_notices(corpus, odd_documents, no_documents):
     assert license_scan.scan_licenses(no_documents).count() == 0
 
 
+@pytest.mark.parametrize("text, labels, score", [
+    ("Redistribution and use in source and binary forms of Foo, with or without modification, are permitted", "bsd", 1.0),
+    ("Licensed under the GNU Apache License, Version 2.0", "apache-2.0", 1.0),
+    ("Redistribution and use in source and binary forms" + " foo" * 30 + " with or without modification, are permitted",
+     "", 8 / 14),
+    ("with or without modification are permitted foo redistribution and use in source and binary forms", "", 8 / 14),
+])
+def test_notices_are_chained_across_inserted_words(text, labels, score):
+    assert license_scan.LicenseScanner().scan(text)[-2:] == (labels, pytest.approx(score))
+
+
 def test_automaton_finds_the_longest_notice_runs():
     rng = random.Random(8)
     notices = [[rng.choice([b"a", b"b", b"c"]) for _ in range(12)] for _ in range(4)]
