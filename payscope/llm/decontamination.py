@@ -1,14 +1,17 @@
 """Finding benchmark passages in documents by q-gram filtering.
 
 Texts are lower-cased and everything but letters and digits becomes a single
-blank.  Benchmark items are cut into overlapping pieces.  By the q-gram lemma
+blank.  Benchmark items are cut into overlapping pieces, long ones that bear
+more edits and short ones, of which every excerpt of ``EXCERPT`` bytes holds
+one.  Items shorter than ``SHORTEST`` bytes are matched as whole word
+sequences instead.  By the q-gram lemma
 a place that holds a piece of length ``m`` with at most ``e`` edits shares at
 least ``m + 1 - q - q * e`` of its q-grams, all on neighbouring diagonals.
 Shared q-grams are counted in overlapping diagonal bands; bands that reach
 the bound are verified by a banded alignment.
 
-Nulls and ties: null and empty texts hold nothing; items without text or
-with fewer than ``SHORTEST`` bytes are too common to search for; repeated
+Nulls and ties: null and empty texts hold nothing; items without words are
+never found; an item of one word is found wherever that word stands; repeated
 items are all reported; empty tables give no matches.
 """
 
@@ -21,9 +24,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payscope.llm.wordhash import join_hashes, word_bounds, word_hashes
+
 Q = 8
 PIECE = 120
 STRIDE = 60
+SHORT_PIECE = 60
+SHORT_STRIDE = 20
+#: Every verbatim excerpt of so many bytes is found.
+EXCERPT = SHORT_PIECE + SHORT_STRIDE - 1
 SHORTEST = 40
 #: Edits allowed per byte of a piece.
 EDIT_RATE = 0.07
@@ -63,18 +72,47 @@ def edits_within(piece: np.ndarray, region: np.ndarray, width: int) -> int:
     return int(row.min())
 
 
+def cuts(length: int) -> list[tuple[int, int]]:
+    """Start and end of the pieces of an item."""
+    found = set()
+    for piece, stride in ((PIECE, STRIDE), (SHORT_PIECE, SHORT_STRIDE)):
+        last = max(0, length - piece)
+        found |= {(at, min(length, at + piece)) for at in (*range(0, last, stride), last)}
+    return sorted(found)
+
+
+def word_runs(data: np.ndarray, words: int) -> np.ndarray:
+    """Hashes of all runs of so many words."""
+    hashes = word_hashes(data, *word_bounds(data))
+    return join_hashes(hashes, words) if len(hashes) >= words else hashes[:0]
+
+
+def crowded(at: np.ndarray, least: int, width: int) -> np.ndarray:
+    """Which of the sorted places lie among ``least`` of them within ``width`` bytes."""
+    change = np.zeros(len(at) + 1, int)
+    if len(at) >= least:
+        first = np.flatnonzero(at[least - 1:] - at[:len(at) - least + 1] <= width)
+        change[first] += 1
+        change[first + least] -= 1
+    return np.cumsum(change[:-1]) > 0
+
+
 class PassageIndex:
-    """The q-grams of all pieces of a block of benchmark items."""
+    """The q-grams of all pieces of a block of benchmark items, and the word sequences of short items."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.pieces, self.items = [], []
+        short: dict[int, list[tuple[int, int]]] = {}
         for item, text in items:
             data = folded(text)
             if len(data) >= SHORTEST:
-                last = max(0, len(data) - PIECE)
-                for at in sorted({*range(0, last, STRIDE), last}):
-                    self.pieces.append(data[at:at + PIECE])
+                for start, end in cuts(len(data)):
+                    self.pieces.append(data[start:end])
                     self.items.append(item)
+            elif words := len(word_bounds(data)[0]):
+                short.setdefault(words, []).append((int(word_runs(data, words)[0]), item))
+        self.short = {words: (np.array([c for c, _ in sorted(rows)], np.uint64), [i for _, i in sorted(rows)])
+                      for words, rows in short.items()}
         codes = [grams(p) for p in self.pieces] or [np.zeros(0, np.uint64)]
         code = np.concatenate(codes)
         order = np.argsort(code, kind="stable")
@@ -91,14 +129,28 @@ class PassageIndex:
         table[(self.code * _HASH) >> np.uint64(42)] = True
         return table
 
+    def whole(self, data: np.ndarray) -> set[int]:
+        """The short items that stand in a folded text as whole words."""
+        hits: set[int] = set()
+        for words, (codes, items) in self.short.items():
+            runs = np.unique(word_runs(data, words))
+            low, high = np.searchsorted(codes, runs, "left"), np.searchsorted(codes, runs, "right")
+            for i in np.flatnonzero(high > low):
+                hits.update(items[low[i]:high[i]])
+        return hits
+
     def found(self, text: str | None, known: np.ndarray) -> list[int]:
-        """The items of which a piece occurs in a text, sorted."""
+        """The items that occur in a text, whole or by a piece, sorted."""
         data = folded(text)
+        hits = self.whole(data)
         code = grams(data)
-        at = np.flatnonzero(known[(code * _HASH) >> np.uint64(42)]) if len(self.pieces) else code
-        least = int(self.need.min(initial=1 << 30))
-        if len(at) < least or (at[least - 1:] - at[:len(at) - least + 1]).min() > PIECE + BAND:
-            return []
+        at = np.flatnonzero(known[(code * _HASH) >> np.uint64(42)]) if len(self.pieces) else np.zeros(0, int)
+        dense = np.zeros(len(at), bool)
+        for kind in (self.size <= SHORT_PIECE, self.size > SHORT_PIECE):
+            dense |= crowded(at, int(self.need[kind].min(initial=1 << 30)), int(self.size[kind].max(initial=0)) + BAND)
+        at = at[dense]
+        if not len(at):
+            return sorted(hits)
         low = np.searchsorted(self.code, code[at], "left")
         many = np.searchsorted(self.code, code[at], "right") - low
         entry = np.repeat(low - (np.cumsum(many) - many), many) + np.arange(many.sum())
@@ -107,7 +159,6 @@ class PassageIndex:
         spread = len(data) // BAND + PIECE
         bands, shared = np.unique(np.concatenate([piece * spread + diagonal, piece * spread + diagonal - 1]),
                                   return_counts=True)
-        hits: set[int] = set()
         for band in bands[shared >= self.need[bands // spread]]:
             piece, diagonal = divmod(int(band), spread)
             if self.items[piece] in hits:

@@ -171,13 +171,25 @@ def test_benchmark_passages_with_edits_are_found(spark, corpus, odd_documents, n
              " ".join(sorted(items[3].split())), prose(5) + items[4][40:] + prose(6, 20_000), "too short"]
     find = decontamination.benchmark_items(bench)
     rows = corpus(texts).select(find("text").alias("f")).collect()
-    assert [r.f for r in rows] == [[0], [1], [2], [], [], [], [], [4], []]
+    assert [r.f for r in rows] == [[0], [1], [2], [], [], [], [], [4], [9]]
     assert odd_documents.select(find("text").alias("f")).where("size(f) > 0").count() == 0
     assert no_documents.select(find("text")).count() == 0
     nothing = decontamination.benchmark_items(bench.limit(0))
     assert corpus(texts).select(nothing("text").alias("f")).where("size(f) > 0").count() == 0
 
 
+def test_every_excerpt_and_every_short_item_is_found():
+    item = prose(950, 60).replace("\n", " ")
+    index = decontamination.PassageIndex([(1, item), (2, "Who wrote it?"), (3, "who wrote it"), (4, "wrote"), (5, "?!")])
+    known = index.known()
+    for at in range(len(item) - decontamination.EXCERPT + 1):
+        excerpt = item[at:at + decontamination.EXCERPT]
+        assert index.found(f"{prose(951, 20)} {excerpt} {prose(952, 20)}", known) == [1]
+    assert index.found("So: who\nWROTE it, then", known) == [2, 3, 4]
+    assert index.found("who wrote items", known) == [4]
+    assert index.found("whowrote it", known) == index.found("", known) == []
+
+
 def test_alignment_counts_edits_like_the_full_table():
     rng = np.random.default_rng(3)
     for _ in range(30):
