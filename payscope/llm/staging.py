@@ -3,11 +3,29 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.session import work_root
+from payscope.session import file_system, work_root
+
+
+def staging_path(spark: SparkSession, label: str) -> str:
+    """A path of its own in the shared work folder."""
+    return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def passing(df: DataFrame, label: str, compression: str = "snappy") -> Iterator[DataFrame]:
+    """A staged copy of ``df`` for as long as the block runs; its files are removed afterwards."""
+    spark = df.sparkSession
+    path = staging_path(spark, label)
+    df.write.option("compression", compression).parquet(path)
+    yield spark.read.schema(df.schema).parquet(path)
+    files, folder = file_system(spark, path)
+    files.delete(folder, True)
 
 
 def staged(df: DataFrame, label: str) -> DataFrame:
@@ -17,7 +35,7 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     not the whole job, and every consumer sees the same rows.
     """
     spark = df.sparkSession
-    path = f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    path = staging_path(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
