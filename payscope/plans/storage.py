@@ -14,7 +14,7 @@ from payscope.plans.messages import merchant_pipeline, messages_of
 from payscope.schemas import MERCHANT_COLUMNS, MERCHANT_TOPIC
 from payscope.session import materialized, new_run_dir
 from payscope.sources.messages import to_messages
-from payscope.sources.store import (read_store, store_exists, upsert_by_key, write_anomaly_table,
+from payscope.sources.store import (compact_store, read_store, store_exists, upsert_by_key, write_anomaly_table,
                                     write_quarantine, write_timeseries)
 from payscope.sources.tables import read_table
 
@@ -35,6 +35,12 @@ def write_anomaly_side_table(spark: SparkSession, tables: str) -> DataFrame:
     return read_store(spark, path).select(*MERCHANT_COLUMNS, "event_date")
 
 
+def compacted_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Compact the merchant store at ``path``, then list its rows with the file that holds each."""
+    compact_store(spark, path)
+    return read_store(spark, path).select(*MERCHANT_COLUMNS, "event_date", F.col("_metadata.file_path").alias("file"))
+
+
 def rescore_with_forest(spark: SparkSession, store_path: str, model) -> None:
     """Replace every stored row's score and flag with the forest's, by key."""
     current = read_store(spark, store_path)
