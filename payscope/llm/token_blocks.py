@@ -3,7 +3,7 @@
 Ids are written with one canonical Huffman code for the whole corpus.  Its
 code lengths come from the counts of all ids and are limited to ``MAX_BITS``,
 so one table look-up decodes an id.  The files hold blocks of whole documents
-that are decoded independently of each other; within a block the bit offset
+that are decoded independently of each other; within a block, the bit offset
 of every ``STRIDE``-th id of a document is kept, and decoding runs from all
 these offsets at once.
 
@@ -22,11 +22,13 @@ empty files.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,10 +39,14 @@ from payscope.llm.staging import passing, staging_path
 MAX_BITS = 16
 STRIDE = 256
 BLOCK_IDS = 1 << 18
-BLOCKS = ("part int, block int, ids_before long, n_ids long, keys array<long>, sizes array<long>, "
+BLOCKS = ("part int, ids_before long, n_ids long, keys array<long>, sizes array<long>, "
           "checkpoints array<long>, code binary")
 #: Words kept per worker, and the longest one worth keeping.
-KEPT_WORDS, KEPT_LENGTH = 1_200_000, 40
+KEPT_WORDS, KEPT_LENGTH = 1_000_000, 40
+#: Texts tokenized, and counted, together.
+TEXTS, COUNTED = 4096, 512
+#: Ends the last token of a word in the vocabulary.
+WORD_END = "</w>"
 MARK = "\x01"
 
 
@@ -50,44 +56,86 @@ class WordEncoder:
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.mark = self._ids(MARK)
+        vocabulary_ids = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary_ids.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary_ids.items() if token.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    @staticmethod
-    def _parts(word: str) -> tuple[str, ...]:
-        """A word of letters in lower case, and a closing mark apart, as the tokenizer sees them."""
-        stem, mark = (word[:-1], word[-1:]) if word.endswith((".", ",")) else (word, "")
-        if not stem.isalpha():
-            return (word,)
-        stem = stem.lower() if max(stem) < "ɐ" else stem
-        return (stem, mark) if mark else (stem,)
-
-    def _learn(self, words: set[str]) -> None:
-        parts = {w: self._parts(w) for w in words}
-        new = list({p for ps in parts.values() for p in ps} - self.known.keys())
-        plain = [w for w in new if w and MARK not in w]
+    def _encode_apart(self, words: list[str]) -> None:
+        """Look up words in common calls, told apart by a mark between them."""
+        plain = [w for w in words if w and MARK not in w]
         for i in range(0, len(plain), 4096):
             group = plain[i:i + 4096]
             ids = self._ids(f" {MARK} ".join(group))
-            cuts = np.flatnonzero(ids == self.mark) * 4
-            data = ids.tobytes()
-            self.known.update(zip(group, (data[a:b] for a, b in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(data)]))))
-        self.known.update((w, self._ids(w).tobytes()) for w in new if not w or MARK in w)
-        self.known.update((w, b"".join(map(self.known.__getitem__, ps))) for w, ps in parts.items())
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        words = set().union(*split)
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        self._learn(words - self.known.keys())
-        coded = [b"".join(map(self.known.__getitem__, ws)) for ws in split]
+            cuts = np.flatnonzero(ids == self.mark)
+            self._keep(group, ids, np.append(0, cuts + 1), np.append(cuts, len(ids)))
+        if len(plain) < len(words):
+            self.known.update((w, self._ids(w).tobytes()) for w in words if not w or MARK in w)
+
+    def _encode_letters(self, words: list[str]) -> None:
+        """Look up words of letters; each mostly ends with the only closing token it has."""
+        for i in range(0, len(words), 4096):
+            group = words[i:i + 4096]
+            ids = self._ids(" ".join(group))
+            ends = np.flatnonzero(self.closing[ids]) + 1
+            if len(ends) == len(group):
+                self._keep(group, ids, np.append(0, ends[:-1]), ends)
+            else:
+                self._encode_apart(group)
+
+    def _keep(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        data = ids.tobytes()
+        self.known.update(zip(words, map(data.__getitem__, map(slice, (4 * starts).tolist(), (4 * ends).tolist()))))
+
+    def _learn(self, words: list[str]) -> None:
+        """Keep the ids of new words; letters count in lower case and without a closing mark, as the tokenizer sees them."""
+        parts, whole = [], [".", ",", ""]
         for word in words:
-            if len(word) > KEPT_LENGTH:
-                self.known.pop(word, None)
-        return coded
+            mark = word[-1:]
+            stem = word[:-1] if mark == "." or mark == "," else word
+            if stem.isalpha() and "Σ" not in stem:
+                parts.append((word, stem.lower(), "" if stem is word else mark))
+            else:
+                whole.append(word)
+        self._encode_letters(list({p[1] for p in parts}.difference(self.known)))
+        self._encode_apart(list(set(whole).difference(self.known)))
+        known = self.known
+        for word, stem, mark in parts:
+            known[word] = known[stem] + known[mark]
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        new = [w for w in words if w not in self.known]
+        self._learn(new)
+        found = list(map(self.known.__getitem__, words))
+        if len(self.known) > KEPT_WORDS:
+            # Frequent words are in any group of texts.
+            self.known, new = dict(zip(words, found)), words
+        for word in [w for w in new if len(w) > KEPT_LENGTH]:
+            del self.known[word]
+        return found
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and how many each text has."""
+        words = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        ids_of = self._look_up(coded.dictionary.to_pylist())
+        data = np.frombuffer(b"".join(ids_of), np.uint32)
+        sizes = np.fromiter(map(len, ids_of), np.int64, len(ids_of)) // 4
+        word = coded.indices.to_numpy()
+        count, start = sizes[word], (np.cumsum(sizes) - sizes)[word]
+        after = np.append(0, np.cumsum(count))
+        ids = data[np.repeat(start - after[:-1], count) + np.arange(after[-1])]
+        return ids, np.diff(after[words.offsets.to_numpy() - words.offsets[0].as_py()])
+
+
+def groups(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of at most ``rows`` rows, so that arrays over all their ids stay small."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)
 
 
 @cache
@@ -102,12 +150,6 @@ def binaries(data: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-def flat_ids(column: pa.Array, width: str) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of a column of binaries, and how many each row has."""
-    rows = column.to_pylist()
-    return np.frombuffer(b"".join(rows), width), np.array([len(r) for r in rows], np.int64) // np.dtype(width).itemsize
-
-
 def code_lengths(counts: np.ndarray, limit: int) -> np.ndarray:
     """Bits per symbol of the best prefix code without a word above ``limit`` bits (package-merge).
 
@@ -150,18 +192,10 @@ class Code:
         used = int(span.sum())
         self.id_at[:used], self.bits_at[:used] = np.repeat(ids, span), np.repeat(bits, span)
 
-    def encode(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Code bytes of consecutive documents of at least one id, each from a whole byte on.
-
-        Also returns where each document's bytes end, and every id's bit offset within its document.
-        """
+    def encode(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """Code of consecutive documents of at least one id each, and the bit offsets of their checkpoints."""
         bits = self.bits_of[ids]
-        after = np.cumsum(bits)
-        last = np.cumsum(sizes) - 1
-        begin = np.concatenate([[0], after[last][:-1]])
-        ends = np.cumsum((after[last] - begin + 7) // 8)
-        offset = after - bits - np.repeat(begin, sizes)
-        at = offset + np.repeat(8 * np.concatenate([[0], ends[:-1]]), sizes)
+        at = np.cumsum(bits) - bits
         # A code word starts in every 32-bit cell and reaches at most into the next one.
         value = self.word_of[ids] << (64 - bits - (at & 31)).astype(np.uint64)
         cell = at >> 5
@@ -169,7 +203,8 @@ class Code:
         cells = np.zeros(int(cell[-1]) + 2, np.uint64)
         cells[:-1] = np.bitwise_or.reduceat(value >> np.uint64(32), first)
         cells[1:] |= value[np.append(first[1:], len(ids)) - 1] & np.uint64(0xFFFFFFFF)
-        return cells.astype(">u4").view(np.uint8)[:ends[-1]], ends, offset
+        within = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return cells.astype(">u4").tobytes(), at[within % STRIDE == 0]
 
     def decode(self, code: bytes, checkpoints: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Ids of a block, from all its checkpoints in step."""
@@ -190,15 +225,14 @@ class Code:
 
 def _tokenized(docs: DataFrame, key: str, text: str, vocabulary: str, end_id: int, width: str) -> DataFrame:
     """``key`` and the ids of each whole text, ``width`` wide, with the end id."""
-    end = np.array([end_id], width).tobytes()
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(vocabulary)
-        for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for i in range(0, len(texts), 512):
-                ids = [np.frombuffer(b, np.uint32).astype(width).tobytes() + end for b in encoder.encode(texts[i:i + 512])]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, 512), pa.array(ids, pa.binary())], ["key", "ids"])
+        for batch in groups(batches, TEXTS):
+            ids, sizes = encoder.encode(batch.column(1))
+            ends = np.cumsum(sizes)
+            ids = np.insert(ids, ends, end_id).astype(width)
+            ends = (ends + 1 + np.arange(len(ends))) * ids.itemsize
+            yield pa.RecordBatch.from_arrays([batch.column(0), binaries(ids.view(np.uint8), ends)], ["key", "ids"])
 
     return docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")) \
         .mapInArrow(encode, "key long, ids binary")
@@ -208,8 +242,9 @@ def _counts(tokens: DataFrame, width: str) -> tuple[np.ndarray, np.ndarray]:
     """Every id that occurs, and how often; as many rows as the vocabulary has reach the driver."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            now = np.bincount(flat_ids(batch.column(0), width)[0], minlength=len(total))
+        for batch in groups(batches, COUNTED):
+            ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), width)
+            now = np.bincount(ids, minlength=len(total))
             now[:len(total)] += total
             total = now
         there = np.flatnonzero(total)
@@ -233,48 +268,30 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, key: str = "d
         spark.createDataFrame([(int(i), int(b)) for i, b in zip(ids, lengths)], "id long, bits int") \
             .coalesce(1).write.parquet(f"{path}/code")
 
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            code = Code(ids, lengths)
-            for batch in batches:
-                if not batch.num_rows:
-                    continue
-                flat, sizes = flat_ids(batch.column(1), width)
-                data, ends, offsets = code.encode(flat, sizes)
-                begin = np.cumsum(sizes) - sizes
-                marks = [offsets[b:b + n:STRIDE].tolist() for b, n in zip(begin.tolist(), sizes.tolist())]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(marks, pa.list_(pa.int64())),
-                                                  binaries(data, ends)], ["key", "size", "marks", "code"])
-
-        order = ["key", F.crc32("code"), "code"]
-        coded = tokens.mapInArrow(encode, "key long, size long, marks array<long>, code binary")
-        coded.repartitionByRange(*order[:2]).sortWithinPartitions(*order) \
-            .mapInArrow(_blocks, BLOCKS).write.option("compression", "zstd").parquet(f"{path}/blocks")
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Coded documents of one task, in order, put together to blocks of at least ``BLOCK_IDS`` ids."""
-    part, number, before, held = TaskContext.get().partitionId(), 0, 0, []
-    schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("ids_before", pa.int64()), ("n_ids", pa.int64()),
-                        ("keys", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
-                        ("checkpoints", pa.list_(pa.int64())), ("code", pa.binary())])
-
-    def block() -> pa.RecordBatch:
-        keys, sizes, marks, codes = zip(*held)
-        starts = 8 * np.cumsum([0, *map(len, codes)])
-        checkpoints = np.concatenate([np.asarray(m, np.int64) + s for m, s in zip(marks, starts)])
-        row = [part, number, before, sum(sizes), list(keys), list(sizes), checkpoints, b"".join(codes)]
-        return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
-
-    waiting = 0
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            held.append(row)
-            waiting += row[1]
-            if waiting >= BLOCK_IDS:
-                yield block()
-                number, before, waiting, held = number + 1, before + waiting, 0, []
-    if held:
-        yield block()
+        order = ["key", F.crc32("ids"), "ids"]
+        tokens.repartitionByRange(*order[:2]).sortWithinPartitions(*order) \
+            .mapInArrow(_blocks(ids, lengths, width), BLOCKS).write.option("compression", "zstd").parquet(f"{path}/blocks")
+
+
+def _blocks(ids: np.ndarray, lengths: np.ndarray, width: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Coded blocks of about ``BLOCK_IDS`` ids from the sorted documents of one task."""
+    schema = pa.schema([("part", pa.int32()), ("ids_before", pa.int64()), ("n_ids", pa.int64()), ("keys", pa.list_(pa.int64())),
+                        ("sizes", pa.list_(pa.int64())), ("checkpoints", pa.list_(pa.int64())), ("code", pa.binary())])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code, part, before = Code(ids, lengths), TaskContext.get().partitionId(), 0
+        for batch in batches:
+            sizes = pc.binary_length(batch.column(1)).to_numpy().astype(np.int64) // np.dtype(width).itemsize
+            starts = np.cumsum(sizes) - sizes
+            cuts = np.append(np.flatnonzero(np.diff(starts // BLOCK_IDS, prepend=-1)), len(sizes)).tolist()
+            for first, end in zip(cuts, cuts[1:]):
+                block, counts = batch.slice(first, end - first), sizes[first:end]
+                data, checkpoints = code.encode(np.frombuffer(b"".join(block.column(1).to_pylist()), width), counts)
+                row = [part, before, int(counts.sum()), block.column(0), counts, checkpoints, data]
+                yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
+                before += row[2]
+
+    return encode
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

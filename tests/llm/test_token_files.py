@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -24,8 +25,9 @@ def test_ids_of_words_equal_ids_of_whole_texts():
     rng = random.Random(4)
     texts = ODD_TEXTS + ["".join(rng.choices("aB É.,'\ńsdéΣ|<>1½ ", k=60)) for _ in range(500)]
     whole = Tokenizer.from_file(VOCABULARY)
-    for text, ids in zip(texts, encoder.encode(texts)):
-        assert np.frombuffer(ids, np.uint32).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+    ids, sizes = encoder.encode(pa.array([None, *texts]).slice(1))
+    for text, found in zip(texts, np.split(ids, np.cumsum(sizes)[:-1])):
+        assert found.tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def huffman_cost(counts):
@@ -57,11 +59,9 @@ def test_code_round_trip(symbols):
     sizes = np.array([1, 255, 256, 257, 512, 20_000 - 1281])
     there, counts = np.unique(ids, return_counts=True)
     code = Code(there, code_lengths(counts, 16))
-    data, ends, offsets = code.encode(ids, sizes)
-    starts = np.concatenate([[0], ends[:-1]]) * 8
-    begin = np.cumsum(sizes) - sizes
-    checkpoints = np.concatenate([offsets[b:b + n:256] + s for b, n, s in zip(begin, sizes, starts)])
-    assert (code.decode(data.tobytes(), checkpoints, sizes) == ids).all()
+    data, checkpoints = code.encode(ids, sizes)
+    assert len(checkpoints) == sum(-(-n // 256) for n in sizes.tolist())
+    assert (code.decode(data, checkpoints, sizes) == ids).all()
 
 
 def test_documents_come_back_in_order(spark, scratch, odd_documents, no_documents):
