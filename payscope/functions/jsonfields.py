@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_body"
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _SPECIAL_NUMBER_TOKENS = ('"NaN"', '"Infinity"', '"-Infinity"', '"+Infinity"', '"+NaN"', '"-NaN"')
 
 
@@ -66,14 +67,15 @@ def parsed_bodies(text: Column, members: tuple[str, ...], numeric: tuple[str, ..
                                  is_single_object(text).alias("_single"))))
 
 
-def decoded_members(members: tuple[str, ...], numeric: tuple[str, ...] = ("amount",)
+def decoded_members(members: tuple[str, ...], numeric: tuple[str, ...] = ("amount",), quoted_numbers: bool = False
                     ) -> tuple[Column, dict[str, Column]]:
     """``(malformed, {member: column})`` over the columns of :func:`parsed_bodies`.
 
     Members are matched by exact name.  Text members keep a JSON string's
     content unchanged and give any other JSON value as its JSON text.
     Numeric members give a JSON number as a double (bare ``NaN`` and
-    ``Infinity`` included) and null for strings, booleans and containers.
+    ``Infinity`` included) and null for strings, booleans and containers;
+    with ``quoted_numbers``, a string that is a JSON number counts as that number.
     Every member is null when the body is malformed.
     """
     as_text, as_num = F.col("_text"), F.col("_num")
@@ -82,6 +84,9 @@ def decoded_members(members: tuple[str, ...], numeric: tuple[str, ...] = ("amoun
     for m in members:
         if m in numeric:
             raw, num = as_text[m], as_num[m]
+            if quoted_numbers:
+                # Only a string leaves the number null and has a number's text.
+                num = F.coalesce(num, F.when(raw.rlike(JSON_NUMBER), raw.try_cast("double")))
             special = F.isnan(num) | (F.abs(num) == F.lit(float("inf")))
             out[m] = (F.when(malformed, F.lit(None).cast("double"))
                       .when(special, F.when(raw.isin(*_SPECIAL_NUMBER_TOKENS), num))

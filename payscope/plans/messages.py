@@ -42,9 +42,10 @@ def messages_of(spark: SparkSession, tables: str, topic: str, streaming: bool =
     return spread(read_messages(spark, table_path(tables, MESSAGES), topic, streaming=streaming, options=options))
 
 
-def merchant_pipeline(messages: DataFrame, threshold: float = 1000.0, cutoff: float = 0.5) -> DataFrame:
+def merchant_pipeline(messages: DataFrame, threshold: float = 1000.0, cutoff: float = 0.5,
+                      quoted_numbers: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode, parse time, score, flag and validate merchant records (stream-safe)."""
-    decoded = with_event_time(decode_transactions(messages, "merchant"))
+    decoded = with_event_time(decode_transactions(messages, "merchant", quoted_numbers, keep))
     scored = _flag(_threshold(decoded, threshold), cutoff)
     return validate_rows(scored, "merchant")
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payscope.functions.instants import latest_micros, parse_instant
 from payscope.operators import monitor, reports, topk
+from payscope.operators.drift import value_drift
 from payscope.operators.scoring import filter_anomalies as _filter
 from payscope.operators.scoring import trailing_window
 from payscope.sources.tables import read_table
@@ -146,6 +147,11 @@ def anomaly_report(spark: SparkSession, tables: str) -> DataFrame:
     return reports.anomaly_report(recent_anomalies(spark, tables), "UTC")
 
 
+def amount_drift_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each day's location amounts have moved from all earlier days', to tell when the forest needs retraining."""
+    return value_drift(_location(spark, tables))
+
+
 # Reference SQL (DuckDB dialect, tables as views of the same names) stating what
 # each monitoring job returns; the test suite compares the jobs against it.
 # Ratios are rounded half up with integer arithmetic, as the jobs do.
@@ -288,3 +294,16 @@ SELECT (row_number() OVER (ORDER BY "timestamp", id))::INTEGER AS position, id,
        amount::DOUBLE / greatest(max(amount::DOUBLE) OVER (), 550.0) AS relative, is_anomaly
 FROM top
 """
+
+AMOUNT_DRIFT_REPORT_SQL = """
+WITH r AS (SELECT ("timestamp" AT TIME ZONE 'UTC')::DATE AS d, amount AS x FROM scored_location
+           WHERE "timestamp" IS NOT NULL AND isfinite(amount)),
+v AS (SELECT x, d, count(*) AS n FROM r GROUP BY x, d),
+grid AS (SELECT days.d, xs.x, coalesce(sum(v.n) FILTER (v.d = days.d), 0) AS own, coalesce(sum(v.n) FILTER (v.d < days.d), 0) AS old
+         FROM (SELECT DISTINCT d FROM r) days CROSS JOIN (SELECT DISTINCT x FROM r) xs JOIN v ON v.x = xs.x GROUP BY days.d, xs.x),
+c AS (SELECT d, sum(own) OVER w AS own_upto, sum(old) OVER w AS old_upto, sum(own) OVER (PARTITION BY d) AS own_all,
+             sum(old) OVER (PARTITION BY d) AS old_all FROM grid WINDOW w AS (PARTITION BY d ORDER BY x))
+SELECT d AS event_date, max(own_all)::BIGINT AS row_count, max(old_all)::BIGINT AS baseline_rows,
+       CASE WHEN max(old_all) > 0 THEN max(abs(own_upto::DOUBLE / own_all - old_upto::DOUBLE / nullif(old_all, 0))) END AS drift
+FROM c GROUP BY d
+"""

@@ -14,8 +14,8 @@ from payscope.plans.messages import merchant_pipeline, messages_of
 from payscope.schemas import MERCHANT_COLUMNS, MERCHANT_TOPIC
 from payscope.session import materialized, new_run_dir
 from payscope.sources.messages import to_messages
-from payscope.sources.store import (compact_store, read_store, store_exists, upsert_by_key, write_anomaly_table,
-                                    write_quarantine, write_timeseries)
+from payscope.sources.store import (compact_store, date_files, read_quarantine, read_store, replace_dates,
+                                    store_exists, upsert_by_key, write_anomaly_table, write_quarantine, write_timeseries)
 from payscope.sources.tables import read_table
 
 QUARANTINE_COLUMNS = ("topic", "partition", "offset", "broker_time", "violations", "value")
@@ -178,3 +178,31 @@ def threshold_batch_backfill(spark: SparkSession, tables: str) -> DataFrame:
     messages = messages_of(spark, tables, MERCHANT_TOPIC)
     existing = [read_table(spark, tables, "scored_merchant")]
     return threshold_backfill(spark, messages, existing, f"{run}/scored", f"{run}/quarantine")
+
+
+def replay_quarantine(spark: SparkSession, quarantine_path: str, existing: list[DataFrame], store_path: str,
+                      quoted_numbers: bool = False) -> DataFrame:
+    """Validate quarantined merchant records again and move those that now pass into the store.
+
+    The store comes first: stored keys are never appended again, so a run
+    that stops before or while the quarantine is rewritten can be repeated.
+    Batches that arrive in the quarantine meanwhile are left for the next
+    replay.  Returns the appended rows.
+    """
+    batches = date_files(spark, quarantine_path, "batch")
+    records = read_quarantine(spark, quarantine_path, batches).withColumn("key", F.lit(None).cast("binary")) \
+        .withColumnRenamed("broker_time", "timestamp")
+    validated = materialized(merchant_pipeline(records, quoted_numbers=quoted_numbers, keep=("batch",)), "revalidated")
+    fresh = materialized(new_merchant_rows(validated, existing, store_path), "replayed")
+    write_timeseries(fresh, store_path, mode="append")
+    failing = validated.where(~F.col("accepted")).select(*QUARANTINE_COLUMNS, "batch")
+    replace_dates(failing.sortWithinPartitions("batch"), quarantine_path, batches, by="batch", whole=True)
+    return fresh
+
+
+def quarantine_replay(spark: SparkSession, tables: str) -> DataFrame:
+    """Backfill the merchant store, then replay its quarantine with amounts sent as text allowed."""
+    run = new_run_dir(spark, "quarantine-replay")
+    existing = [read_table(spark, tables, "scored_merchant")]
+    threshold_backfill(spark, messages_of(spark, tables, MERCHANT_TOPIC), existing, f"{run}/scored", f"{run}/quarantine")
+    return replay_quarantine(spark, f"{run}/quarantine", existing, f"{run}/scored", quoted_numbers=True)

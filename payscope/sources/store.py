@@ -29,6 +29,8 @@ from payscope.operators.scoring import filter_anomalies
 from payscope.session import file_system
 
 DATE = "event_date"
+QUARANTINE_SCHEMA = ("topic string, partition int, offset long, broker_time timestamp, violations array<string>, "
+                     "value binary, batch string")
 VERSION = "_version-"
 #: In a version's folder: names of the date's files that it stands in for.
 STANDS_FOR = "_stands_for"
@@ -42,13 +44,20 @@ class DateFiles:
     replaced: list[str] = field(default_factory=list)
     appended: list[str] = field(default_factory=list)
 
+    def names(self) -> list[str]:
+        """What a reader reads."""
+        return [*([f"{VERSION}{self.version}"] if self.version else []), *self.appended]
 
-def date_files(spark: SparkSession, path: str) -> dict[str, DateFiles]:
-    """The files that make up each date now, by folder name; each date is listed once."""
+
+def date_files(spark: SparkSession, path: str, by: str = DATE) -> dict[str, DateFiles]:
+    """The files that make up each date now, by folder name; each date is listed once.
+
+    Tables partitioned by another column, such as the quarantine, have versions in the same way.
+    """
     fs, root = file_system(spark, path)
     dates = {}
     for name in [e.getPath().getName() for e in fs.listStatus(root)] if fs.exists(root) else []:
-        if name.startswith(f"{DATE}="):
+        if name.startswith(f"{by}="):
             inside = [e.getPath().getName() for e in fs.listStatus(file_system(spark, f"{path}/{name}")[1])]
             version = max((int(n.removeprefix(VERSION)) for n in inside if n.startswith(VERSION)), default=0)
             replaced = _read_lines(spark, f"{path}/{name}/{VERSION}{version}/{STANDS_FOR}") if version else []
@@ -78,29 +87,29 @@ def _put_in_place(spark: SparkSession, source: str, target: str) -> None:
 
 def read_files(spark: SparkSession, path: str, dates: dict[str, DateFiles]) -> DataFrame:
     """Rows of exactly the given files, whatever is appended or rewritten meanwhile."""
-    paths = [f"{path}/{name}/{file}" for name, now in dates.items()
-             for file in [*([f"{VERSION}{now.version}"] if now.version else []), *now.appended]]
+    paths = [f"{path}/{name}/{file}" for name, now in dates.items() for file in now.names()]
     return _dated(spark.read.option("basePath", path).parquet(*paths))
 
 
-def replace_dates(rows: DataFrame, path: str, dates: dict[str, DateFiles]) -> None:
+def replace_dates(rows: DataFrame, path: str, dates: dict[str, DateFiles], by: str = DATE, whole: bool = False) -> None:
     """Let sorted ``rows`` stand in for the given files of their dates, one date after the other.
 
+    Dates without rows keep their files, unless ``whole`` says that nothing is left of them.
     A stop in between leaves some dates new and the others old; running the
     whole rewrite again completes it.
     """
     spark = rows.sparkSession
     stage = f"{path}/_staged-{uuid.uuid4().hex[:12]}"
-    rows.write.partitionBy(DATE).parquet(stage)
+    rows.write.partitionBy(by).parquet(stage)
     fs, folder = file_system(spark, stage)
-    for name in [e.getPath().getName() for e in fs.listStatus(folder)]:
-        if name.startswith(f"{DATE}="):
-            old = dates.get(name, DateFiles())
-            stands_for = fs.create(file_system(spark, f"{stage}/{name}/{STANDS_FOR}")[1], False)
-            stands_for.write(bytearray("".join(f"{n}\n" for n in [*old.replaced, *old.appended]).encode()))
-            stands_for.close()
-            fs.mkdirs(file_system(spark, f"{path}/{name}")[1])
-            _put_in_place(spark, f"{stage}/{name}", f"{path}/{name}/{VERSION}{old.version + 1}")
+    written = [n for n in (e.getPath().getName() for e in fs.listStatus(folder)) if n.startswith(f"{by}=")]
+    for name in sorted({*written, *(dates if whole else ())}):
+        old = dates.get(name, DateFiles())
+        stands_for = fs.create(file_system(spark, f"{stage}/{name}/{STANDS_FOR}")[1], False)
+        stands_for.write(bytearray("".join(f"{n}\n" for n in [*old.replaced, *old.appended]).encode()))
+        stands_for.close()
+        fs.mkdirs(file_system(spark, f"{path}/{name}")[1])
+        _put_in_place(spark, f"{stage}/{name}", f"{path}/{name}/{VERSION}{old.version + 1}")
     fs.delete(folder, True)
 
 
@@ -208,6 +217,15 @@ def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame,
     replace_dates(merged.repartitionByRange(*order).sortWithinPartitions(*order), path, present)
 
 
+def read_quarantine(spark: SparkSession, path: str, batches: dict[str, DateFiles] | None = None) -> DataFrame:
+    """Quarantined records with the ``batch`` that rejected them; the table may be empty."""
+    batches = date_files(spark, path, "batch") if batches is None else batches
+    paths = [f"{path}/{name}/{file}" for name, now in batches.items() for file in now.names()]
+    if not paths:
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return spark.read.schema(QUARANTINE_SCHEMA).option("basePath", path).parquet(*paths)
+
+
 def write_quarantine(rejected: DataFrame, path: str, label: str) -> None:
     """Write one run's or micro-batch's rejected records to ``path/batch=<label>``.
 
