@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.llm.staging import staged
+from payscope.llm.wordhash import mix
 
 CELLS = 64
 #: Finer cells of which only the parity is kept, one bit each.
@@ -118,10 +119,19 @@ def by_whole_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _shared_only(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows of keys that several nodes have, with 128 bits that identify the key's list of nodes."""
     for rows in by_whole_keys(batches):
         keys = rows["key"].to_numpy()
         same = keys[1:] == keys[:-1]
-        yield rows[np.append(same, False) | np.append(False, same)]
+        rows = rows[np.append(same, False) | np.append(False, same)]
+        if len(rows):
+            first = np.flatnonzero(np.append(True, np.diff(rows["key"].to_numpy()) != 0))
+            count = np.diff(np.append(first, len(rows)))
+            nid = rows["nid"].to_numpy().view(np.uint64)
+            for name, salt in (("list_a", 1), ("list_b", 1 << 40)):
+                total = np.add.reduceat(mix(mix(nid + np.uint64(salt))), first)
+                rows = rows.assign(**{name: np.repeat(total.view(np.int64), count)})
+            yield rows
 
 
 def _candidates(rule: Similarity, reach: int | None) -> Callable:
@@ -188,7 +198,10 @@ def linked_groups(nodes: DataFrame, keys: DataFrame, sets: Callable[[DataFrame],
     grams)`` with the sorted 64-bit members as bytes.
     """
     shared = staged(keys.repartition("key").sortWithinPartitions("key").mapInPandas(
-        _shared_only, "key long, nid long"), "shared-keys")
+        _shared_only, "key long, nid long, list_a long, list_b long"), "shared-keys")
+    # Near copies share many keys; keys with the same nodes give the same pairs, so one of them is enough.
+    telling = shared.groupBy("list_a", "list_b").agg(F.min("key").alias("key")).select("key")
+    shared = staged(shared.join(telling, "key", "left_semi").select("key", "nid"), "telling-keys")
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
