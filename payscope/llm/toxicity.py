@@ -58,7 +58,8 @@ _FOLD = np.array([c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum()
 
 def swap_identity_terms(text: str) -> str:
     """The counterfactual twin of a text: every group term replaced by another of its kind."""
-    return _TERM.sub(lambda m: SWAPS[m.group(0).lower()], text)
+    # Some letters match a term's without being the same in lower case, such as the long s.
+    return _TERM.sub(lambda m: SWAPS.get(m.group(0).casefold(), m.group(0)), text)
 
 
 def gram_codes(text: str | None, grams: tuple[int, ...] = GRAMS, bits: int = BITS) -> np.ndarray:

@@ -46,6 +46,8 @@ def test_toxicity_separates_held_out_texts_and_ignores_group_terms():
 def test_identity_terms_swap_within_their_line():
     assert toxicity.swap_identity_terms("The women met.") == "The men met."
     assert toxicity.swap_identity_terms("a womanly thing") == "a womanly thing"
+    # The long s matches an s where letter case does not count.
+    assert toxicity.swap_identity_terms("\u017fhe met the \u212aing") == toxicity.swap_identity_terms("she met the \u212aing")
 
 
 def test_toxicity_of_odd_rows(spark, odd_documents, no_documents):
