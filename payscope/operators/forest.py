@@ -26,7 +26,8 @@ gives the same forest whatever the partitioning.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import pandas as pd
 from pyspark.ml.feature import Bucketizer
@@ -35,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payscope.operators.sampling import draw_per_group, draw_rows
+from payscope.operators.stats import kth_smallest
 from payscope.session import ensure_checkpoint_dir
 
 EULER_GAMMA = 0.5772156649
@@ -59,10 +61,10 @@ class ForestModel:
     offset: float
     contamination: float
     nodes: DataFrame
+    features: tuple[str, ...] = ("amount",)
 
     def with_offset(self, offset: float) -> "ForestModel":
-        return ForestModel(self.model_id, self.trees, self.sample_size, offset,
-                           self.contamination, self.nodes)
+        return replace(self, offset=offset)
 
 
 def model_from_tables(models: DataFrame, nodes: DataFrame, model_id: int) -> ForestModel:
@@ -290,23 +292,24 @@ def training_set(df: DataFrame, n_normal: int = 10_000, n_anomalous: int = 100,
 
 
 def forest_fit(train: DataFrame, trees: int = 100, sample_size: int = 256, seed: int = 42,
-               key: str = "id", feature: str = "amount") -> tuple[DataFrame, int, int]:
+               key: str = "id", feature: str | Sequence[str] = "amount") -> tuple[DataFrame, int, int]:
     """Grow an isolation forest; returns ``(node table, sample size psi, training rows n)``.
 
     Non-finite values are dropped; fewer than two remaining rows fail.  Each
     tree draws ``psi = min(sample_size, n)`` rows without replacement by
     seeded hash rank.  A node is a leaf with one row, with all rows equal, or
     at depth ceil(log2 psi); otherwise it splits at ``p`` uniform with
-    ``min < p <= max``, drawn from ``md5(seed:tree:node)``.
+    ``min < p <= max``, drawn from ``md5(seed:tree:node)``.  With several
+    features, each split takes one of those that vary in its node at random.
 
     Trees grow in parallel with ``groupBy("tree_id").applyInPandas``: every
     group holds exactly ``psi`` rows, a bound set by ``sample_size``, never
     by the data volume.  The draws depend only on the seed, tree and node,
     so a seed gives the same forest whatever the partitioning.
     """
-    x = F.col(feature).cast("double")
-    rows = train.select(F.col(key).alias("_key"), x.alias("x")).where(
-        F.col("x").isNotNull() & ~F.isnan("x") & (F.abs("x") < F.lit(float("inf"))))
+    names = [feature] if isinstance(feature, str) else list(feature)
+    rows = train.select(F.col(key).alias("_key"), F.array(*[F.col(c).cast("double") for c in names]).alias("x")).where(
+        F.forall("x", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))))
     n = rows.count()
     if n < 2:
         raise ValueError(f"need at least two finite training rows, got {n}")
@@ -329,20 +332,24 @@ def forest_fit(train: DataFrame, trees: int = 100, sample_size: int = 256, seed:
 
         tree = int(pdf["tree_id"].iloc[0])
         out = []
-        pending = [(1, 0, pdf["x"].to_numpy(dtype="float64"))]
+        pending = [(1, 0, np.stack(pdf["x"].to_list()).astype("float64"))]
         while pending:
             node, depth, values = pending.pop()
-            lo, hi, size = float(values.min()), float(values.max()), len(values)
-            if depth >= max_depth or size == 1 or lo == hi:
+            low, high, size = values.min(axis=0), values.max(axis=0), len(values)
+            varying = np.flatnonzero(low < high)
+            if depth >= max_depth or size == 1 or not len(varying):
                 out.append((tree, node, None, None, size, depth))
                 continue
             digest = hashlib.md5(f"{seed}:{tree}:{node}".encode()).hexdigest()
             u = int(digest[:13], 16) / float(16 ** 13)
+            chosen = int(varying[int(digest[13:], 16) % len(varying)])
+            lo, hi = float(low[chosen]), float(high[chosen])
             p = lo + (hi - lo) * (1.0 - u)
             p = hi if p <= lo else min(p, hi)
-            out.append((tree, node, 0, p, size, depth))
-            pending.append((2 * node, depth + 1, values[values < p]))
-            pending.append((2 * node + 1, depth + 1, values[values >= p]))
+            out.append((tree, node, chosen, p, size, depth))
+            left = values[:, chosen] < p
+            pending.append((2 * node, depth + 1, values[left]))
+            pending.append((2 * node + 1, depth + 1, values[~left]))
         frame = pd.DataFrame(out, columns=["tree_id", "node_id", "feature", "split", "size", "depth"])
         frame["feature"] = frame["feature"].astype("Int32")
         return frame
@@ -400,6 +407,25 @@ def forest_calibrate(train: DataFrame, model: ForestModel, contamination: float
     return offset, int(n)
 
 
+def joint_offset(train: DataFrame, model: ForestModel, contamination: float = 0.01) -> float:
+    """``contamination`` quantile of the raw scores of a forest over several features.
+
+    Scores are cut off after 12 decimals, so that no row tied at the offset
+    lies below it.  The two neighbouring scores are found from counts per
+    bucket, never by sorting all rows in one task.
+    """
+    raw = score_by_tree_walk(train, model.with_offset(0.0), list(model.features), "_raw").where(~F.isnan("_raw"))
+    units = raw.select(F.lit(0).alias("_all"), F.floor(F.col("_raw") * 1e12).alias("_units")).persist()
+    n = units.count()
+    if not n:
+        raise ValueError("no training rows to calibrate on")
+    place = contamination * (n - 1)
+    low, high = (kth_smallest(units, ["_all"], "_units", F.lit(min(rank, n)), 1_000_000).first()["kth"] / 1e12
+                 for rank in (math.floor(place) + 1, math.floor(place) + 2))
+    units.unpersist()
+    return low + (place - math.floor(place)) * (high - low)
+
+
 def forest_offset_approx(train: DataFrame, model: ForestModel, contamination: float = 0.01,
                          accuracy: int = 10_000, steps: ScoringSteps | None = None,
                          feature: str = "amount") -> tuple[float, int]:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.operators import forest as fo
+from payscope.operators.rolling_offsets import renew_summaries, rolling_offsets
 from payscope.operators.reports import flag_quality, scorer_agreement as _agreement
 from payscope.session import new_run_dir
 from payscope.sources.model_store import load_forest, save_forest
+from payscope.sources.store import read_store
 from payscope.sources.tables import read_table
 
 MODEL_ID = 1
@@ -107,6 +109,28 @@ def forest_model_training(spark: SparkSession, tables: str) -> DataFrame:
     return train_forest_model(spark, _location(spark, tables), path, int(existing) + 1)
 
 
+def train_joint_forest(spark: SparkSession, rows: DataFrame, features: tuple[str, ...], model_path: str, model_id: int,
+                       trees: int = 100, sample_size: int = 256, contamination: float = 0.01, seed: int = SEED) -> DataFrame:
+    """Fit, calibrate and save a forest over several features, then score ``rows`` with the saved model.
+
+    Payments that are unusual only in combination, such as a large amount at
+    an odd hour, stand out from such a forest and not from one per feature.
+    """
+    nodes, psi, _ = fo.forest_fit(rows, trees, sample_size, seed, feature=features)
+    model = fo.ForestModel(model_id, trees, psi, 0.0, contamination, nodes, features)
+    save_forest(spark, model.with_offset(fo.joint_offset(rows, model, contamination)), model_path)
+    saved = load_forest(spark, model_path, model_id)
+    return fo.score_by_tree_walk(rows, saved, list(saved.features)).withColumn(
+        "is_anomaly", F.coalesce(F.col("anomaly_score") < 0, F.lit(False)))
+
+
+def rolling_forest_offsets(spark: SparkSession, tables: str) -> DataFrame:
+    """Summarise model 1's scores per day, then take each trailing week's offset from the stored summaries."""
+    path = new_run_dir(spark, "score-summaries")
+    renew_summaries(_location(spark, tables), saved_model(spark, tables), path)
+    return rolling_offsets(read_store(spark, path))
+
+
 def forest_model_store(spark: SparkSession, tables: str) -> DataFrame:
     """Save model 1 as node and parameter tables, load it back with validation."""
     model = saved_model(spark, tables)
@@ -189,3 +213,9 @@ SELECT true_pos, false_pos, false_neg, true_neg,
        CASE WHEN true_pos + false_pos > 0 THEN true_pos / (true_pos + false_pos) END AS precision,
        CASE WHEN true_pos + false_neg > 0 THEN true_pos / (true_pos + false_neg) END AS recall
 FROM c"""
+
+ROLLING_FOREST_OFFSETS_SQL = _FOREST_WALK + """,
+day AS (SELECT (l."timestamp" AT TIME ZONE 'UTC')::DATE AS d, round(raw.raw, 12) AS raw FROM scored_location l JOIN raw USING (id)
+        WHERE l."timestamp" IS NOT NULL AND isfinite(l.amount))
+SELECT e.d AS event_date, count(*)::BIGINT AS row_count, quantile_disc(day.raw, 0.01) AS "offset"
+FROM (SELECT DISTINCT d FROM day) e JOIN day ON day.d BETWEEN e.d - 6 AND e.d GROUP BY e.d"""

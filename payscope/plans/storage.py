@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.functions.envelope import utc_date
+from payscope.functions.instants import parse_instant
 from payscope.operators.conform import conform_merchant
 from payscope.operators.dedup import append_unique, one_per_key
 from payscope.operators.forest import forest_predict
+from payscope.operators.topk import alerts_since
 from payscope.plans.forest_jobs import saved_model
 from payscope.plans.messages import merchant_pipeline, messages_of
+from payscope.plans.monitoring import ALERT_CURSOR
 from payscope.schemas import MERCHANT_COLUMNS, MERCHANT_TOPIC
 from payscope.session import materialized, new_run_dir
 from payscope.sources.messages import to_messages
@@ -206,3 +209,33 @@ def quarantine_replay(spark: SparkSession, tables: str) -> DataFrame:
     existing = [read_table(spark, tables, "scored_merchant")]
     threshold_backfill(spark, messages_of(spark, tables, MERCHANT_TOPIC), existing, f"{run}/scored", f"{run}/quarantine")
     return replay_quarantine(spark, f"{run}/quarantine", existing, f"{run}/scored", quoted_numbers=True)
+
+
+def user_histories(store: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Every stored row of the users in a short list of alerts, with ``is_alert`` for the alerts themselves.
+
+    The users become literals of the scan's filter, so dates and row groups
+    without them are skipped by statistics and Bloom filters.
+    """
+    # As many rows as the alert read returns at most.
+    found = alerts.select("id", "timestamp", "user_id").collect()
+    rows = store.where(F.col("user_id").isin(sorted({r["user_id"] for r in found})))
+    keys = alerts.select("id", "timestamp", F.lit(True).alias("_alert")).distinct()
+    return rows.join(F.broadcast(keys), ["id", "timestamp"], "left").select(
+        *MERCHANT_COLUMNS, F.coalesce("_alert", F.lit(False)).alias("is_alert"))
+
+
+def alert_user_histories(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole history of the users in the newest alerts, from a store laid out for reads of single users."""
+    path = new_run_dir(spark, "merchant-histories")
+    write_timeseries(read_table(spark, tables, "scored_merchant"), path, find_by="user_id")
+    store = read_store(spark, path)
+    return user_histories(store, alerts_since(store, parse_instant(ALERT_CURSOR), 10))
+
+
+ALERT_USER_HISTORIES_SQL = """
+WITH alerts AS (SELECT id, "timestamp", user_id FROM scored_merchant WHERE is_anomaly AND "timestamp" > TIMESTAMPTZ '2026-03-29 00:00:00+00'
+                ORDER BY "timestamp" DESC, id DESC LIMIT 10)
+SELECT m.*, EXISTS (SELECT 1 FROM alerts a WHERE a.id = m.id AND a."timestamp" = m."timestamp") AS is_alert
+FROM scored_merchant m WHERE m.user_id IN (SELECT user_id FROM alerts)
+"""

@@ -19,12 +19,11 @@ from payscope.operators.forest import ForestModel
 NODE_COLUMNS = ("tree_id", "node_id", "feature", "split", "size", "depth")
 
 
-def save_forest(spark: SparkSession, model: ForestModel, path: str,
-                features: tuple[str, ...] = ("amount",)) -> None:
+def save_forest(spark: SparkSession, model: ForestModel, path: str) -> None:
     """Write the model's parameter row and node table under ``path``."""
     params = spark.createDataFrame(
         [(model.model_id, model.trees, model.sample_size, model.contamination, model.offset,
-          list(features), dt.datetime.now(dt.timezone.utc))],
+          list(model.features), dt.datetime.now(dt.timezone.utc))],
         "model_id int, trees int, sample_size int, contamination double, offset double, "
         "features array<string>, trained_at timestamp")
     (params.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -68,4 +67,4 @@ def load_forest(spark: SparkSession, path: str, model_id: int) -> ForestModel:
              .select(*NODE_COLUMNS))
     validate_forest(nodes, int(params["trees"]))
     return ForestModel(model_id, int(params["trees"]), int(params["sample_size"]),
-                       float(params["offset"]), float(params["contamination"]), nodes)
+                       float(params["offset"]), float(params["contamination"]), nodes, tuple(params["features"]))

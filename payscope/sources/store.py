@@ -143,7 +143,8 @@ def with_event_date(df: DataFrame, ts: str = "timestamp") -> DataFrame:
 
 
 def write_timeseries(df: DataFrame, path: str, mode: str = "overwrite",
-                     sort_by: Sequence[str] = ("user_id", "timestamp"), balance: bool = True) -> None:
+                     sort_by: Sequence[str] = ("user_id", "timestamp"), balance: bool = True,
+                     find_by: str | None = None) -> None:
     """Write rows into ``path`` partitioned by ``event_date``, sorted by ``sort_by``.
 
     ``mode="overwrite"`` replaces only the dates present in ``df``, each at once;
@@ -151,6 +152,7 @@ def write_timeseries(df: DataFrame, path: str, mode: str = "overwrite",
     first (a sampling pass, worth it for bulk writes, and it splits a hot
     date over several writers); micro-batch appends rebalance by date
     instead: one file per date of a small batch, several tasks for a large one.
+    Reads of single values of ``find_by`` skip row groups by a Bloom filter.
     """
     dated = df if DATE in df.columns else with_event_date(df)
     order = [DATE, *sort_by]
@@ -160,7 +162,8 @@ def write_timeseries(df: DataFrame, path: str, mode: str = "overwrite",
     if present:
         replace_dates(laid, path, present)
         return
-    (laid.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    options = {f"parquet.bloom.filter.enabled#{find_by}": "true"} if find_by else {}
+    (laid.write.mode(mode).option("partitionOverwriteMode", "dynamic").options(**options)
      .partitionBy(DATE).parquet(path))
 
 
