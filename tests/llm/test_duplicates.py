@@ -168,6 +168,15 @@ def test_recurring_lines_go_and_copies_stay(corpus, odd_documents, no_documents)
     assert drop_recurring_lines(no_documents).count() == 0
 
 
+def test_short_lines_need_a_share_of_all_documents(corpus):
+    """Program files made up for the test share short lines, and one long notice."""
+    notice = "this file is part of the example suite and may be used by anyone"
+    texts = [f"import os\n{prose(i, 60)}\nreturn None" + f"\n{notice}" * (i % 2) for i in range(20)]
+    texts += [prose(100 + i, 60) for i in range(20)]
+    rows = {r["row"].doc_id: r for r in drop_recurring_lines(corpus(texts), short_share=0.6).collect()}
+    assert all(rows[i].text == text.replace(f"\n{notice}", "") for i, text in enumerate(texts))
+
+
 def test_edited_copies_keep_their_own_lines(corpus):
     rng = random.Random(12)
     texts = []
