@@ -5,8 +5,10 @@ document's words are streamed through it, which gives the longest notice run
 ending at each word.  Where a long run occurs, each notice is matched by
 itself, and its long matches are chained in order across other words, such as
 an inserted product name, within a span relative to the notice's length.  A
-notice is reported when a chain covers most of its words.  Fixed phrases are
-counted besides.
+notice is reported when a chain covers most of its words.  Where notices lie on
+the same words, the one that covers most of them counts (ties: the one covered
+more fully), so the words that restrict a licence keep its freer relative from
+being reported.  Fixed phrases are counted besides.
 
 Nulls and ties: null and empty texts have no words, no labels and score 0;
 overlapping phrases all count; repeated rows are scanned alike; an empty
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import product
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +34,39 @@ NOTICES = (
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("gpl", "this work is licensed under the gnu general public license version 3"),
-    ("gpl", "free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software"),
     ("mpl-2.0", "subject to the terms of the mozilla public license version 2.0"),
-    ("cc-by", "licensed under a creative commons attribution 4.0 international license"),
-    ("cc-by-nc", "licensed under cc by nc 4.0"),
-    ("cc-by-sa", "licensed under cc by sa 4.0"),
     ("cc0", "dedicated to the public domain under cc0"),
 )
+#: Licences of the GNU family, by the word before "general public license".
+GNU = {"gpl": "", "lgpl": "lesser", "agpl": "affero"}
+GNU_WORDINGS = (
+    "this work is licensed under the gnu {} general public license version 3",
+    "free software you can redistribute it and or modify it under the terms of the gnu {} general public license",
+)
+#: The six Creative Commons licences with attribution, by the terms added to it.
+CREATIVE_COMMONS = ("", "nc", "sa", "nd", "nc sa", "nc nd")
+#: Spellings of these terms.
+TERMS = {"nc": ("nc", "noncommercial", "non commercial"), "sa": ("sa", "sharealike", "share alike"),
+         "nd": ("nd", "noderivatives", "noderivs", "no derivatives")}
+
+
+def family_notices() -> Iterator[tuple[str, str]]:
+    """Notices of licences that differ from a freer one by a few words."""
+    for label, word in GNU.items():
+        for wording in GNU_WORDINGS:
+            yield label, wording.format(word)
+    for terms in CREATIVE_COMMONS:
+        label = "-".join(["cc", "by", *terms.split()])
+        for spelling in product(*(TERMS[t] for t in terms.split())):
+            added = " ".join(spelling)
+            yield label, f"creative commons attribution {added}"
+            yield label, f"licensed under a creative commons attribution {added} 4.0 international license"
+        if terms:
+            yield label, f"cc by {terms}"
+
+
 SHORTEST_MATCH = 3
 COVERED = 0.8
 #: Words from the start to the end of a chain, per word of the notice.
@@ -119,7 +147,7 @@ class NoticeAutomaton:
 class LicenseScanner:
     """Base phrases and notices, looked up in the words of a document."""
 
-    def __init__(self, phrases: dict[str, str] = PHRASES, notices=NOTICES):
+    def __init__(self, phrases: dict[str, str] = PHRASES, notices=(*NOTICES, *family_notices())):
         self.phrases = [(p.encode().split(), label) for p, label in phrases.items()]
         self.labels = [label for label, _ in notices]
         self.notices = [words_of(text) for _, text in notices]
@@ -145,31 +173,36 @@ class LicenseScanner:
                     if any(self.automaton.matches(stretch)):
                         stretches.append((places[run], stretch))
                 run = n
-        for label, share in self.chained(stretches):
+        full, most = [], {}
+        for label, start, stop, covered, share in self.chained(stretches):
             best = max(best, share)
             if share >= COVERED:
-                labels.add(label)
+                full.append((label, start, stop, (covered, share)))
+                for place in range(start, stop):
+                    most[place] = max(most.get(place, (0, 0.0)), (covered, share))
+        labels.update(label for label, start, stop, fit in full if all(most[place] == fit for place in range(start, stop)))
         return (len(words), len(base), min(base, default=None), max(base, default=None),
                 ",".join(sorted(found)), ",".join(sorted(labels)), best)
 
-    def chained(self, stretches: list[tuple[int, list[bytes]]]) -> Iterator[tuple[str, float]]:
-        """Notices matched in stretches of licence words (place and words), with the largest share covered in order."""
+    def chained(self, stretches: list[tuple[int, list[bytes]]]) -> Iterator[tuple[str, int, int, int, float]]:
+        """Chains of matches with a notice in stretches of licence words (place and words), the longest from each match.
+
+        Each is ``(label, first word, end, words covered, share of the notice)``.
+        """
         for label, notice, automaton in zip(self.labels, self.notices, self.single) if stretches else ():
             matches = [(at + i, size, automaton.ends[state][0])
                        for at, words in stretches for i, size, state in automaton.matches(words)]
-            most = 0
             for first, (stop, size, _) in enumerate(matches):
-                limit = stop - size + SPAN * len(notice)
+                start = stop - size
                 covered = {first: size}
                 for j in range(first + 1, len(matches)):
                     stop, size, end = matches[j]
-                    if stop > limit:
+                    if stop > start + SPAN * len(notice):
                         break
                     covered[j] = max((c + min(size, end - matches[i][2], stop - matches[i][0])
                                       for i, c in covered.items() if matches[i][2] < end), default=0)
-                most = max(most, *covered.values())
-            if most:
-                yield label, most / len(notice)
+                last = max(covered, key=covered.get)
+                yield label, start, matches[last][0], covered[last], covered[last] / len(notice)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

@@ -146,6 +146,41 @@ def test_notices_are_chained_across_inserted_words(text, labels, score):
     assert license_scan.LicenseScanner().scan(text)[-2:] == (labels, pytest.approx(score))
 
 
+GNU_TEXT = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+            "Public License as published by the Free Software Foundation, either version 3 of the License.")
+
+
+@pytest.mark.parametrize("text, labels", [
+    ("Licensed under a Creative Commons Attribution 4.0 International License.", "cc-by"),
+    ("Creative Commons Attribution-NonCommercial 4.0", "cc-by-nc"),
+    ("licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "cc-by-sa"),
+    ("Creative Commons Attribution-NoDerivatives 4.0 International", "cc-by-nd"),
+    ("under the Creative Commons Attribution-Non-Commercial-Share Alike 3.0 licence", "cc-by-nc-sa"),
+    ("licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 4.0 International License", "cc-by-nc-nd"),
+    (GNU_TEXT.format(""), "gpl"),
+    (GNU_TEXT.format("Lesser "), "gpl,lgpl"),
+    (GNU_TEXT.format("Affero "), "agpl,gpl"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+     "granted, provided that the above copyright notice and this permission notice appear in all copies.", "isc"),
+    ("This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+     "liable for any damages arising from the use of this software.", "zlib"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+     "documentation files, to deal in the Software without restriction, including without limitation the rights to use, "
+     "copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software.", "mit"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+     "following conditions are met: redistributions of source code must retain the above copyright notice.", "bsd"),
+    ("One part: Creative Commons Attribution 4.0." + " word" * 9 + " The other: Creative Commons Attribution-ShareAlike.",
+     "cc-by,cc-by-sa"),
+])
+def test_restricted_licenses_do_not_get_the_label_of_a_freer_one(text, labels):
+    """Where ``gpl`` stands beside another label, it is that of the fixed phrase."""
+    scanner = license_scan.LicenseScanner()
+    found = scanner.scan(text)
+    assert found[5] == labels and found[6] == 1.0
+    if "gpl" in labels.split(",") and labels != "gpl":
+        assert found[4] == "gpl"
+
+
 def test_automaton_finds_the_longest_notice_runs():
     rng = random.Random(8)
     notices = [[rng.choice([b"a", b"b", b"c"]) for _ in range(12)] for _ in range(4)]
