@@ -1,7 +1,7 @@
 """Training-corpus pipeline: from raw documents to a weighted, clean mix.
 
 Every stage takes ``(spark, docs, tables)`` and returns the documents that it
-keeps, with the same columns; the last one returns the mix.  ``run`` writes
+keeps, with the same columns; the last one adds how often the mix holds each.  ``run`` writes
 each stage's result as Parquet and reads it again as the next one's input.
 """
 
@@ -44,8 +44,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Weigh the sources of what is left."""
-    return mix_sources(docs)
+    """Weigh the sources of what is left; ``copies`` tells how often the mix holds each document."""
+    return mix_sources(docs, whole=True)
 
 
 STAGES = [

@@ -1,18 +1,19 @@
 """Finding benchmark passages in documents by q-gram filtering.
 
 Texts are lower-cased and everything but letters and digits becomes a single
-blank.  Benchmark items are cut into overlapping pieces, long ones that bear
-more edits and short ones, of which every excerpt of ``EXCERPT`` bytes holds
-one.  Items shorter than ``SHORTEST`` bytes are matched as whole word
-sequences instead.  By the q-gram lemma
+blank; runs of one character count as eight of it at most.  Benchmark items are
+cut into overlapping pieces, long ones that bear more edits and short ones, of
+which every excerpt of ``EXCERPT`` bytes holds one.  Items shorter than
+``SHORTEST`` bytes are one piece with the blanks around it, or, where they are
+too short for a single edit, a sequence of whole words.  By the q-gram lemma
 a place that holds a piece of length ``m`` with at most ``e`` edits shares at
 least ``m + 1 - q - q * e`` of its q-grams, all on neighbouring diagonals.
 Shared q-grams are counted in overlapping diagonal bands; bands that reach
 the bound are verified by a banded alignment.
 
-Nulls and ties: null and empty texts hold nothing; items without words are
-never found; an item of one word is found wherever that word stands; repeated
-items are all reported; empty tables give no matches.
+Nulls and ties: null and empty texts hold nothing; items of a single word are no
+passage, and they and items without words are never found; repeated items are
+all reported; empty tables give no matches.
 """
 
 from __future__ import annotations
@@ -39,18 +40,30 @@ EDIT_RATE = 0.07
 #: Benchmark text searched for in one pass over the documents.
 BLOCK_BYTES = 1 << 24
 BAND = int(PIECE * EDIT_RATE) + 1
+#: Pairs of equal q-grams counted at once, which bounds the memory that repetitive texts take.
+PAIRS = 1 << 20
 
 _FOLD = np.array([c if c > 127 or chr(c).isalnum() else 32 for c in range(256)], np.uint8)
 _HASH = np.uint64(0x9E3779B97F4A7C15)
 
 
 def folded(text: str | None) -> np.ndarray:
-    """UTF-8 bytes in lower case, with single blanks for everything between words."""
+    """UTF-8 bytes in lower case, with single blanks between words and no byte more than ``Q`` times in a row."""
     data = _FOLD[np.frombuffer((text or "").lower().encode("utf-8", "surrogatepass"), np.uint8)]
     blank = data == 32
     keep = ~blank
     keep[1:] |= ~blank[:-1]
-    return data[keep]
+    data = data[keep]
+    changes = np.flatnonzero(data[1:] != data[:-1]) + 1
+    lengths = np.diff(changes, prepend=0, append=len(data))
+    if lengths.max(initial=0) <= Q:
+        return data
+    return np.repeat(data[np.concatenate([[0], changes])], np.minimum(lengths, Q))
+
+
+def spaced(data: np.ndarray) -> np.ndarray:
+    """A folded text with one blank at either end."""
+    return np.frombuffer(b" " + data.tobytes().strip() + b" ", np.uint8)
 
 
 def grams(data: np.ndarray) -> np.ndarray:
@@ -81,6 +94,11 @@ def cuts(length: int) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def edits_allowed(size: int) -> int:
+    """Edits that a piece of so many bytes bears while it still shares a q-gram with its place."""
+    return min(int(size * EDIT_RATE), max(0, size - Q) // Q)
+
+
 def word_runs(data: np.ndarray, words: int) -> np.ndarray:
     """Hashes of all runs of so many words."""
     hashes = word_hashes(data, *word_bounds(data))
@@ -109,7 +127,12 @@ class PassageIndex:
                 for start, end in cuts(len(data)):
                     self.pieces.append(data[start:end])
                     self.items.append(item)
-            elif words := len(word_bounds(data)[0]):
+            elif (words := len(word_bounds(data)[0])) > 1:
+                whole = spaced(data)
+                if edits_allowed(len(whole)):
+                    self.pieces.append(whole)
+                    self.items.append(item)
+                    continue
                 short.setdefault(words, []).append((int(word_runs(data, words)[0]), item))
         self.short = {words: (np.array([c for c, _ in sorted(rows)], np.uint64), [i for _, i in sorted(rows)])
                       for words, rows in short.items()}
@@ -120,7 +143,7 @@ class PassageIndex:
         self.piece = np.repeat(np.arange(len(codes)), [len(c) for c in codes])[order]
         self.place = np.concatenate([np.arange(len(c)) for c in codes])[order]
         self.size = np.array([len(p) for p in self.pieces], int)
-        self.budget = (self.size * EDIT_RATE).astype(int)
+        self.budget = np.array([edits_allowed(n) for n in self.size.tolist()], int)
         self.need = self.size + 1 - Q - Q * self.budget
 
     def known(self) -> np.ndarray:
@@ -139,9 +162,29 @@ class PassageIndex:
                 hits.update(items[low[i]:high[i]])
         return hits
 
+    def shared(self, code: np.ndarray, at: np.ndarray, spread: int) -> tuple[np.ndarray, np.ndarray]:
+        """Equal q-grams of the text and the pieces, counted per piece and band of diagonals.
+
+        Bands are numbered ``piece * spread + diagonal``.  Pairs are counted in blocks.
+        """
+        low = np.searchsorted(self.code, code, "left")
+        many = np.searchsorted(self.code, code, "right") - low
+        before = np.cumsum(many) - many
+        bands = counts = np.zeros(0, int)
+        for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(before // PAIRS)) + 1):
+            n = many[part]
+            entry = np.repeat(low[part] - (before[part] - before[part[0]]), n) + np.arange(n.sum())
+            own = self.piece[entry] * spread + (np.repeat(at[part], n) - self.place[entry] + PIECE) // BAND
+            found, new = np.unique(np.concatenate([own, own - 1]), return_counts=True)
+            if len(bands):
+                found, place = np.unique(np.concatenate([bands, found]), return_inverse=True)
+                new = np.bincount(place, np.concatenate([counts, new])).astype(int)
+            bands, counts = found, new
+        return bands, counts
+
     def found(self, text: str | None, known: np.ndarray) -> list[int]:
         """The items that occur in a text, whole or by a piece, sorted."""
-        data = folded(text)
+        data = spaced(folded(text))
         hits = self.whole(data)
         code = grams(data)
         at = np.flatnonzero(known[(code * _HASH) >> np.uint64(42)]) if len(self.pieces) else np.zeros(0, int)
@@ -151,23 +194,20 @@ class PassageIndex:
         at = at[dense]
         if not len(at):
             return sorted(hits)
-        low = np.searchsorted(self.code, code[at], "left")
-        many = np.searchsorted(self.code, code[at], "right") - low
-        entry = np.repeat(low - (np.cumsum(many) - many), many) + np.arange(many.sum())
-        piece = self.piece[entry]
-        diagonal = (np.repeat(at, many) - self.place[entry] + PIECE) // BAND
         spread = len(data) // BAND + PIECE
-        bands, shared = np.unique(np.concatenate([piece * spread + diagonal, piece * spread + diagonal - 1]),
-                                  return_counts=True)
+        bands, shared = self.shared(code[at], at, spread)
+        # Repetitive texts offer the same bytes again and again; they are aligned once.
+        tried: set[tuple[int, bytes]] = set()
         for band in bands[shared >= self.need[bands // spread]]:
             piece, diagonal = divmod(int(band), spread)
-            if self.items[piece] in hits:
-                continue
             start = max(0, diagonal * BAND - PIECE - BAND)
             region = data[start:start + PIECE + 5 * BAND]
+            place = (piece, region.tobytes())
+            if self.items[piece] in hits or place in tried:
+                continue
+            tried.add(place)
             words = self.pieces[piece]
-            if words.tobytes() in region.tobytes() or \
-                    edits_within(words, region, 4 * BAND) <= self.budget[piece]:
+            if words.tobytes() in place[1] or edits_within(words, region, 4 * BAND) <= self.budget[piece]:
                 hits.add(self.items[piece])
         return sorted(hits)
 

@@ -27,6 +27,7 @@ SHARE = 1.5
 MAX_COPIES = 2
 BUCKETS = 64
 FIT_WINDOW = 1 << 16
+MIXED = ("size", "source_size", "target", "taken", "copies")
 
 
 def source_targets(totals: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
@@ -113,12 +114,20 @@ def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
-                copies: int = MAX_COPIES, seed: int = 17) -> DataFrame:
-    """Per document: its size, its source's size and target, and the words the mix takes of it."""
-    sized = staged(docs.select(
+                copies: int = MAX_COPIES, seed: int = 17, whole: bool = False) -> DataFrame:
+    """Per document: its size, its source's size and target, and the words the mix takes of it.
+
+    With ``whole``, all columns of the document stand before these, and the
+    number of times that the mix holds it (``copies``, 0 if left out) after
+    them; document columns named like one of the mix are left out.
+    """
+    measured = docs.select(
         "doc_id", "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        seeded(seed, "doc_id").alias("draw")), "mix-sizes")
+        seeded(seed, "doc_id").alias("draw"),
+        *([F.xxhash64("text").alias("content"), F.struct(*[c for c in docs.columns if c not in MIXED]).alias("row")]
+          if whole else []))
+    sized = staged(measured.drop("content", "row"), "mix-sizes")
     bucket = F.pmod("draw", F.lit(BUCKETS)).alias("bucket")
     by_bucket = sized.groupBy("source", "size", bucket).agg(F.count("*").alias("n"))
     by_size = sized.groupBy("source", "size").agg(F.count("*").alias("n"))
@@ -132,14 +141,18 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     cut = (b.join(f, F.col("b.source").eqNullSafe(F.col("f.source")) & (F.col("b.size") == F.col("f.size")))
            .select("b.*", "source_size", "target", "passes", "extra")
            .withColumn("open", F.col("extra") - F.coalesce(F.sum("n").over(seen), F.lit(0))))
-    ranked = sized.withColumn("bucket", bucket).withColumn(
-        "place", F.row_number().over(Window.partitionBy("source", "size", "bucket").orderBy("draw", "doc_id")))
-    r, c = ranked.alias("r"), cut.alias("c")
-    on = (F.col("r.source").eqNullSafe(F.col("c.source")) & (F.col("r.size") == F.col("c.size"))
-          & (F.col("r.bucket") == F.col("c.bucket")))
-    taken = F.col("r.size") * (F.col("passes") + (F.col("place") <= F.col("open")).cast("int"))
-    return r.join(c, on).select("doc_id", "r.size", "source_size", "target", taken.cast("long").alias("taken"),
-                                "r.source")
+    # Rows that tie in all of this are equal, so it does not matter which of them is taken.
+    order = ("draw", "doc_id", "content") if whole else ("draw", "doc_id")
+    # One struct as key: nulls are equal in it, and ranking and join share one shuffle.
+    group = F.struct("source", "size", "bucket").alias("group")
+    ranked = (measured if whole else sized).withColumn("bucket", bucket).withColumn("group", group).withColumn(
+        "place", F.row_number().over(Window.partitionBy("group").orderBy(*order)))
+    times = F.col("passes") + (F.col("place") <= F.col("open")).cast("int")
+    mixed = ranked.join(cut.select(group, "source_size", "target", "passes", "open"), "group").withColumn("copies", times) \
+        .withColumn("taken", (F.col("size") * F.col("copies")).cast("long"))
+    if whole:
+        return mixed.select("row.*", *MIXED)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def mixed_documents(spark, tables: str) -> DataFrame:

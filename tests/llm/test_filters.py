@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import fnmatch
 import random
+import time
 
 import numpy as np
 import pytest
@@ -222,11 +223,30 @@ def test_every_excerpt_and_every_short_item_is_found():
     for at in range(len(item) - decontamination.EXCERPT + 1):
         excerpt = item[at:at + decontamination.EXCERPT]
         assert index.found(f"{prose(951, 20)} {excerpt} {prose(952, 20)}", known) == [1]
-    assert index.found("So: who\nWROTE it, then", known) == [2, 3, 4]
-    assert index.found("who wrote items", known) == [4]
+    assert index.found("So: who\nWROTE it, then", known) == [2, 3]
+    assert index.found("who wrote items", known) == []
     assert index.found("whowrote it", known) == index.found("", known) == []
 
 
+def test_short_items_bear_edits_in_proportion():
+    index = decontamination.PassageIndex([(1, "Name the longest river"), (2, "river"), (3, "of it")])
+    known = index.known()
+    assert index.found("name the longest river", known) == index.found("Now: name the longezt river!", known) == [1]
+    assert index.found("name the strongest driver", known) == index.found("a river", known) == []
+    assert index.found("most of it", known) == [3] and index.found("most of its", known) == []
+
+
+def test_repetitive_texts_take_bounded_time():
+    item = f"{'a' * 200} {prose(960, 30)} {'ab' * 60}"
+    index = decontamination.PassageIndex([(1, item), (2, prose(961, 30))])
+    known = index.known()
+    began = time.monotonic()
+    assert index.found("a" * 1_000_000, known) == []
+    assert index.found("a" * 1_000_000 + item + "b" * 1_000_000, known) == [1]
+    assert index.found("ab" * 50_000, known) == [1]
+    assert time.monotonic() - began < 20
+
+
 def test_alignment_counts_edits_like_the_full_table():
     rng = np.random.default_rng(3)
     for _ in range(30):

@@ -100,6 +100,12 @@ def test_mix_of_odd_rows_is_repeatable(odd_documents, no_documents):
     assert len(rows) == odd_documents.count() and all(r.taken <= 2 * r.size for r in rows)
     assert sum(r.size for r in rows) == sum(len((r.text or "").split()) for r in odd_documents.select("text").collect())
     assert mix_sources(no_documents).count() == 0
+    whole = mix_sources(odd_documents, whole=True)
+    assert whole.columns[:5] == ["doc_id", "text", "lang", "source", "n_chars"] and len(set(whole.columns)) == len(whole.columns)
+    assert sorted(whole.select("doc_id", "size", "source_size", "target", "taken", "source").collect(), key=str) == rows
+    texts = sorted(str((r.doc_id, r.text)) for r in odd_documents.collect())
+    assert sorted(str((r.doc_id, r.text)) for r in whole.collect()) == texts
+    assert all(r.taken == r.copies * r.size == r.copies * len((r.text or "").split()) for r in whole.collect())
 
 
 @pytest.fixture()
