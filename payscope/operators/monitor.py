@@ -8,7 +8,7 @@ and only then fan out to windows, so no row is copied once per window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.functions.envelope import utc_date, utc_floor
@@ -169,3 +169,39 @@ def location_anomaly_counts(df: DataFrame) -> DataFrame:
     return df.groupBy("location").agg(F.count(F.lit(1)).alias("total_count"),
                                       F.count_if(_flagged()).alias("anomaly_count"),
                                       F.avg("anomaly_score").alias("mean_score"))
+
+
+def common_purchase_points(df: DataFrame) -> DataFrame:
+    """Per merchant: its users, and those who paid there before their first flagged payment anywhere.
+
+    Many such users at one merchant hint that card data was stolen there.
+    Payments are reduced to the first one per merchant and user before users
+    meet their first flag, so a busy user costs one row per merchant.  Rows
+    without a user count for no one.
+    """
+    first_flag = df.where(_flagged()).groupBy("user_id").agg(F.min("timestamp").alias("first_flag"))
+    first_paid = df.groupBy("merchant_id", "user_id").agg(F.min("timestamp").alias("first_paid"))
+    return (first_paid.join(first_flag, "user_id", "left").groupBy("merchant_id")
+            .agg(F.count("user_id").alias("user_count"),
+                 F.count_if(F.col("first_paid") < F.col("first_flag")).alias("exposed_count"))
+            .withColumn("exposed_share", F.try_divide("exposed_count", "user_count")))
+
+
+def user_rate_profile(df: DataFrame) -> DataFrame:
+    """Per exact user id and UTC hour with rows: rows and amount, beside the user's means over all hours.
+
+    The history runs from the hour of the earliest row to that of the latest,
+    hours without rows included.  The means come from the hourly figures, of
+    which a user has no more than the history has hours.  Rows without a time
+    are left out.
+    """
+    timed = df.where(F.col("timestamp").isNotNull())
+    hour = F.floor(F.unix_seconds("timestamp") / F.lit(3600))
+    first, last = timed.agg(F.min(hour), F.max(hour)).first()
+    hours = F.lit(1 if first is None else last - first + 1)
+    user = Window.partitionBy("user_id")
+    return (timed.groupBy("user_id", utc_floor(F.col("timestamp"), 3600).alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("row_count"),
+                 F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(25,2)").alias("amount_total"))
+            .withColumn("mean_row_count", F.sum("row_count").over(user) / hours)
+            .withColumn("mean_amount", F.sum("amount_total").over(user).cast("double") / hours))

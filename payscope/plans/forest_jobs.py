@@ -109,6 +109,33 @@ def forest_model_training(spark: SparkSession, tables: str) -> DataFrame:
     return train_forest_model(spark, _location(spark, tables), path, int(existing) + 1)
 
 
+def _saved_nodes(model: fo.ForestModel, *parameters: str) -> DataFrame:
+    """The nodes of a loaded model, with the given parameters on every row."""
+    return model.nodes.select(F.lit(model.model_id).alias("model_id"), "tree_id", "node_id", "feature", "split", "size",
+                              "depth", *[F.lit(getattr(model, p)).alias(p) for p in parameters])
+
+
+def train_merchant_forest(spark: SparkSession, rows: DataFrame, model_path: str, model_id: int, trees: int = 100,
+                          sample_size: int = 256, contamination: float = 0.01, seed: int = SEED) -> DataFrame:
+    """Fit a forest on the amounts of stored merchant rows, calibrate it on all of them and save it.
+
+    Rows are drawn by their store key.  Returns the saved model's nodes.
+    """
+    amounts = rows.select(F.struct("id", "timestamp").alias("key"), F.col("amount").cast("double").alias("amount"))
+    nodes, psi, _ = fo.forest_fit(amounts, trees, sample_size, seed, key="key")
+    model = fo.ForestModel(model_id, trees, psi, 0.0, contamination, nodes)
+    offset, _ = fo.forest_calibrate(amounts, model, contamination)
+    save_forest(spark, model.with_offset(offset), model_path)
+    return _saved_nodes(load_forest(spark, model_path, model_id), "sample_size", "offset")
+
+
+def merchant_forest_training(spark: SparkSession, tables: str) -> DataFrame:
+    """Train a forest on the stored merchant amounts and save it under a new model id."""
+    last = read_table(spark, tables, "forest_models").agg(F.max("model_id")).first()[0] or 0
+    return train_merchant_forest(spark, read_table(spark, tables, "scored_merchant"),
+                                 new_run_dir(spark, "merchant-forest"), int(last) + 1)
+
+
 def train_joint_forest(spark: SparkSession, rows: DataFrame, features: tuple[str, ...], model_path: str, model_id: int,
                        trees: int = 100, sample_size: int = 256, contamination: float = 0.01, seed: int = SEED) -> DataFrame:
     """Fit, calibrate and save a forest over several features, then score ``rows`` with the saved model.
@@ -136,11 +163,7 @@ def forest_model_store(spark: SparkSession, tables: str) -> DataFrame:
     model = saved_model(spark, tables)
     path = new_run_dir(spark, "forest-store")
     save_forest(spark, model, path)
-    loaded = load_forest(spark, path, MODEL_ID)
-    return loaded.nodes.select(
-        F.lit(loaded.model_id).alias("model_id"), "tree_id", "node_id", "feature", "split", "size",
-        "depth", F.lit(loaded.trees).alias("trees"), F.lit(loaded.sample_size).alias("sample_size"),
-        F.lit(loaded.offset).alias("offset"))
+    return _saved_nodes(load_forest(spark, path, MODEL_ID), "trees", "sample_size", "offset")
 
 
 def scorer_agreement(spark: SparkSession, tables: str) -> DataFrame:

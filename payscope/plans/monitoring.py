@@ -152,6 +152,16 @@ def amount_drift_report(spark: SparkSession, tables: str) -> DataFrame:
     return value_drift(_location(spark, tables))
 
 
+def common_purchase_points(spark: SparkSession, tables: str) -> DataFrame:
+    """Merchants by the users who paid there before their first flagged payment."""
+    return monitor.common_purchase_points(_merchant(spark, tables))
+
+
+def user_rate_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Each user's rows and amount per hour beside the user's hourly means."""
+    return monitor.user_rate_profile(_merchant(spark, tables))
+
+
 # Reference SQL (DuckDB dialect, tables as views of the same names) stating what
 # each monitoring job returns; the test suite compares the jobs against it.
 # Ratios are rounded half up with integer arithmetic, as the jobs do.
@@ -307,3 +317,21 @@ SELECT d AS event_date, max(own_all)::BIGINT AS row_count, max(old_all)::BIGINT
        CASE WHEN max(old_all) > 0 THEN max(abs(own_upto::DOUBLE / own_all - old_upto::DOUBLE / nullif(old_all, 0))) END AS drift
 FROM c GROUP BY d
 """
+
+COMMON_PURCHASE_POINTS_SQL = """
+WITH flagged AS (SELECT user_id, min("timestamp") AS first_flag FROM scored_merchant WHERE is_anomaly GROUP BY user_id),
+counts AS (SELECT merchant_id, count(DISTINCT user_id) AS user_count,
+                  count(DISTINCT user_id) FILTER (WHERE "timestamp" < first_flag) AS exposed_count
+           FROM scored_merchant LEFT JOIN flagged USING (user_id) GROUP BY merchant_id)
+SELECT merchant_id, user_count, exposed_count, exposed_count / user_count AS exposed_share FROM counts
+"""
+
+USER_RATE_PROFILE_SQL = """
+WITH stored AS (SELECT *, date_trunc('hour', "timestamp") AS h FROM scored_merchant),
+span AS (SELECT (epoch(max(h)) - epoch(min(h))) / 3600 + 1 AS hours FROM stored),
+per_user AS (SELECT user_id, count(*) / max(hours) AS mean_row_count, sum(amount)::DOUBLE / max(hours) AS mean_amount
+             FROM stored, span GROUP BY user_id)
+SELECT user_id, h AS hour_start, count(*) AS row_count, sum(amount)::DECIMAL(25,2) AS amount_total,
+       max(mean_row_count) AS mean_row_count, max(mean_amount) AS mean_amount
+FROM stored JOIN per_user USING (user_id) GROUP BY user_id, h
+"""

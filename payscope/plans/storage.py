@@ -183,6 +183,12 @@ def threshold_batch_backfill(spark: SparkSession, tables: str) -> DataFrame:
     return threshold_backfill(spark, messages, existing, f"{run}/scored", f"{run}/quarantine")
 
 
+def expected_rows(messages: DataFrame) -> DataFrame:
+    """What the retained merchant records add to an empty store."""
+    accepted = merchant_pipeline(messages).where(F.col("accepted"))
+    return append_unique(conform_merchant(accepted), []).select(*MERCHANT_COLUMNS)
+
+
 def replay_quarantine(spark: SparkSession, quarantine_path: str, existing: list[DataFrame], store_path: str,
                       quoted_numbers: bool = False) -> DataFrame:
     """Validate quarantined merchant records again and move those that now pass into the store.

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from payscope.operators import forest as fo
 from payscope.plans import forest_jobs
+from payscope.session import new_run_dir
 from payscope.sources.model_store import load_forest, save_forest
+from payscope.sources.tables import read_table
 
 # One tree on amounts 10, 20, 30, 5000: the root splits at 1000, its left child at 15.
 HAND_TREE = [(0, 1, 0, 1000.0, 4, 0), (0, 2, 0, 15.0, 3, 1), (0, 3, None, None, 1, 1),
@@ -156,3 +158,22 @@ def test_approximate_offset_within_rank_bracket(spark, tables_mid):
     pos = 0.01 * (n - 1)
     assert below - 0.001 * n <= pos + 1 and at_or_below + 0.001 * n >= pos
     assert raws[0] <= approx <= raws[-1] and raws[0] <= exact <= raws[-1]
+
+
+def test_merchant_forest_is_repeatable_and_keeps_to_its_share(spark, tables_small):
+    rows = read_table(spark, tables_small, "scored_merchant")
+
+    def nodes(table, folder):
+        path = new_run_dir(spark, folder)
+        found = forest_jobs.train_merchant_forest(spark, table, path, 7)
+        return path, sorted(map(tuple, found.collect()), key=lambda r: r[1:3])
+
+    path, first = nodes(rows, "merchant-a")
+    assert first == nodes(rows.repartition(5), "merchant-b")[1] and {r[1] for r in first} == set(range(100))
+    model = load_forest(spark, path, 7)
+    scored = fo.forest_score(rows.select(F.col("amount").cast("double").alias("amount")), model).collect()
+    assert sum(r.anomaly_score < 0 for r in scored) <= 0.01 * len(scored) + 1
+    high, low = ([r.anomaly_score for r in scored if a <= r.amount < b] for a, b in ((5000, 1e9), (10, 500)))
+    assert high and max(high) < sorted(low)[len(low) // 20]
+    with pytest.raises(ValueError):
+        nodes(rows.limit(1), "merchant-c")
