@@ -72,7 +72,9 @@ def spans(text: Column, pattern: str) -> Column:
 
 def base_spans(text: Column) -> dict[str, Column]:
     """Well-formed spans per kind, in the order in which kinds are reported."""
-    digits = lambda v: F.regexp_replace(v, "[^0-9]", "")
+    def digits(v: Column) -> Column:
+        return F.regexp_replace(v, "[^0-9]", "")
+
     return {
         "email": spans(text, EMAIL),
         "ip": F.filter(spans(text, IP), lambda m: m["v"].rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$")),
