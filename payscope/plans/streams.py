@@ -107,7 +107,9 @@ def stream_sequence_scoring(spark: SparkSession, tables: str) -> DataFrame:
     scored = stream_table(spark, tables, "scored_merchant")
     weights = load_weights(read_table(spark, tables, "sequence_weights"), 1)
     _drain(sp.stream_sequence_scoring(scored, weights, f"{run}/scores", f"{run}/checkpoint"))
-    return spark.read.schema(sp.SEQUENCE_OUTPUT).parquet(f"{run}/scores")
+    if not store_exists(spark, f"{run}/scores"):
+        return spark.createDataFrame([], sp.SEQUENCE_OUTPUT)
+    return spark.read.schema(sp.SEQUENCE_OUTPUT).parquet(f"{run}/scores").select(*sp.SEQUENCE_OUTPUT.names)
 
 
 def audited_batch_sink(spark: SparkSession, tables: str) -> DataFrame:

@@ -219,52 +219,30 @@ SEQUENCE_OUTPUT = T.StructType([
     T.StructField("user_id", T.StringType()), T.StructField("amount", T.DoubleType()),
     T.StructField("predicted", T.DoubleType()), T.StructField("error", T.DoubleType()),
     T.StructField("is_anomaly", T.BooleanType())])
-SEQUENCE_STATE = T.StructType([T.StructField("history", T.ArrayType(T.DoubleType()))])
 
 
 def stream_sequence_scoring(scored: DataFrame, weights: dict, sink_path: str, checkpoint: str,
                             steps: int = 10, cutoff: float = 1_000_000.0,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, state_path: str | None = None) -> StreamingQuery:
     """Score arriving merchant rows with the sequence model, per-user state of ``steps`` amounts.
 
-    ``applyInPandasWithState`` keeps each user's last ``steps`` amounts in
-    the state store; within a batch a user's rows are taken in
-    (timestamp, id) order.  State per user is bounded by ``steps``.
+    Within a batch a user's rows are taken in (timestamp, id) order, after
+    all rows of earlier batches.  Histories are built as for the stored
+    table, so a user with many rows is spread over many tasks.  Each batch
+    leaves every user's last ``steps`` amounts under ``state_path`` (default:
+    ``<sink>_state``) for the next one.  Scores and state have a folder per
+    batch, so a replayed batch replaces its own.
     """
-    import numpy as np
-    import pandas as pd
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    scale = float(weights["-1.input_scale"].reshape(-1)[0])
-    forward = sq.lstm_forward(weights)
-
-    def score_user(key, frames, state):
-        history = list(state.get[0]) if state.exists else []
-        pdf = pd.concat(list(frames), ignore_index=True).sort_values(["timestamp", "id"])
-        amounts = pdf["amount"].astype("float64").to_numpy()
-        rows = len(pdf)
-        x = np.zeros((rows, steps))
-        mask = np.zeros((rows, steps), dtype=bool)
-        seen = list(history)
-        for r in range(rows):
-            window = seen[-steps:]
-            k = len(window)
-            if k:
-                x[r, steps - k:] = np.asarray(window) / scale
-                mask[r, steps - k:] = True
-            seen.append(float(amounts[r]))
-        pred = scale * forward(x, mask) if rows else np.zeros(0)
-        pred = np.where(mask.any(axis=1), pred, np.nan)
-        error = (amounts - pred) ** 2
-        state.update((seen[-steps:],))
-        yield pd.DataFrame({"id": pdf["id"].to_numpy(), "timestamp": pdf["timestamp"].to_numpy(),
-                            "user_id": pdf["user_id"].to_numpy(), "amount": amounts,
-                            "predicted": pred, "error": error,
-                            "is_anomaly": np.nan_to_num(error, nan=0.0) > cutoff})
-
-    rows = scored.select("id", "timestamp", "user_id", F.col("amount").cast("double"))
-    scored_rows = rows.groupBy("user_id").applyInPandasWithState(
-        score_user, SEQUENCE_OUTPUT, SEQUENCE_STATE, "append", GroupStateTimeout.NoTimeout)
-    w = scored_rows.writeStream.outputMode("append").format("parquet").option("path", sink_path)
-    return _start(w, checkpoint, trigger)
+    state = state_path or f"{sink_path.rstrip('/')}_state"
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select("id", "timestamp", "user_id", F.col("amount").cast("double"))
+        earlier = latest_batch_folder(spark, state, before=batch_id)
+        before = None if earlier is None else spark.read.parquet(f"{state}/batch_id={earlier}")
+        predicted = sq.sequence_predict(sq.continued_history(rows, before, steps), weights, steps=steps)
+        (sq.sequence_error_score(predicted, cutoff).select(*SEQUENCE_OUTPUT.names)
+         .write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}"))
+        sq.last_amounts(rows, before, steps).write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
+
+    return _start(scored.writeStream.foreachBatch(write), checkpoint, trigger)

@@ -230,3 +230,33 @@ def test_stream_sequence_scores_match_batch(spark, tables_small, scratch):
         assert (got[k] is None) == (v is None)
         if v is not None:
             assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-9)
+
+
+def test_sequence_stream_never_takes_a_user_whole(spark, scratch, monkeypatch):
+    from payscope.operators import sequence as sq
+
+    # One made-up user with 600 payments, ten seconds apart.
+    rows = spark.range(600).select(
+        F.format_string("t%04d", "id").alias("id"), F.lit("u").alias("user_id"), F.col("id").cast("double").alias("amount"),
+        F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 10).alias("timestamp"))
+    rows.coalesce(1).write.parquet(f"{scratch}/src")
+
+    def forward_of(weights):
+        def forward(x, mask):
+            if len(x) > 100:
+                raise MemoryError(f"{len(x)} rows at once")
+            return x.sum(axis=1)
+        return forward
+
+    monkeypatch.setattr(sq, "lstm_forward", forward_of)
+    import numpy as np
+
+    batch_rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        stream = spark.readStream.schema(rows.schema).parquet(f"{scratch}/src")
+        sp.stream_sequence_scoring(stream, {"-1.input_scale": np.ones((1, 1))}, f"{scratch}/out", f"{scratch}/c").awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    got = {r["amount"]: r["predicted"] for r in spark.read.schema(sp.SEQUENCE_OUTPUT).parquet(f"{scratch}/out").collect()}
+    assert got == {float(i): float(sum(range(max(0, i - 10), i))) if i else None for i in range(600)}
