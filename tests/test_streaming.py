@@ -260,3 +260,17 @@ def test_sequence_stream_never_takes_a_user_whole(spark, scratch, monkeypatch):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     got = {r["amount"]: r["predicted"] for r in spark.read.schema(sp.SEQUENCE_OUTPUT).parquet(f"{scratch}/out").collect()}
     assert got == {float(i): float(sum(range(max(0, i - 10), i))) if i else None for i in range(600)}
+
+
+def test_a_batch_of_one_file_is_dealt_out(spark, scratch):
+    rows = spark.range(100_000).select("id", F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    rows.coalesce(1).write.parquet(f"{scratch}/src")
+    largest = []
+
+    def writer(batch, batch_id):
+        largest.append(batch.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return 0
+
+    audited_sink(spark.readStream.schema(rows.schema).parquet(f"{scratch}/src"), writer, f"{scratch}/audit", f"{scratch}/c",
+                 sp.AVAILABLE_NOW).awaitTermination()
+    assert largest[0] <= 50_000
