@@ -113,7 +113,8 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, epochs: int = 20, rate: fl
     kept = np.argsort(-surety, kind="stable")[:KEPT]
     model = ToxicityModel(kept[surety[kept] > 3], np.zeros(0), 0.0)
     slot = model.slots()
-    x = np.zeros((len(texts), len(model.codes)), np.float32)
+    # Single bytes: the values are -1, 0 and 1, and the two tables are the most that training holds.
+    x = np.zeros((len(texts), len(model.codes)), np.int8)
     gaps = []
     for i, text in enumerate(texts):
         x[i, model.present(text, slot)] = 1
@@ -123,7 +124,7 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, epochs: int = 20, rate: fl
             gap[model.present(twin, slot)] -= 1
             if gap.any():
                 gaps.append(gap)
-    gaps = np.array(gaps, np.float32).reshape(len(gaps), x.shape[1])
+    gaps = np.array(gaps, np.int8).reshape(len(gaps), x.shape[1])
     w, b = np.zeros(x.shape[1]), 0.0
     w_sum, b_sum = np.full(x.shape[1], 1e-2), 1e-2
     rng = np.random.default_rng(seed)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import fnmatch
 import random
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -260,3 +261,14 @@ def test_alignment_counts_edits_like_the_full_table():
                 new.append(min(row[j] + (region[j] != byte), row[j + 1] + 1, new[j] + 1))
             row = np.array(new)
         assert decontamination.edits_within(piece, region, 20) == row.min()
+
+
+def test_toxicity_training_holds_little_memory():
+    """Made-up texts of two kinds with thousands of telling n-grams, each naming a group."""
+    kinds = [" ".join(prose(900 + k, 500).split()) for k in range(2)]
+    labels = np.arange(3000) % 2
+    tracemalloc.start()
+    model = toxicity.fit_toxicity([f"women {kinds[k]}" for k in labels], labels, epochs=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(model.codes) == 4096 and peak < 120e6
