@@ -13,7 +13,7 @@ from payscope.schemas import MERCHANT_COLUMNS, MERCHANT_TOPIC, MESSAGE_SCHEMA
 from payscope.sources.messages import read_messages
 from payscope.sources.store import read_store
 from payscope.streaming import pipelines as sp
-from payscope.streaming.sink import audited_sink, read_audit
+from payscope.streaming.sink import audited_batch, audited_sink, read_audit
 
 ONE_FILE = {"maxFilesPerTrigger": "1"}
 
@@ -274,3 +274,18 @@ def test_a_batch_of_one_file_is_dealt_out(spark, scratch):
     audited_sink(spark.readStream.schema(rows.schema).parquet(f"{scratch}/src"), writer, f"{scratch}/audit", f"{scratch}/c",
                  sp.AVAILABLE_NOW).awaitTermination()
     assert largest[0] <= 50_000
+
+
+def test_a_large_batch_gets_more_parts_than_the_session_sets(spark, scratch):
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    largest = {}
+
+    def writer(batch, batch_id):
+        for name, rows in (("batch", batch), ("shuffled", batch.groupBy("id").count().drop("count").persist())):
+            largest[name] = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+            rows.unpersist()
+        return 0
+
+    audited_batch(writer, f"{scratch}/audit")(spark.range(0, 32_000, 1, 16), 0)
+    assert largest["batch"] <= 1_000 and largest["shuffled"] <= 1_000
+    assert spark.conf.get("spark.sql.shuffle.partitions") == configured
